@@ -5,7 +5,9 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(text: str) -> str:
+def literal(text: str | None) -> str:
     """A string literal. The brace is escaped so that ``${...}`` is not taken for a variable."""
+    if text is None:
+        return "NULL"
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"

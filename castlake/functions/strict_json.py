@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from castlake.functions.parsing import JSON_NUMBER
+from castlake.functions.sql_text import identifier
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # A bare token before a colon stays bare, since quoting it would make it a legal key.
@@ -31,22 +32,33 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
-TAGGED_NULL = "null|"
-
 
 def with_members(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_object``, and for each key a column of that name with its tagged value.
+    """Add ``is_object``, a text column for each of the top-level ``keys``, and ``has``.
 
-    The value is null only if the key is absent. Of a repeated key, the last value counts.
+    A key's text is the content of a string, null for JSON null or no such key, and the JSON text
+    of any other value. Of a repeated key, the last value counts. ``has`` is a struct whose field
+    for a key is null only if that key is absent.
     """
     members = StructType([StructField(f"|{key}", StringType()) for key in keys])
-    parsed = _with_object(rows, column, members.add(_END, StringType()))
-    values = {key: F.col("json_object")[f"|{key}"] for key in keys}
-    return parsed.withColumns(values).drop("json_object")
+    tagged = [f"json_object.{identifier(f'|{key}')}" for key in keys]
+    named = [f"{value} AS {identifier(key)}" for key, value in zip(keys, tagged)]
+    # One lambda for all keys keeps the generated code small enough for the JVM to compile.
+    texts = F.transform(F.expr(f"array({', '.join(tagged)})"), _json_text)
+    return (
+        _with_object(rows, column, members.add(_END, StringType()))
+        .withColumns({"texts": texts, "has": F.expr(f"struct({', '.join(named)})")})
+        .selectExpr("*", *(f"texts[{n}] AS {identifier(key)}" for n, key in enumerate(keys)))
+        .drop("json_object", "texts")
+    )
 
 
 def explode_members(rows: DataFrame, column: str) -> DataFrame:
-    """One row per distinct top-level ``key`` of each valid object, with its last tagged ``value``."""
+    """One row per distinct top-level ``key_name`` of each valid object, with its ``json_type``.
+
+    The type is that of the key's last value: ``string``, ``number``, ``boolean``, ``null``,
+    ``array`` or ``object``.
+    """
     parsed = _with_object(rows, column, MapType(StringType(), StringType()))
     entries = F.when(F.col("is_object"), F.reverse(F.map_entries("json_object")))
     listed = parsed.select(*rows.columns, entries.alias("entries"))
@@ -56,7 +68,11 @@ def explode_members(rows: DataFrame, column: str) -> DataFrame:
     members = listed.select(
         *rows.columns, F.inline(F.when(has_repeats, first_of_each).otherwise(F.col("entries")))
     )
-    return members.withColumn("key", F.substr("key", F.lit(2)))
+    return members.select(
+        *rows.columns,
+        F.substr("key", F.lit(2)).alias("key_name"),
+        _json_type(F.col("value")).alias("json_type"),
+    )
 
 
 def has_no_keys(payload: Column) -> Column:
@@ -64,18 +80,16 @@ def has_no_keys(payload: Column) -> Column:
     return payload.rlike(r"\A\s*+\{\s*+\}")
 
 
-def json_text(tagged: Column) -> Column:
-    """The content of a string, null for JSON null, and the JSON text of any other value."""
+def _json_text(tagged: Column) -> Column:
     return (
         F.when(tagged.startswith("|"), F.substr(tagged, F.lit(2)))
-        .when(tagged == TAGGED_NULL, None)
+        .when(tagged == "null|", None)
         .when(tagged.endswith("|"), F.substring_index(tagged, "|", 1))
         .otherwise(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3"))
     )
 
 
-def json_type(tagged: Column) -> Column:
-    """``string``, ``object``, ``array``, ``null``, ``boolean`` or ``number``."""
+def _json_type(tagged: Column) -> Column:
     first = F.substring(tagged, 1, 1)
     return (
         F.when(first == "|", "string")

@@ -103,7 +103,8 @@ def _links(new_parents_count: bool) -> str:
                 OR seq > min(seq) OVER (PARTITION BY film_id, actor_id, early_reason)
             THEN 'duplicate_key'
         END) AS reason
-        FROM link_checks LEFT JOIN film_actors AS stored USING (film_id, actor_id)
+        FROM link_checks
+        LEFT JOIN (SELECT DISTINCT * FROM film_actors) AS stored USING (film_id, actor_id)
     ),
     new_links AS (SELECT seq, film_id, actor_id FROM link_verdicts WHERE reason IS NULL)"""
 

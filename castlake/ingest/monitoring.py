@@ -58,11 +58,7 @@ def payload_key_drift(requests: DataFrame) -> DataFrame:
         for entity, spec in ENTITIES.items()
     ]
     return (
-        members.groupBy(
-            "entity",
-            F.col("key").alias("key_name"),
-            strict_json.json_type(F.col("value")).alias("json_type"),
-        )
+        members.groupBy("entity", "key_name", "json_type")
         .agg(
             F.count("*").alias("request_count"),
             F.min("received_at").alias("first_seen"),

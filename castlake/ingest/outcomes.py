@@ -14,50 +14,46 @@ from castlake.operators import constraints
 from castlake.operators.unions import union_all
 from castlake.schema import TableSpec
 from castlake.sources import Source
+from castlake.sources.scratch import Scratch
 
 
-def decide(validated: DataFrame, entities: Entities, stored: Source) -> DataFrame:
-    """Check the keys of the requests against ``stored`` and each other, and generate new ones.
+def decide(validated: DataFrame, entities: Entities, stored: Source, scratch: Scratch) -> DataFrame:
+    """Generate the keys of new parents, and check those of links against all that came before.
 
-    ``validated`` is read several times, so it should be cached. Of the stored tables only the key
-    columns are read, and they are narrowed to the keys that the batch names before anything else.
+    ``validated`` is read several times. Of the stored tables, only key columns are read.
     """
-    decided: dict[str, DataFrame] = {}
+    parents = [entity for entity, spec in entities.items() if spec.serial]
+    links = [entity for entity in entities if entity not in parents]
 
-    def decide_entity(entity: str) -> None:
+    def passing(entity: str) -> DataFrame:
+        return validated.where(is_entity(entity) & F.isnull("reason"))
+
+    def with_new_keys(entity: str) -> tuple[str, DataFrame]:
         spec = entities[entity]
-        decided[spec.name] = _decide_table(validated.where(is_entity(entity)), spec, stored, decided)
+        highest = stored.read(spec.name).agg(F.max(spec.serial)).first()[0] or 0
+        keyed = constraints.assign_keys(passing(entity), spec.serial, "seq", highest)
+        return spec.name, scratch.materialize(keyed) if links else keyed
 
-    parents = [entity for entity, spec in entities.items() if not spec.foreign_keys]
-    concurrently(stored.spark, decide_entity, parents)
-    for entity in entities:
-        if entity not in parents:
-            decide_entity(entity)
-    unknown = validated.where(F.col("reason") == "unknown_entity")
-    return union_all([unknown, *(decided[spec.name] for spec in entities.values())])
+    arrivals = dict(concurrently(stored.spark, with_new_keys, parents))
+    checked = [_check_keys(passing(entity), entities[entity], stored, arrivals) for entity in links]
+    return union_all([constraints.rejected(validated), *arrivals.values(), *checked])
 
 
-def _decide_table(
-    requests: DataFrame, spec: TableSpec, stored: Source, decided: dict[str, DataFrame]
+def _check_keys(
+    requests: DataFrame, spec: TableSpec, stored: Source, arrivals: dict[str, DataFrame]
 ) -> DataFrame:
     rows = requests
     for key in spec.foreign_keys:
         named = requests.select(F.col(key.column).alias(key.parent_column))
         parents = _stored_among(stored.read(key.parent), named)
         parents = parents.withColumn("seq", F.lit(None).cast("bigint"))
-        if key.parent in decided:
-            arrivals = constraints.accepted(decided[key.parent])
-            parents = parents.union(arrivals.select(key.parent_column, "seq"))
+        if key.parent in arrivals:
+            parents = parents.union(arrivals[key.parent].select(key.parent_column, "seq"))
         rows = constraints.enforce_foreign_key(rows, key.column, parents, key.parent_column, "seq")
-
-    table = stored.read(spec.name)
-    if not spec.serial:
-        taken = _stored_among(table, requests.select(*spec.primary_key))
-        return constraints.enforce_primary_key(rows, spec.primary_key, "seq", taken)
-    highest = table.agg(F.max(spec.serial)).first()[0] or 0
-    keyed = constraints.assign_keys(rows.where(F.isnull("reason")), spec.serial, "seq", highest)
-    return union_all([keyed, constraints.rejected(rows)])
+    taken = _stored_among(stored.read(spec.name), requests.select(*spec.primary_key))
+    return constraints.enforce_primary_key(rows, spec.primary_key, "seq", taken)
 
 
 def _stored_among(table: DataFrame, keys: DataFrame) -> DataFrame:
-    return table.select(keys.columns).join(keys, keys.columns, "left_semi")
+    """Those of the keys that a table has. For a small batch this scans it without a shuffle."""
+    return table.select(keys.columns).join(keys.distinct(), keys.columns, "left_semi")

@@ -37,10 +37,7 @@ def parse_records(requests: DataFrame, entities: Entities = ENTITIES) -> DataFra
     ``missing_field``. A key that holds null is present; ``null_fields`` counts those.
     """
     nulls = [
-        F.when(
-            is_entity(entity),
-            sum((F.col(key) == strict_json.TAGGED_NULL).cast("int") for key in spec.supplied),
-        )
+        F.when(is_entity(entity), sum(F.isnull(key).cast("int") for key in spec.supplied))
         for entity, spec in entities.items()
     ]
     null_fields = F.when(F.isnull("reason"), F.coalesce(*nulls)).alias("null_fields")
@@ -55,10 +52,7 @@ def validate_records(requests: DataFrame, entities: Entities = ENTITIES) -> Data
     ``invalid_date``, ``invalid_number``, ``too_long``, ``not_null`` and ``check``.
     """
     types = _key_types(entities)
-    texts = {key: strict_json.json_text(F.col(key)) for key in types}
-    typed, unreadable = constraints.conform_types(
-        _screen(requests, entities).withColumns(texts), types
-    )
+    typed, unreadable = constraints.conform_types(_screen(requests, entities), types)
 
     rules, stored = [], {key: [] for key in types}
     for entity, spec in entities.items():
@@ -92,7 +86,7 @@ def _screen(requests: DataFrame, entities: Entities) -> DataFrame:
     ]
     for entity, spec in entities.items():
         own = is_entity(entity)
-        rules += [Rule("missing_field", key, own & F.isnull(key)) for key in spec.supplied]
+        rules += [Rule("missing_field", key, own & F.isnull(f"has.{key}")) for key in spec.supplied]
     members = strict_json.with_members(requests, "payload", list(_key_types(entities)))
     return constraints.enforce(members, rules)
 

@@ -11,13 +11,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.execution import cached, concurrently
+from castlake.execution import concurrently
 from castlake.ingest.outcomes import decide
 from castlake.ingest.screening import ENTITIES, is_entity, tables_needed, validate_records
 from castlake.operators.constraints import VERDICT, accepted, rejected
 from castlake.schema import TableSpec
 from castlake.sources.keyed import KeyedTable
 from castlake.sources.probe import require_readable
+from castlake.sources.scratch import Scratch
 from castlake.sources.warehouse import Warehouse
 
 OUTCOMES = "request_outcomes"
@@ -47,12 +48,13 @@ class IngestService:
         if self.warehouse.has_batch(OUTCOMES, batch):
             return
         new = self._not_yet_decided(requests).distinct()
-        with cached(validate_records(new, self._entities)) as validated:
+        with Scratch(self.warehouse.spark) as scratch:
+            validated = scratch.materialize(validate_records(new, self._entities))
             seqs = [validated.agg(F.max("seq")).first()[0], self._highest_seq()]
             if seqs[0] is None and self.warehouse.exists(OUTCOMES):
                 return
             notes = {_HIGHEST_SEQ: max((seq for seq in seqs if seq is not None), default=None)}
-            outcomes = decide(validated, self._entities, self.warehouse)
+            outcomes = decide(validated, self._entities, self.warehouse, scratch)
             self.warehouse.append(OUTCOMES, _journal_rows(outcomes), batch, notes)
         self._finish_journals()
 
@@ -67,8 +69,10 @@ class IngestService:
             is_entity("link") & (F.col("reason") == "foreign_key") & ~F.col("resolved")
         )
         requests = waiting.select("seq", "entity", "payload", F.struct(*VERDICT).alias("rejection"))
-        with cached(validate_records(requests, links)) as validated:
-            batch = self.warehouse.append(RETRIES, decide(validated, links, self.warehouse))
+        with Scratch(self.warehouse.spark) as scratch:
+            validated = scratch.materialize(validate_records(requests, links))
+            retries = decide(validated, links, self.warehouse, scratch)
+            batch = self.warehouse.append(RETRIES, retries)
         self._finish_journals()
         outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
         return self.warehouse.read(RETRIES, [batch]).select("seq", "film_id", "actor_id", outcome)

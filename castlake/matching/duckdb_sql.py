@@ -41,7 +41,8 @@ SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reach GROUP B
 
 SIMILAR_CASTS_SQL = """
 WITH casts AS (
-    SELECT *, count(*) OVER (PARTITION BY film_id) AS size FROM film_actors QUALIFY size >= 4
+    SELECT *, count(*) OVER (PARTITION BY film_id) AS size
+    FROM (SELECT DISTINCT * FROM film_actors) QUALIFY size >= 4
 )
 SELECT a.film_id AS film_id_a, b.film_id AS film_id_b, count(*) AS shared_actors,
     count(*) / (a.size + b.size - count(*)) AS similarity

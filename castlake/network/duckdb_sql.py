@@ -3,10 +3,10 @@
 _KNOWN = "known AS (SELECT * FROM film_actors JOIN films USING (film_id) JOIN actors USING (actor_id))"
 
 COSTAR_PAIRS_SQL = f"""
-WITH {_KNOWN}
+WITH {_KNOWN}, credits AS (SELECT DISTINCT * FROM known)
 SELECT a.actor_id AS actor_id_a, b.actor_id AS actor_id_b, count(*) AS shared_films,
     avg(a.user_rating) AS mean_user_rating, max(a.release_date) AS last_release
-FROM known AS a JOIN known AS b ON a.film_id = b.film_id AND a.actor_id < b.actor_id
+FROM credits AS a JOIN credits AS b ON a.film_id = b.film_id AND a.actor_id < b.actor_id
 GROUP BY ALL HAVING count(*) >= 2
 """
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType
 
 from castlake.functions.parsing import JSON_NUMBER, parse_as
+from castlake.functions.sql_text import literal
 from castlake.operators.joins import join_summary
 from castlake.operators.ordering import SlicedWindow
 from castlake.schema import TableSpec
@@ -79,8 +80,8 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if "reason" not in rows.columns:
         rows = rows.withColumns(dict.fromkeys(VERDICT, F.lit(None).cast("string")))
     verdict = F.when(F.isnotnull("reason"), F.array(*VERDICT))
-    for rule in rules:
-        verdict = verdict.when(rule.broken, F.lit([rule.reason, rule.field]))
+    for reason, field, broken in rules:
+        verdict = verdict.when(broken, F.expr(f"array({literal(reason)}, {literal(field)})"))
     parts = {name: F.get("_verdict", index) for index, name in enumerate(VERDICT)}
     return rows.withColumn("_verdict", verdict).withColumns(parts).drop("_verdict")
 

@@ -14,7 +14,7 @@ from castlake.sources.scratch import materialize
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Every pair of sets whose Jaccard similarity is at least ``threshold``.
 
-    ``memberships`` has distinct rows of a set's key and an element. The result has ``set_a``, the
+    ``memberships`` has rows of a set's key and an element. The result has ``set_a``, the
     lower key, ``set_b``, ``shared`` and ``similarity``.
 
     This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
@@ -22,7 +22,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     share one of their first few. So an element that is in very many sets pairs none of them. Sets
     stay rows throughout, so one of any size is spread over tasks.
     """
-    rows = memberships.toDF("set", "element")
+    rows = memberships.toDF("set", "element").dropna().distinct()
     sizes = count_per_key(rows, ["set"], "size").where(F.col("size") >= min_size)
     frequencies = count_per_key(rows, ["element"], "frequency")
     tokens = materialize(join_summary(join_summary(rows, sizes, ["set"]), frequencies, ["element"]))
@@ -51,7 +51,10 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
         .distinct()
     )
 
-    common = candidates.join(rows, "set").join(rows.toDF("other", "element"), ["other", "element"])
+    members = tokens.select("set", "element")
+    common = candidates.join(members, "set").join(
+        members.toDF("other", "element"), ["other", "element"]
+    )
     shared, other_size = F.col("shared"), F.col("other_size")
     return (
         count_per_key(common, candidates.columns, "shared")

@@ -59,6 +59,10 @@ class Models:
             self.spark.sql(f"CREATE OR REPLACE VIEW {names[model]} AS {query}")
         return self
 
+    def are_published(self) -> bool:
+        names = map(self.warehouse.catalog_name, self.definitions)
+        return all(map(self.spark.catalog.tableExists, names))
+
     def read(self, table: str) -> DataFrame:
         if table in self.sources:
             return self.warehouse.read(self.sources[table])

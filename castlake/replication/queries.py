@@ -19,6 +19,7 @@ from castlake.replication import (
     sampling,
     seeding,
 )
+from castlake.replication.full_copy import catalogue_rows
 from castlake.sources.database import Database
 from castlake.sources.embedded import embedded_database
 from castlake.sources.parquet import read_named, read_table, read_tables
@@ -35,11 +36,6 @@ _SEEDED_COLUMNS = {
 }
 
 
-def catalogue_rows(warehouse: Warehouse) -> DataFrame:
-    """The rows of the five source tables in one frame, under their ``table_name``."""
-    return stack_tables({table: warehouse.read(table) for table in SOURCE_TABLES})
-
-
 def seed_database(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and parents that each row gets in a newly seeded catalogue."""
     warehouse = Warehouse.temporary(spark)

@@ -1,6 +1,7 @@
 """Small metadata files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -53,13 +54,21 @@ class Folder:
         if not self._fs.rename(self._locate(name), target):
             raise OSError(f"could not move {self.uri(name)} to {self.uri(new_name)}")
 
-    def make_temporary(self, label: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
+    def make_temporary(self, label: str) -> tuple[str, Callable[[], None]]:
+        """Make a new subfolder, and return its path and a function that removes it.
+
+        If that is never called, the subfolder is removed when the application ends.
+        """
         name = f"{label}-{uuid.uuid4().hex}"
         location = self._locate(name)
         self._fs.mkdirs(location)
         self._fs.deleteOnExit(location)
-        return f"{self.path}/{name}"
+
+        def remove() -> None:
+            self._fs.delete(location, True)
+            self._fs.cancelDeleteOnExit(location)
+
+        return f"{self.path}/{name}", remove
 
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,18 +21,39 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Scratch:
+    """A new, empty folder in the shared folder.
+
+    It is removed at the end of a ``with`` block, or otherwise when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "steps"):
+        self.spark = spark
+        parent = Folder(spark, shared_folder(spark))
+        self.path, self._remove = parent.make_temporary(f"castlake-{label}")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._remove()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage of ``rows`` by writing them here and reading them back.
+
+        Unlike a checkpoint, the written table tells the planner its true size and lets later steps
+        read only the columns they need.
+        """
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder, kept until the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"castlake-{label}")
+    """The path of a :class:`Scratch` folder that lasts as long as the application."""
+    return Scratch(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to the shared folder and reading them back.
-
-    Unlike a checkpoint, the written table tells the planner its true size and lets later steps
-    read only the columns they need.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """:meth:`Scratch.materialize` for rows that must stay readable as long as the application."""
+    return Scratch(rows.sparkSession).materialize(rows)
