@@ -2,17 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.catalogue import SPECS
 from castlake.execution import small_frame
+from castlake.sources.warehouse import Warehouse
 
 
 def data_folder(name: str) -> str:
@@ -86,3 +90,23 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_at(name: str) -> Iterator[None]:
+    """Expect the block to be stopped when it has written a table's files but not their version."""
+    publish = Warehouse._publish
+
+    def publish_or_stop(warehouse, table, *rest):
+        if table == name:
+            raise Stopped(f"stopped at {name}")
+        publish(warehouse, table, *rest)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "_publish", publish_or_stop)
+        with pytest.raises((Stopped, StreamingQueryException), match=f"stopped at {name}"):
+            yield
