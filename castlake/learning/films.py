@@ -112,7 +112,7 @@ def _examples(
         *more_traits,
     ]
     traits = films.select("film_id", F.explode(F.array(*own)).alias("trait")).union(
-        categories.dropna().select("film_id", _trait("category", folded("category_name")))
+        categories.select("film_id", _trait("category", folded("category_name")))
     )
     commonest = count_per_key(traits, ["trait"], "films").orderBy(F.desc("films"), "trait")
     vocabulary = sorted(row.trait for row in commonest.take(MAX_TRAITS)) or ["none"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.grouping import count_per_key, top_per_key
 from castlake.operators.joins import join_summary
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, row_number
 from castlake.sources.scratch import materialize
 
 # A film that a greater share of the users has scored says little about any of them.
@@ -58,7 +58,7 @@ def _ranked_lists(seen: DataFrame, users: DataFrame, films: DataFrame) -> DataFr
     lists = materialize(
         entries.select(F.struct("taste").alias("list"), "film_id", weight.alias("weight"))
     ).withColumn("falling", -F.col("weight"))
-    return SlicedWindow(lists, ["list"], ["falling", "film_id"]).row_number(lists, "rank")
+    return SlicedWindow(lists, ["list"], ["falling", "film_id"]).apply(lists, rank=row_number())
 
 
 def _wanted_ranks(users: DataFrame) -> DataFrame:

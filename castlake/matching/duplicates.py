@@ -54,9 +54,10 @@ def merge_duplicate_actors(actors: DataFrame, links: DataFrame, warehouse: Wareh
 
 
 def duplicate_user_clusters(users: DataFrame) -> DataFrame:
-    """Each user's cluster of accounts, chained by an equal address or an equal name and birth date."""
+    """Each user's cluster of accounts, chained by equal addresses or names and birth dates."""
     # Clues are lists of one or of three parts, so one kind is never mistaken for the other.
-    parts = F.array(folded("first_name"), folded("last_name"), F.col("date_of_birth").cast("string"))
+    born = F.col("date_of_birth").cast("string")
+    parts = F.array(folded("first_name"), folded("last_name"), born)
     clues = F.array(
         F.when(F.col("email").contains("@"), F.array(folded("email"))),
         F.when(F.forall(parts, F.isnotnull), parts),

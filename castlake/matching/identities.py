@@ -13,12 +13,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castlake.functions.numbers import ratio
 from castlake.functions.text import clean_name
 from castlake.matching.near_duplicates import MIN_NAME_LENGTH
 from castlake.operators.components import connected_components
 from castlake.operators.grouping import count_per_key, top_per_key
 from castlake.operators.joins import join_summary
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, previous
 from castlake.operators.similarity import one_edit_apart
 from castlake.sources.scratch import materialize
 
@@ -29,14 +30,13 @@ EQUAL_NAME_PRIOR = 0.5
 NEAR_NAME_PRIOR = 0.25
 
 # A circle of co-stars is represented by its members with the lowest hashes. Such a sketch gives an
-# unbiased estimate of two circles' overlap, and is the whole circle for most actors.
-_SKETCH_SIZE = 64
+# unbiased estimate of two circles' overlap, at a fixed cost per link.
+_SKETCH_SIZE = 32
 
 # An actor who holds more than this share of all links, and more than this many, is a stand-in or
 # plays with everyone, so sharing them says nothing.
 _UBIQUITOUS_SHARE, _UBIQUITOUS_LINKS = 0.01, 100
 
-_WHOLE = -1
 _FEATURES = ["circle_overlap", "years_apart"]
 
 
@@ -53,9 +53,8 @@ def resolve_actor_identities(
     careers = materialize(_careers(films, links, named))
     same_person = _learn_evidence(careers)
 
-    whole = careers.where(F.col("part") == _WHOLE).drop("part")
-    profiles = named.join(whole, "actor_id", "left")
-    sides = profiles.select("actor_id", F.struct("*"))
+    profiles = named.join(careers.drop("a", "b"), "actor_id", "left")
+    sides = profiles.select("actor_id", F.struct("name", "circle", "year"))
     pairs = (
         _candidate_pairs(profiles)
         .join(sides.toDF("actor_id", "a"), "actor_id")
@@ -89,28 +88,48 @@ def _name_families(actors: DataFrame) -> DataFrame:
 
 
 def _careers(films: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
-    """The ``circle`` and mean ``year`` of each named actor's films: of all, and of either half."""
+    """The ``circle`` and mean ``year`` of each named actor, and of two halves ``a`` and ``b``."""
     most = max(_UBIQUITOUS_LINKS, _UBIQUITOUS_SHARE * links.count())
-    ubiquitous = count_per_key(links, ["actor_id"], "links").where(F.col("links") > most)
-    members = links.join(ubiquitous.hint("rebalance"), "actor_id", "left_anti").select(
-        "film_id", F.xxhash64("actor_id").alias("costar")
-    )
+    # There are fewer than 1 / _UBIQUITOUS_SHARE of them.
+    ubiquitous = F.broadcast(count_per_key(links, ["actor_id"], "n").where(F.col("n") > most))
+    telling = links.join(ubiquitous, "actor_id", "left_anti")
+    members = telling.select("film_id", F.xxhash64("actor_id").alias("costar"))
     # One more than a sketch holds, since the actor's own entry is taken out below.
-    casts = top_per_key(members, ["film_id"], ["costar"], _SKETCH_SIZE + 1).drop("place")
+    casts = _sketches(members, ["film_id"], _SKETCH_SIZE + 1)
 
-    half = F.pmod(F.xxhash64("actor_id", "film_id"), F.lit(2))
+    half = ["actor_id", "is_first"]
     credits = links.join(named, "actor_id", "left_semi").withColumn(
-        "part", F.explode(F.array(half, F.lit(_WHOLE)))
+        "is_first", F.xxhash64("actor_id", "film_id") < 0
+    )
+    costars = (
+        join_summary(credits, casts, ["film_id"])
+        .hint("rebalance", "actor_id")
+        .select(*half, F.explode("circle").alias("costar"))
+        .where(F.col("costar") != F.xxhash64("actor_id"))
+        .distinct()
     )
-    career = ["actor_id", "part"]
-    met = join_summary(credits, casts, ["film_id"]).where(F.col("costar") != F.xxhash64("actor_id"))
-    circles = (
-        top_per_key(met.select(*career, "costar").distinct(), career, ["costar"], _SKETCH_SIZE)
-        .groupBy(*career)
-        .agg(F.collect_list("costar").alias("circle"))
+    year = F.year("release_date")
+    years = credits.join(films, "film_id").groupBy(*half)
+    halves = _sketches(costars, half, _SKETCH_SIZE).join(
+        years.agg(F.sum(year).alias("years"), F.count(year).alias("dated")), half, "left"
     )
-    years = credits.join(films, "film_id").groupBy(*career)
-    return circles.join(years.agg(F.avg(F.year("release_date")).alias("year")), career, "left")
+    career = F.struct("circle", ratio(F.col("years"), F.col("dated")).alias("year"))
+    return halves.groupBy("actor_id").agg(
+        _lowest(F.flatten(F.collect_list("circle"))).alias("circle"),
+        ratio(F.sum("years"), F.sum("dated")).alias("year"),
+        F.max(F.when(F.col("is_first"), career)).alias("a"),
+        F.max(F.when(~F.col("is_first"), career)).alias("b"),
+    )
+
+
+def _sketches(costars: DataFrame, keys: list[str], size: int) -> DataFrame:
+    lowest = top_per_key(costars, keys, ["costar"], size)
+    return lowest.groupBy(*keys).agg(F.collect_list("costar").alias("circle"))
+
+
+def _lowest(hashes: Column) -> Column:
+    """The sketch of a union of circles, given the members of their sketches."""
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
 
 
 def _candidate_pairs(profiles: DataFrame) -> DataFrame:
@@ -130,7 +149,7 @@ def _candidate_pairs(profiles: DataFrame) -> DataFrame:
 
 def _compare(pairs: DataFrame) -> DataFrame:
     """Add the features of the careers in the structs ``a`` and ``b``."""
-    sample = F.slice(F.sort_array(F.array_union("a.circle", "b.circle")), 1, _SKETCH_SIZE)
+    sample = _lowest(F.concat("a.circle", "b.circle"))
     shared = F.array_intersect(sample, F.array_intersect("a.circle", "b.circle"))
     years_apart = F.log1p(F.abs(F.col("a.year") - F.col("b.year")))
     return pairs.withColumns(
@@ -140,13 +159,8 @@ def _compare(pairs: DataFrame) -> DataFrame:
 
 def _learn_evidence(careers: DataFrame) -> Column:
     """How much a pair's features raise the log odds of its being one person."""
-    career = F.struct("circle", "year")
-    first, second = (
-        careers.where(F.col("part") == part).select("actor_id", career.alias(side))
-        for part, side in enumerate("ab")
-    )
-    halves = materialize(first.join(second, "actor_id").withColumn("lot", F.xxhash64("actor_id")))
-    shuffled = SlicedWindow(halves, [], ["lot"]).previous(halves, F.col("b"), "stranger")
+    halves = careers.dropna(subset=["a", "b"]).select("a", "b", F.xxhash64("actor_id").alias("lot"))
+    shuffled = SlicedWindow(halves, [], ["lot"]).apply(halves, stranger=previous(F.col("b")))
     both = shuffled.where(F.isnotnull("stranger")).selectExpr(
         "a", "stack(2, b, 1, stranger, 0) AS (b, label)"
     )
@@ -168,8 +182,8 @@ def _learn_evidence(careers: DataFrame) -> Column:
 
 
 def _verdicts(actors: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
-    matches = scored.where(F.col("match_probability") > threshold)
-    labelled = connected_components(matches.select("actor_id", "other_id")).toDF("actor_id", "label")
+    matches = scored.where(F.col("match_probability") > threshold).select("actor_id", "other_id")
+    labelled = connected_components(matches).toDF("actor_id", "label")
     people = labelled.groupBy("label").agg(F.min("actor_id").alias("person_id"))
     closest = (
         scored.union(scored.select("other_id", "actor_id", "match_probability"))

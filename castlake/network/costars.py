@@ -65,7 +65,7 @@ def costar_pairs(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataF
 
 
 def costar_components(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataFrame:
-    """Each actor's group of connected actors, named by its lowest key, with its actors and films."""
+    """Each actor's group of connected actors, named by its lowest key, and that group's size."""
     known = materialize(known_links(films, links, actors))
     labelled = (
         actors.select("actor_id")

@@ -1,6 +1,6 @@
 """What the network queries return, by brute force in DuckDB's SQL, for the tests."""
 
-_KNOWN = "known AS (SELECT * FROM film_actors JOIN films USING (film_id) JOIN actors USING (actor_id))"
+_KNOWN = "known AS (FROM film_actors JOIN films USING (film_id) JOIN actors USING (actor_id))"
 
 COSTAR_PAIRS_SQL = f"""
 WITH {_KNOWN}, credits AS (SELECT DISTINCT * FROM known)

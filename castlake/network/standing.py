@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.grouping import count_per_key
-from castlake.operators.joins import join_summary
+from castlake.operators.joins import join_summary, repeated_lookup
 from castlake.operators.unions import union_all
 from castlake.sources.scratch import materialize
 
@@ -22,29 +22,30 @@ def actor_influence(links: DataFrame, steps: int = 10, damping: float = 0.85) ->
     In a step, each actor splits its value among its films, and each film among its cast.
     """
     links = materialize(links)
-    careers = count_per_key(links, ["actor_id"], "films")
-    casts = count_per_key(links, ["film_id"], "actors")
-    weighted = materialize(
-        join_summary(join_summary(links, careers, ["actor_id"]), casts, ["film_id"])
-    )
+    careers = materialize(count_per_key(links, ["actor_id"], "film_count"))
+    casts = count_per_key(links, ["film_id"], "cast_size")
     even_share = 1 / max(careers.count(), 1)
+    share = F.sum(F.col("influence") / F.col("film_count")) / F.count("*")
+    influence = F.sum("share") * damping + (1 - damping) * even_share
 
-    values = careers.select("actor_id", F.col("films").alias("film_count"))
-    values = values.withColumn("influence", F.lit(even_share))
-    for step in range(1, steps + 1):
-        shares = (
-            join_summary(weighted, values, ["actor_id"])
-            .groupBy("film_id")
-            .agg(F.expr("sum(influence / films / actors)").alias("share"))
-        )
-        influence = F.sum("share") * damping + (1 - damping) * even_share
-        values = (
-            join_summary(weighted, shares, ["film_id"])
-            .groupBy("actor_id")
-            .agg(F.count("*").alias("film_count"), influence.alias("influence"))
-        )
-        if step % _STEPS_PER_LINEAGE_CUT == 0 and step < steps:
-            values = materialize(values)
+    values = careers.withColumn("influence", F.lit(even_share))
+    with (
+        repeated_lookup(links.join(careers, "actor_id"), "actor_id", "film_count") as to_films,
+        repeated_lookup(join_summary(links, casts, ["film_id"]), "film_id", "cast_size") as to_cast,
+    ):
+        for step in range(1, steps + 1):
+            shares = (
+                to_films(values)
+                .groupBy("film_id")
+                .agg(F.count("*").alias("cast_size"), share.alias("share"))
+            )
+            values = (
+                to_cast(shares)
+                .groupBy("actor_id")
+                .agg(F.count("*").alias("film_count"), influence.alias("influence"))
+            )
+            if step % _STEPS_PER_LINEAGE_CUT == 0 or step == steps:
+                values = materialize(values)
     return values
 
 
@@ -55,18 +56,34 @@ def most_credited(links: DataFrame, number: int) -> DataFrame:
 
 
 def actor_separation(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each reachable actor, the fewest shared-film steps from a start, and the lowest such start.
+    """Each reachable actor's fewest shared-film steps from a start, and the lowest start that near.
 
     This is a breadth-first search from all starts at once, which goes on until it finds no one new.
+    Most actors are found in the first few steps. Their links are dropped whenever that halves the
+    actors left, so the many thin steps at the end read little.
     """
-    frontier = materialize(starts.selectExpr("actor_id", "actor_id AS nearest_actor_id"))
+    nearest = F.min("nearest_actor_id").alias("nearest_actor_id")
+    found = starts.selectExpr("actor_id", "actor_id AS nearest_actor_id")
     levels = []
+    # The levels whose actors still have their links, and how many actors may pass before they go.
+    linked, until_drop = [], _linked_actors(links) / 2
     for separation in count():
-        levels.append(frontier.withColumn("separation", F.lit(separation)))
-        nearest = F.min("nearest_actor_id").alias("nearest_actor_id")
+        frontier = materialize(found).withColumn("separation", F.lit(separation))
+        levels.append(frontier)
+        size = frontier.count()
+        if size == 0:
+            return union_all(levels).select("actor_id", "separation", "nearest_actor_id")
+        if until_drop < 0:
+            links = materialize(links.join(union_all(linked), "actor_id", "left_anti"))
+            linked, until_drop = [], _linked_actors(links) / 2
+        linked.append(frontier)
+        until_drop -= size
+
         films = links.join(frontier, "actor_id").groupBy("film_id").agg(nearest)
         costars = join_summary(links, films, ["film_id"]).groupBy("actor_id").agg(nearest)
         # A co-star of this level is in the one before, in this one, or new.
-        frontier = materialize(costars.join(union_all(levels[-2:]), "actor_id", "left_anti"))
-        if frontier.isEmpty():
-            return union_all(levels).select("actor_id", "separation", "nearest_actor_id")
+        found = costars.join(union_all(linked[-2:]), "actor_id", "left_anti")
+
+
+def _linked_actors(links: DataFrame) -> int:
+    return links.agg(F.approx_count_distinct("actor_id")).first()[0]

@@ -71,10 +71,11 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contraction(chunk_size: int) -> Callable[[Batches], Batches]:
-    """The task's side of a pass. As a closure it is shipped whole and needs no installed package."""
+    """A task's part in a pass. As a closure it is shipped whole, so executors need no package."""
 
-    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        node, other, *lots = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    def find_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        edges = pa.Table.from_batches(batches)
+        node, other, *lots = (column.to_numpy() for column in edges.columns)
         # The hash of one 64-bit key is one-to-one, so this numbers the nodes in a random order.
         _, first, ends = np.unique(np.concatenate(lots), return_index=True, return_inverse=True)
         keys = np.concatenate([node, other])[first]
@@ -94,9 +95,9 @@ def _contraction(chunk_size: int) -> Callable[[Batches], Batches]:
             chunk.append(batch)
             size += len(batch)
             if size >= chunk_size:
-                yield contract(chunk)
+                yield find_roots(chunk)
                 chunk, size = [], 0
         if size:
-            yield contract(chunk)
+            yield find_roots(chunk)
 
     return run

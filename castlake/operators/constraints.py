@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, StringType
 from castlake.functions.parsing import JSON_NUMBER, parse_as
 from castlake.functions.sql_text import literal
 from castlake.operators.joins import join_summary
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, row_number
 from castlake.schema import TableSpec
 
 VERDICT = ("reason", "field")
@@ -132,21 +132,14 @@ def enforce_primary_key(
     return enforce(joined, [Rule("duplicate_key", ",".join(key), taken)]).select(rows.columns)
 
 
-def assign_keys(rows: DataFrame, key: str, order: str, after: int = 0) -> DataFrame:
+def assign_keys(
+    rows: DataFrame, key: str, order: str, after: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Give the rows consecutive values of ``key`` in their unique ``order``, from ``after`` + 1."""
-    numbered = SlicedWindow(rows, [], [order]).row_number(rows, "_number")
+    numbered = SlicedWindow(rows, [], [order], row_count).apply(rows, _number=row_number())
     return numbered.withColumn(key, F.col("_number") + after).drop("_number")
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """The same rows, with their verdicts computed once even if a filter follows.
-
-    Spark pushes a filter below the projections it depends on by copying their expressions into
-    it, which repeats the parsing for every rule. It pushes none below a generator's output.
-    """
-    return rows.withColumn("reason", F.explode(F.array("reason")))
-
-
 def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull("reason")).drop(*VERDICT)
 

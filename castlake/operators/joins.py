@@ -1,11 +1,17 @@
 """Joins that spread the rows of a hot key over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.execution import cached
+from castlake.session import shuffle_partitions
+
+# How many rows of one key make a block when each meets many rows, and when each meets one.
 BLOCK_ROWS = 500
+LOOKUP_BLOCK_ROWS = 20_000
 
 
 def join_summary(
@@ -28,12 +34,29 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str, size: str) -> Da
     that gives millions. Here such a key's left rows are dealt into blocks, each of which meets its
     own copy of the right rows.
     """
-    blocks = F.ceil(F.col(size) / BLOCK_ROWS)
-    keys = [key, size, "_block"]
-    dealt = left.withColumn("_block", F.pmod(F.xxhash64(*left.columns), blocks))
-    copied = right.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(partitions, *keys).join(copied, keys).drop("_block")
+    dealt = _deal(left, key, size, BLOCK_ROWS)
+    return dealt.join(_copy(right, size, BLOCK_ROWS), [key, size, "_block"]).drop("_block")
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, size: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``rows`` to a table of one row per ``key``, for use in a loop.
+
+    The rows are partitioned and cached once, so each call moves only the table. Both have in
+    ``size`` how many rows the key has, by which a hot key is dealt into blocks.
+    """
+
+    def join(values: DataFrame) -> DataFrame:
+        copies = _copy(values, size, LOOKUP_BLOCK_ROWS).hint("merge")
+        return dealt.join(copies, [key, size, "_block"]).drop("_block")
+
+    in_order = _deal(rows, key, size, LOOKUP_BLOCK_ROWS).sortWithinPartitions(key, size, "_block")
+    with cached(in_order) as dealt:
+        # Only a cache that is filled tells the planner how it is partitioned.
+        dealt.count()
+        yield join
 
 
 def bridge_left_join(
@@ -44,3 +67,14 @@ def bridge_left_join(
     The narrow bridge meets ``right`` first, so the columns of ``left`` are shuffled only once.
     """
     return left.join(bridge.join(right, right_key, "left"), left_key, "left")
+
+
+def _deal(rows: DataFrame, key: str, size: str, block_rows: int) -> DataFrame:
+    block = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(size) / block_rows))
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.withColumn("_block", block).repartition(partitions, key, size, "_block")
+
+
+def _copy(rows: DataFrame, size: str, block_rows: int) -> DataFrame:
+    last_block = F.ceil(F.col(size) / block_rows) - 1
+    return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))

@@ -12,12 +12,14 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from castlake.functions.sql_text import identifier
+from castlake.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 5_000
 # Bounds the sample, the cuts in the plan and the summaries that are broadcast.
@@ -25,117 +27,144 @@ MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
-_GROUP, _SLICE, _VALUE, _WITHIN, _CARRY = "_group", "_slice", "_value", "_within", "_carry"
+_GROUP, _SLICE = "_group", "_slice"
 
 
-class SlicedWindow:
-    """``Window.partitionBy(*keys).orderBy(*order)`` with a bounded number of rows per task.
+class WindowFunction(NamedTuple):
+    """A window function, taken apart so that it can run on slices.
 
-    ``order`` ascends with nulls first and must be unique within a group. The cuts are taken from
-    ``rows``, and serve any frame whose keys and order are spread about the same way.
+    Attributes:
+        value: What the function looks at in each row.
+        within: Applies the function to a column of such values, inside one slice.
+        summary: Reduces a slice's non-null values, given with their order, to one.
+        carry: Turns the summaries into what each slice takes over from the others.
+        merge: Combines a row's result within its slice with its slice's carry.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
-        self._group = F.xxhash64(*keys) if keys else F.lit(0)
-        self._position = F.struct(self._group.alias(_GROUP), *order)
-        positions = rows.select(self._position.alias("position"))
-        self._position_type = positions.schema[0].dataType
-        self._cuts = _sample_cuts(positions)
-
-    def row_number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each group's rows from 1, as 64-bit integers."""
-        return self._evaluate(
-            rows.withColumn(_VALUE, F.lit(1)),
-            name,
-            summary=F.count(_VALUE),
-            carry=lambda slices: F.sum(_VALUE).over(_before(slices)),
-            within=lambda window: F.row_number().over(window),
-            merge=F.col(_WITHIN) + F.coalesce(_CARRY, F.lit(0)),
-        )
+    value: Column
+    within: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    carry: Callable[[str, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
 
-    def previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """The never-null ``value`` of the row before; null in a group's first row."""
-        return self._evaluate(
-            rows.withColumn(_VALUE, value),
-            name,
-            summary=F.max_by(_VALUE, F.struct(*self._order)),
-            carry=lambda slices: F.lag(_VALUE).over(slices),
-            within=lambda window: F.lag(_VALUE).over(window),
-        )
 
-    def following(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """The never-null ``value`` of the row after; null in a group's last row."""
-        return self._evaluate(
-            rows.withColumn(_VALUE, value),
-            name,
-            summary=F.min_by(_VALUE, F.struct(*self._order)),
-            carry=lambda slices: F.lead(_VALUE).over(slices),
-            within=lambda window: F.lead(_VALUE).over(window),
-        )
+def running_count(counted: Column) -> WindowFunction:
+    """In how many rows ``counted`` is true, up to and including each row."""
+    return WindowFunction(
+        counted,
+        within=lambda value, rows: F.count_if(value).over(_up_to(rows, 0)),
+        summary=lambda value, _: F.count_if(value),
+        carry=lambda value, slices: F.sum(value).over(_up_to(slices, -1)),
+        merge=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
+    )
 
-    def fill_forward(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """The last non-null ``value`` up to and including each row."""
-        last = F.last(_VALUE, ignorenulls=True)
-        return self._evaluate(
-            rows.withColumn(_VALUE, value),
-            name,
-            summary=F.max_by(_VALUE, F.when(F.col(_VALUE).isNotNull(), F.struct(*self._order))),
-            carry=lambda slices: last.over(_before(slices)),
-            within=lambda window: last.over(_through(window)),
-        )
 
-    def slice_number(self) -> Column:
-        """Which slice of its group a row lies in. Numbers rise with the order, but have gaps."""
-        if not self._cuts:
-            return F.lit(0)
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(self._position_type))
-        cuts = F.sort_array(cuts)
-        # A binary search: advance by each power of two that does not pass the row's position.
-        steps = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        passed = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda at, step: F.when(
-                F.try_element_at(cuts, at + step) <= self._position, at + step
-            ).otherwise(at),
-        )
-        return F.when(self._is_cut(), passed).otherwise(0)
+def row_number() -> WindowFunction:
+    """Each row's place in its group, from 1, as a 64-bit integer."""
+    return running_count(F.lit(True))
+
+
+def previous(value: Column) -> WindowFunction:
+    """The never-null ``value`` of the row before; null in a group's first row."""
+
+    def lag(column: str, window: WindowSpec) -> Column:
+        return F.lag(column).over(window)
+
+    return WindowFunction(value, within=lag, summary=F.max_by, carry=lag)
+
+
+def following(value: Column) -> WindowFunction:
+    """The never-null ``value`` of the row after; null in a group's last row."""
+
+    def lead(column: str, window: WindowSpec) -> Column:
+        return F.lead(column).over(window)
 
-    def _is_cut(self) -> Column:
-        groups = sorted({cut[_GROUP] for cut in self._cuts})
-        return self._group.isin(groups)
+    return WindowFunction(value, within=lead, summary=F.min_by, carry=lead)
 
-    def _evaluate(
+
+def fill_forward(value: Column) -> WindowFunction:
+    """The last non-null ``value`` up to and including each row."""
+    return WindowFunction(
+        value,
+        within=lambda column, rows: F.last(column, ignorenulls=True).over(_up_to(rows, 0)),
+        summary=F.max_by,
+        carry=lambda column, slices: F.last(column, ignorenulls=True).over(_up_to(slices, -1)),
+    )
+
+
+class SlicedWindow:
+    """``Window.partitionBy(*keys).orderBy(*order)`` with a bounded share of the rows per task.
+
+    ``order`` ascends with nulls first and must be unique within a group. The cuts are taken from
+    ``rows``, and serve any frame whose keys and order are spread about the same way. A caller who
+    knows the ``row_count`` saves a pass over them.
+    """
+
+    def __init__(
         self,
         rows: DataFrame,
-        name: str,
-        summary: Column,
-        carry: Callable[[WindowSpec], Column],
-        within: Callable[[WindowSpec], Column],
-        merge: Column | None = None,
-    ) -> DataFrame:
-        """Run a window function that is given as its parts.
-
-        ``summary`` reduces a slice to one value, ``carry`` turns those into what each slice takes
-        over from the others, and ``within`` looks at a row's own slice. ``merge`` combines the
-        last two; by default, the carry only fills in for a null.
-        """
-        slice_id = F.struct(self.slice_number().alias(_SLICE), *self._keys)
-        sliced = rows.withColumn(_SLICE, slice_id)
-        summaries = (
-            sliced.where(self._is_cut())
-            .groupBy(_SLICE)
-            .agg(summary.alias(_VALUE), F.max(self._group).alias(_GROUP))
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
+        self._keys, self._order = list(keys), list(order)
+        self._group = f"xxhash64({', '.join(map(identifier, keys))})" if keys else "0"
+        self._position = f"struct({self._group} AS {_GROUP}, {', '.join(map(identifier, order))})"
+        self._positions = rows.selectExpr(f"{self._position} AS position")
+        self._cuts = _sample_cuts(self._positions, rows.count() if row_count is None else row_count)
+
+    def apply(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
+        """Add a column for each function. The rows are shuffled once for all of them."""
+        values = {name: function.value for name, function in functions.items()}
+        sliced = self.with_slice(rows.withColumns({**values, _GROUP: F.expr(self._group)}), _SLICE)
+        slice_id = [_GROUP, _SLICE, *self._keys]
+        # Rows sort fastest by a leading number that differs between them.
+        by_slice = Window.partitionBy(F.xxhash64(_GROUP, _SLICE), *slice_id).orderBy(*self._order)
+        results = sliced.withColumns(
+            {name: function.within(name, by_slice) for name, function in functions.items()}
         )
-        keys = [F.col(_SLICE)[key] for key in self._keys]
-        slices = Window.partitionBy(_GROUP, *keys).orderBy(_SLICE)
-        carried = summaries.select(_SLICE, carry(slices).alias(_CARRY))
+        if self._cuts:
+            carried = F.col("_carried")
+            carries = self._carries(sliced, functions).select(F.struct("*").alias("_carried"))
+            same_slice = [F.col(part).eqNullSafe(carried[part]) for part in slice_id]
+            results = results.join(F.broadcast(carries), same_slice, "left").withColumns(
+                {name: each.merge(F.col(name), carried[name]) for name, each in functions.items()}
+            )
+        return results.drop(_GROUP, _SLICE, "_carried")
+
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add which slice of its group each row is in. The numbers rise with the order."""
+        if not self._cuts:
+            return rows.withColumn(name, F.lit(0))
+        position_type = self._positions.schema[0].dataType
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type))
+        # A binary search: advance by each power of two that does not pass the row's position. As
+        # one column per step it is compiled, which a loop in a lambda would not be.
+        steps, passed = {"_position": self._position}, "0"
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            further = f"{passed} + {1 << bit}"
+            step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, {passed})"
+            passed = f"_step{bit}" if bit else identifier(name)
+            steps[passed] = step
         return (
-            sliced.withColumn(_WITHIN, within(Window.partitionBy(_SLICE).orderBy(*self._order)))
-            .join(F.broadcast(carried), _SLICE, "left")
-            .withColumn(name, F.coalesce(_WITHIN, _CARRY) if merge is None else merge)
-            .drop(_SLICE, _VALUE, _WITHIN, _CARRY)
+            rows.withColumn("_cuts", F.sort_array(cuts))
+            .selectExpr("*", *(f"{step} AS {alias}" for alias, step in steps.items()))
+            .selectExpr(*map(identifier, [*rows.columns, name]))
+        )
+
+    def _carries(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
+        """One row for each slice of a group that is cut, so at most two per cut."""
+        order = F.struct(*self._order)
+        summaries = [
+            function.summary(name, F.when(F.isnotnull(name), order)).alias(name)
+            for name, function in functions.items()
+        ]
+        by_group = Window.partitionBy(_GROUP, *self._keys).orderBy(_SLICE)
+        return (
+            sliced.where(F.col(_GROUP).isin(sorted({cut[_GROUP] for cut in self._cuts})))
+            .groupBy(_SLICE, *self._keys)
+            .agg(F.max(_GROUP).alias(_GROUP), *summaries)
+            .withColumns({name: each.carry(name, by_group) for name, each in functions.items()})
         )
 
 
@@ -150,11 +179,10 @@ def consecutive_parts(rows: DataFrame, order: str, parts: int) -> list[DataFrame
     return [*stretches, rest]
 
 
-def _sample_cuts(positions: DataFrame) -> list[dict]:
+def _sample_cuts(positions: DataFrame, total: int) -> list[dict]:
     """Evenly spaced positions within the groups that are larger than a slice."""
-    total = positions.count()
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_SLICES, total // MIN_SLICE_ROWS)
+    wanted = shuffle_partitions(positions.sparkSession) * _SLICES_PER_PARTITION
+    slices = min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS)
     if slices < 2:
         return []
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
@@ -166,9 +194,5 @@ def _sample_cuts(positions: DataFrame) -> list[dict]:
     return [cut for cut in cuts if cuts_per_group[cut[_GROUP]] > 1]
 
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _through(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)

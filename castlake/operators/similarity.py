@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators.grouping import count_per_key
 from castlake.operators.joins import join_in_blocks, join_summary
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, row_number
 from castlake.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
     frequencies = count_per_key(rows, ["element"], "frequency")
     tokens = materialize(join_summary(join_summary(rows, sizes, ["set"]), frequencies, ["element"]))
     by_rarity = SlicedWindow(tokens, ["set"], ["frequency", "element"])
-    ranked = by_rarity.row_number(tokens, "rank").selectExpr("*", "size - rank + 1 AS rest")
+    ranked = by_rarity.apply(tokens, rank=row_number()).selectExpr("*", "size - rank + 1 AS rest")
 
     def qualifies(shared: Column, size_a: Column, size_b: Column) -> Column:
         return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
@@ -69,7 +69,7 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
 
 
 def one_edit_apart(rows: DataFrame, key: str, text: str) -> DataFrame:
-    """Every pair of rows whose distinct texts differ by one inserted, deleted or replaced character.
+    """Every pair of rows whose unique texts differ by one inserted or replaced character.
 
     The rows come as the structs ``a`` and ``b``, and ``a`` has the text that sorts first. ``rows``
     is read several times.

@@ -10,6 +10,8 @@ _TESTED_COLUMNS = {
     "film_ratings": FILMS.columns,
 }
 
+_UNIQUE_COLUMNS = {"films": "film_id", "actors": "actor_id", "film_ratings": "film_id"}
+
 _FAILURES = [
     *(
         f"SELECT '{table}', '{column}', 'not_null', count(*) - count({column}) FROM {table}"
@@ -20,7 +22,7 @@ _FAILURES = [
     *(
         f"""SELECT '{table}', '{key}', 'unique', count(*)
         FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count({key}) > 1)"""
-        for table, key in (("films", "film_id"), ("actors", "actor_id"), ("film_ratings", "film_id"))
+        for table, key in _UNIQUE_COLUMNS.items()
     ),
     *(
         f"""SELECT 'film_actors', '{key}', 'relationships', count({key})

@@ -1,19 +1,22 @@
-"""Profiles of whole tables: an exact one, and cheaper ones from sketches that need no shuffle."""
+"""Profiles of whole tables: an exact one, and cheaper ones that shuffle only summaries."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from castlake.operators.unions import stack_tables
+from castlake.functions.sql_text import identifier
+from castlake.operators.grouping import count_per_key
+from castlake.operators.unions import stack_tables, union_all
 
 # 2 ** 15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 _UNIQUE_SHARE, _UNIQUE_SLACK = 0.95, 2
 
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 2_000
+# The sketches of all scan tasks are merged in this many groups before they are merged into one.
+_SKETCH_GROUPS = 1_000
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,65 +27,81 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def approx_distinct_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's filled rows and estimated distinct values, and whether it may be a key."""
 
-    def figures(name: str) -> list[Column]:
+    def sketch(name: str) -> Column:
         # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
-        filled = F.count(name)
-        return [filled.alias("filled_rows"), F.least(estimate, filled).alias("distinct_estimate")]
-
-    profiles = {
-        table: _per_column(rows, {name: figures(name) for name in rows.columns})
-        for table, rows in tables.items()
-    }
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
+
+    estimate = F.least(F.hll_sketch_estimate("sketch"), "filled_rows").alias("distinct_estimate")
     maybe_unique = F.expr(f"distinct_estimate >= filled_rows * {_UNIQUE_SHARE} - {_UNIQUE_SLACK}")
-    return stack_tables(profiles).withColumn("maybe_unique", maybe_unique)
+    return (
+        _sketch_columns(tables, sketch, F.hll_union_agg("sketch"))
+        .select("table_name", "column_name", "filled_rows", estimate)
+        .withColumn("maybe_unique", maybe_unique)
+    )
 
 
 def approx_hot_keys(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
-    """The values of each integer column that hold more than ``share`` of its filled rows.
+    """The values of each 64-bit column that hold more than ``share`` of its filled rows.
 
     Values with less than half that share are never reported. The counts come from a frequent-items
     sketch, whose worst error is set far below the gap between the two bounds.
     """
-    candidates = round(2 / share)
+    candidates = math.ceil(2 / share)
+    tracked = 20 * candidates
 
-    def figures(name: str) -> list[Column]:
-        top = F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(20 * candidates))
-        return [F.count(name).alias("filled_rows"), top.alias("top")]
+    def sketch(name: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({identifier(name)}, {tracked})")
 
-    sketches = {
-        table: _per_column(rows, {name: figures(name) for name in rows.columns})
-        for table, rows in tables.items()
-    }
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {candidates})")
     return (
-        stack_tables(sketches)
-        .select("*", F.inline("top").alias("key_value", "row_estimate"))
+        _sketch_columns(tables, sketch, F.expr(f"approx_top_k_combine(sketch, {tracked})"))
+        .select("*", F.inline(frequent).alias("key_value", "row_estimate"))
         .where(F.isnotnull("key_value"))
         .where(F.col("row_estimate") > F.col("filled_rows") * share * 0.75)
         .select("table_name", "column_name", "key_value", "filled_rows", "row_estimate")
     )
 
 
-def approx_quantiles(
-    rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]
-) -> DataFrame:
-    """Per key and percentile, the count of the non-null values and one that has about that rank."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    groups = (
-        rows.where(F.isnotnull(column))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("count"),
-            F.percentile_approx(column, fractions, _QUANTILE_ACCURACY).alias("values"),
-        )
+def price_quantiles(films: DataFrame, keys: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    """Per key and percentile, the number of prices and the lowest price that reaches that rank.
+
+    A price has five digits, so a count per price is a summary of bounded size that loses nothing.
+    """
+    counts = count_per_key(films.where(F.isnotnull("price")), [*keys, "price"], "films")
+    group = Window.partitionBy(*keys)
+    ranked = counts.withColumns(
+        {
+            "price_count": F.sum("films").over(group),
+            "at_or_below": F.sum("films").over(group.orderBy("price")),
+        }
     )
-    estimates = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
-    return groups.select("*", estimates.alias("percentile", "value")).select(
-        *keys,
-        "percentile",
-        F.col("count").alias(f"{column}_count"),
-        F.col("value").alias(f"{column}_estimate"),
+    return (
+        ranked.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .where("at_or_below * 100 >= price_count * percentile")
+        .groupBy(*keys, "percentile", "price_count")
+        .agg(F.min("price").alias("price_estimate"))
+    )
+
+
+def _sketch_columns(
+    tables: Mapping[str, DataFrame], sketch: Callable[[str], Column], merged: Column
+) -> DataFrame:
+    """Each column's ``filled_rows`` and ``sketch``, from one scan of its table."""
+
+    def partial_sketches(rows: DataFrame) -> DataFrame:
+        # One row of nulls counts for nothing, and gives the columns of an empty table a group.
+        padded = union_all([rows, rows.sparkSession.range(0, 1, 1, 1).drop("id")])
+        groups = padded.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS)
+        figures = {
+            name: [F.count(name).alias("filled_rows"), sketch(name).alias("sketch")]
+            for name in rows.columns
+        }
+        return _per_column(groups.groupBy("_group"), figures)
+
+    return (
+        stack_tables({table: partial_sketches(rows) for table, rows in tables.items()})
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("filled_rows").alias("filled_rows"), merged.alias("sketch"))
     )
 
 
@@ -108,7 +127,7 @@ def _profile(rows: DataFrame) -> DataFrame:
     return _per_column(counts, {name: figures(name) for name in names})
 
 
-def _per_column(rows: DataFrame, figures: Mapping[str, Sequence[Column]]) -> DataFrame:
+def _per_column(rows: DataFrame | GroupedData, figures: Mapping[str, list[Column]]) -> DataFrame:
     """Compute every column's aggregates in one pass, and give each column a row."""
     structs = [F.struct(F.lit(name).alias("column_name"), *own) for name, own in figures.items()]
     return rows.agg(F.array(*structs).alias("figures")).select(F.inline("figures"))

@@ -120,4 +120,4 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     films = stack_tables(read_named(spark, folder, "films", "dest_films"))
     banded = films.withColumn("rating_category", rating_category())
     keys = ["table_name", "rating_category"]
-    return profiling.approx_quantiles(banded, keys, "price", [5, 25, 50, 75, 95])
+    return profiling.price_quantiles(banded, keys, [5, 25, 50, 75, 95])

@@ -49,15 +49,19 @@ def audience_by_age(scores: DataFrame, users: DataFrame, categories: DataFrame)
 def approx_audience(scores: DataFrame, categories: DataFrame, days: int = 28) -> DataFrame:
     """Per category and day with scores, the scores and estimated users of the trailing ``days``.
 
-    Each day's users go into one sketch, and the period merges sketches, so no score is read twice.
+    Users are put into one sketch per film and day, so a much scored film meets its categories as a
+    few rows. Days, and then periods, only merge sketches.
     """
+    day = F.col("scored_at").cast("date").alias("day")
     daily = (
-        scores.select("score_id", "user_id", "film_id", F.col("scored_at").cast("date").alias("day"))
+        scores.select("score_id", "user_id", "film_id", day)
         .dropna()
         .distinct()
+        .groupBy("film_id", "day")
+        .agg(F.count("*").alias("scores"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
         .join(film_categories(categories), "film_id")
         .groupBy("category_name", "day")
-        .agg(F.count("*").alias("scores"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"))
+        .agg(F.sum("scores").alias("scores"), F.hll_union_agg("users").alias("users"))
     )
     by_day = Window.partitionBy("category_name").orderBy(F.unix_date("day"))
     period = by_day.rangeBetween(1 - days, 0)

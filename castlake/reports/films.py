@@ -16,7 +16,9 @@ def film_categories(categories: DataFrame) -> DataFrame:
     return categories.select("film_id", "category_name").distinct()
 
 
-def actor_summary(films: DataFrame, links: DataFrame, actors: DataFrame, best: int = 3) -> DataFrame:
+def actor_summary(
+    films: DataFrame, links: DataFrame, actors: DataFrame, best: int = 3
+) -> DataFrame:
     """Each actor's number of films, career span, mean score and ``best`` titles."""
     credits = links.join(films, "film_id")
     careers = credits.groupBy("actor_id").agg(
@@ -102,16 +104,11 @@ def catalog_subtotals(films: DataFrame, links: DataFrame) -> DataFrame:
             F.count("user_rating").alias("rated"),
         )
     )
-    return (
-        finest.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.sum("films").alias("film_count"),
-            F.sum("links").alias("link_count"),
-            F.sum("prices").cast("decimal(22,2)").alias("total_price"),
-            ratio(F.sum("ratings"), F.sum("rated")).alias("mean_user_rating"),
-        )
-        .select(
-            "total_level", *dimensions, "film_count", "link_count", "total_price", "mean_user_rating"
-        )
+    totals = finest.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("total_level"),
+        F.sum("films").alias("film_count"),
+        F.sum("links").alias("link_count"),
+        F.sum("prices").cast("decimal(22,2)").alias("total_price"),
+        ratio(F.sum("ratings"), F.sum("rated")).alias("mean_user_rating"),
     )
+    return totals.selectExpr("total_level", "* EXCEPT (total_level)")

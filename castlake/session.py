@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached frames by their content, like any other shuffle.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream runs the same hundred or so generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column takes several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,6 +29,10 @@ def build_session(
     return SparkSession.builder.appName("castlake").config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     master = spark.sparkContext.master
