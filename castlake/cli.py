@@ -18,12 +18,14 @@ from castlake.plans.views import MODELS, Models
 from castlake.plans.workflow import load_and_transform
 from castlake.quality.suite import quality_report
 from castlake.replication import backup
-from castlake.replication.full_copy import replicate_database
+from castlake.replication.database_load import load_database_tables
+from castlake.replication.full_copy import replicate_database, stage_snapshot
 from castlake.replication.seeding import seed_database
 from castlake.session import build_session
 from castlake.sources import Source
 from castlake.sources.database import Database
 from castlake.sources.parquet import ParquetFolder
+from castlake.sources.scratch import scratch_folder
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.ingestion import start_ingest
 from castlake.streaming.runner import read_inbox
@@ -47,8 +49,11 @@ _SHOWN_ROWS = 50
 _ARGUMENTS = {
     "name": {},
     "--source": {"required": True, "help": "a folder of <table>.parquet, or a JDBC URL"},
-    "--jdbc-options": {"help": "a JSON file of Spark JDBC options, such as user and password"},
+    "--source-options": {"help": "a JSON file of Spark JDBC options, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "parallel reads per database table"},
+    "--copy": {"nargs": "+", "default": SOURCE_TABLES, "metavar": "TABLE", "help": "what to copy"},
+    "--destination": {"required": True, "help": "the JDBC URL of the database to load"},
+    "--destination-options": {"help": "as --source-options, for the destination"},
     "--warehouse": {"required": True, "help": "the destination's folder"},
     "--namespace": {"help": "the catalog database that holds the views"},
     "--title": {"default": DEFAULT_TITLE, "help": "the title that specific_movie looks up"},
@@ -58,7 +63,7 @@ _ARGUMENTS = {
     "--tables": {"required": True, "help": "a folder of <table>.parquet"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
 }
-_SOURCE = ("--source", "--jdbc-options", "--connections")
+_SOURCE = ("--source", "--source-options", "--connections")
 _WAREHOUSE = ("--warehouse", "--namespace")
 
 
@@ -79,12 +84,21 @@ def queries_in(modules: Iterable[str]) -> dict[str, Query]:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Copy the source unless that was done before, then publish the models."""
-    load_and_transform(_source(spark, args), _warehouse(spark, args), args.title)
+    load_and_transform(_source(spark, args), _warehouse(spark, args), args.title, args.copy)
 
 
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy the source over the warehouse's tables, whatever they hold."""
-    replicate_database(_source(spark, args), _warehouse(spark, args))
+    replicate_database(_source(spark, args), _warehouse(spark, args), args.copy)
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Copy the source into a relational database. Rows it would refuse go to the warehouse."""
+    # The load reads each table several times, which a source database should be spared.
+    snapshot = stage_snapshot(_source(spark, args), scratch_folder(spark, "snapshot"))
+    tables = {table: snapshot.read(table) for table in SOURCE_TABLES}
+    database = _database(spark, args.destination, args.destination_options, args.connections)
+    load_database_tables(tables, database, _warehouse(spark, args)).show()
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +135,15 @@ def _retry_links(spark: SparkSession, args: Namespace) -> None:
     IngestService(_warehouse(spark, args)).retry_links().groupBy("outcome").count().show()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small batches of ingestion, and list the folders that no table uses any more."""
+    warehouse = _warehouse(spark, args)
+    IngestService(warehouse).compact()
+    for table in warehouse.tables():
+        for folder in warehouse.unused_folders(table):
+            print(folder)
+
+
 def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the declared data tests. The exit status is 1 unless all of them pass."""
     report = quality_report(spark, _models(spark, args).read)
@@ -140,14 +163,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    "run": (_run, (*_SOURCE, *_WAREHOUSE, "--title")),
-    "copy": (_copy, (*_SOURCE, *_WAREHOUSE)),
+    "run": (_run, (*_SOURCE, *_WAREHOUSE, "--copy", "--title")),
+    "copy": (_copy, (*_SOURCE, *_WAREHOUSE, "--copy")),
+    "load": (_load, (*_SOURCE, "--destination", "--destination-options", *_WAREHOUSE)),
     "seed": (_seed, (*_SOURCE, *_WAREHOUSE)),
     "dump": (_dump, (*_SOURCE, "--backup")),
     "restore": (_restore, ("--backup", *_WAREHOUSE)),
     "ingest": (_ingest, ("--requests", *_WAREHOUSE)),
     "stream": (_stream, ("--requests", *_WAREHOUSE, "--title", "--interval")),
     "retry-links": (_retry_links, _WAREHOUSE),
+    "compact": (_compact, _WAREHOUSE),
     "test": (_test, (*_WAREHOUSE, "--title")),
     "show": (_show, ("name", *_WAREHOUSE, "--title", "--output")),
     "query": (_query, ("--tables", "--output")),
@@ -179,8 +204,13 @@ def _parser() -> argparse.ArgumentParser:
 def _source(spark: SparkSession, args: Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
         return ParquetFolder(spark, args.source)
-    options = json.loads(Path(args.jdbc_options).read_text()) if args.jdbc_options else {}
-    return Database(spark, args.source, options, args.connections)
+    return _database(spark, args.source, args.source_options, args.connections)
+
+
+def _database(spark: SparkSession, url: str, options: str | None, connections: int) -> Database:
+    """Passwords come from a file, since other users of a machine can see a command's arguments."""
+    settings = json.loads(Path(options).read_text()) if options else {}
+    return Database(spark, url, {key: str(value) for key, value in settings.items()}, connections)
 
 
 def _source_tables(spark: SparkSession, args: Namespace) -> dict[str, DataFrame]:

@@ -23,18 +23,16 @@ def encode_line(schema: StructType) -> Column:
     return F.array_join(F.array(*fields), SEPARATOR, NULL)
 
 
-def split_line(line: Column) -> Column:
-    """The still encoded fields of a line, empty ones included."""
-    return F.split(line, SEPARATOR)
+def decode_line(line: Column) -> Column:
+    """The texts of a line's fields, empty ones included. A backslash of no known escape stays."""
+    fields = F.split(line, SEPARATOR)
+    return F.when(line.contains(_BACKSLASH), F.transform(fields, _decode)).otherwise(fields)
 
 
-def decode_field(field: Column) -> Column:
-    """The text that a field stands for. A backslash that starts no known escape stays."""
+def _decode(field: Column) -> Column:
     # Splitting at doubled backslashes first keeps the second of the two from starting an escape.
     pieces = F.transform(F.split(field, r"\\\\"), _unescape)
-    return F.when(~field.contains(_BACKSLASH), field).when(
-        field != NULL, F.array_join(pieces, _BACKSLASH)
-    )
+    return F.when(field != NULL, F.array_join(pieces, _BACKSLASH))
 
 
 def _escape(text: Column) -> Column:

@@ -39,7 +39,7 @@ def rating_category(
     return F.expr(rating_category_sql(column, bands, default))
 
 
-def map_codes(code: Column, names: Mapping[str, str]) -> Column:
-    """The name of a code that matches exactly, and null for anything else."""
-    cases = [F.when(code == known, name) for known, name in names.items()]
-    return F.coalesce(*cases, F.lit(None).cast("string"))
+def map_codes(code: Column, meanings: Mapping[str, str | int]) -> Column:
+    """The meaning of a code that matches exactly, and null for anything else."""
+    cases = [F.when(code == known, meaning) for known, meaning in meanings.items()]
+    return F.coalesce(*cases) if cases else F.lit(None).cast("string")

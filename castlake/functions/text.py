@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def folded(text: Column | str) -> Column:
-    """Lower case without surrounding spaces. Null if nothing is left, so that it matches nothing."""
+    """Lower case without surrounding spaces. If nothing is left, null, which matches nothing."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
 
 

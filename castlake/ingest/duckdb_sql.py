@@ -13,7 +13,8 @@ requests AS (
             regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'
         ), false) AS is_object,
         CASE entity WHEN 'film' THEN ['title', 'release_date', 'price', 'rating', 'user_rating']
-            WHEN 'actor' THEN ['actor_name'] WHEN 'link' THEN ['film_id', 'actor_id'] END AS required
+            WHEN 'actor' THEN ['actor_name'] WHEN 'link' THEN ['film_id', 'actor_id']
+        END AS required
     FROM (SELECT DISTINCT * FROM api_requests)
 ),
 members AS (
@@ -84,12 +85,14 @@ def _links(new_parents_count: bool) -> str:
             WHEN body['film_id'] IS NOT NULL AND film_id IS NULL THEN 'invalid_number'
             WHEN body['actor_id'] IS NOT NULL AND actor_id IS NULL THEN 'invalid_number'
             WHEN film_id IS NULL OR actor_id IS NULL THEN 'not_null'
-            WHEN film_id NOT IN (SELECT film_id FROM films) AND NOT ({new_parents_count} AND EXISTS (
-                FROM new_films AS new WHERE new.film_id = link.film_id AND new.seq < link.seq
-            )) THEN 'foreign_key'
-            WHEN actor_id NOT IN (SELECT actor_id FROM actors) AND NOT ({new_parents_count} AND EXISTS (
-                FROM new_actors AS new WHERE new.actor_id = link.actor_id AND new.seq < link.seq
-            )) THEN 'foreign_key'
+            WHEN film_id NOT IN (SELECT film_id FROM films) AND NOT EXISTS (
+                FROM new_films AS new
+                WHERE {new_parents_count} AND new.film_id = link.film_id AND new.seq < link.seq
+            ) THEN 'foreign_key'
+            WHEN actor_id NOT IN (SELECT actor_id FROM actors) AND NOT EXISTS (
+                FROM new_actors AS new
+                WHERE {new_parents_count} AND new.actor_id = link.actor_id AND new.seq < link.seq
+            ) THEN 'foreign_key'
         END) AS early_reason
         FROM (
             SELECT *, {_read("film_id", _INTEGER, "BIGINT")} AS film_id,
@@ -119,6 +122,43 @@ SELECT seq, entity, fault AS reason, CASE WHEN fault = 'missing_field' THEN abse
 FROM screened
 """
 
+VALIDATE_RECORDS_SQL = f"""
+WITH {APPLIED_LOG},
+verdicts AS (
+    SELECT * REPLACE (left(title, 255) AS title, left(rating, 10) AS rating), CASE reason
+        WHEN 'invalid_date' THEN 'release_date'
+        WHEN 'invalid_number'
+            THEN if(price IS NULL AND body['price'] IS NOT NULL, 'price', 'user_rating')
+        WHEN 'too_long' THEN if(length(rtrim(title, ' ')) > 255, 'title', 'rating')
+        WHEN 'not_null' THEN 'title' WHEN 'check' THEN 'user_rating' END AS field
+    FROM film_verdicts LEFT JOIN bodies USING (seq)
+    UNION ALL BY NAME
+    SELECT * REPLACE (left(actor_name, 255) AS actor_name), 'actor_name' AS field
+    FROM actor_verdicts
+    UNION ALL BY NAME
+    SELECT *, nullif(early_reason, 'foreign_key') AS reason,
+        CASE WHEN film_id IS NULL AND (reason = 'not_null' OR body['film_id'] IS NOT NULL)
+            THEN 'film_id' ELSE 'actor_id' END AS field
+    FROM link_checks LEFT JOIN bodies USING (seq)
+),
+passed AS (
+    SELECT seq, title, release_date, price, rating, user_rating, actor_name, film_id, actor_id
+    FROM verdicts WHERE reason IS NULL
+)
+SELECT seq, entity, coalesce(fault, verdicts.reason) AS reason,
+    CASE WHEN fault = 'missing_field' THEN absent
+         WHEN fault IS NULL AND verdicts.reason IS NOT NULL THEN field END AS field,
+    passed.* EXCLUDE (seq)
+FROM screened LEFT JOIN verdicts USING (seq) LEFT JOIN passed USING (seq)
+"""
+
+CALLER_FAULT_SUMMARY_SQL = f"""
+SELECT caller, entity, reason, field, count(*) AS request_count, min(seq) AS first_seq,
+    count(*) / sum(count(*)) OVER (PARTITION BY caller, entity) AS share
+FROM ({VALIDATE_RECORDS_SQL}) JOIN (SELECT DISTINCT seq, caller FROM api_requests) USING (seq)
+GROUP BY 1, 2, 3, 4 QUALIFY reason IS NOT NULL
+"""
+
 INGEST_FILMS_SQL = f"""
 WITH {_FILMS_AND_ACTORS}
 SELECT seq, reason, new_films.* EXCLUDE (seq) FROM film_verdicts LEFT JOIN new_films USING (seq)
@@ -187,7 +227,8 @@ PAYLOAD_KEY_DRIFT_SQL = f"""
 WITH {_SCREENED}
 SELECT entity, key AS key_name,
     CASE WHEN type = 'VARCHAR' THEN 'string'
-         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END AS json_type,
+         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type)
+    END AS json_type,
     count(*) AS request_count, min(received_at) AS first_seen, max(received_at) AS last_seen,
     list_contains(required, key) AS is_required
 FROM requests JOIN members USING (seq) WHERE required IS NOT NULL GROUP BY ALL

@@ -10,12 +10,12 @@ from castlake.functions import strict_json
 from castlake.functions.times import epoch_micros, micros
 from castlake.ingest.screening import ENTITIES, is_entity
 from castlake.operators.checks import status_of
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, previous
 from castlake.operators.unions import stack_tables
 
 
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
-    """Requests and callers per day, entity and outcome, with the outcome's share of the requests."""
+    """Requests and callers per day, entity and outcome, with each outcome's share."""
     counts = outcomes.groupBy(
         F.col("received_at").cast("date").alias("request_date"),
         "entity",
@@ -25,6 +25,19 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("request_count") / total)
 
 
+def caller_fault_summary(validated: DataFrame) -> DataFrame:
+    """Per caller, entity, reason and field: the faulty requests, the first one, and their share.
+
+    The share is of all that the caller sent for the entity, which tells a broken client from a
+    busy one.
+    """
+    counts = validated.groupBy("caller", "entity", "reason", "field").agg(
+        F.count("*").alias("request_count"), F.min("seq").alias("first_seq")
+    )
+    sent = F.sum("request_count").over(Window.partitionBy("caller", "entity"))
+    return counts.withColumn("share", F.col("request_count") / sent).where(F.isnotnull("reason"))
+
+
 def null_audit(
     before: DataFrame, after: DataFrame, inserts: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -50,7 +63,7 @@ def null_audit(
 
 
 def payload_key_drift(requests: DataFrame) -> DataFrame:
-    """Every top-level key and JSON type that valid bodies hold, per entity, and when it was sent."""
+    """Each entity's top-level keys and JSON types in valid bodies, and when they were sent."""
     known = requests.where(is_entity(*ENTITIES)).select("seq", "received_at", "entity", "payload")
     members = strict_json.explode_members(known.distinct(), "payload")
     required = [
@@ -81,7 +94,7 @@ def repeated_requests(requests: DataFrame, within: timedelta = timedelta(minutes
         epoch_micros(F.col("received_at")).alias("micros"),
     )
     alike = SlicedWindow(sends, ["caller", "entity", "digest"], ["micros", "seq"])
-    paired = alike.previous(sends.distinct(), F.struct("seq", "micros"), "earlier")
+    paired = alike.apply(sends.distinct(), earlier=previous(F.struct("seq", "micros")))
     return paired.select(
         "seq",
         F.col("earlier.seq").alias("previous_seq"),

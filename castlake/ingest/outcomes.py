@@ -5,55 +5,74 @@ request's rank among the accepted ones, a parent must have a lower ``seq`` than
 equal rows the lowest ``seq`` wins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.execution import concurrently
-from castlake.ingest.screening import Entities, is_entity
+from castlake.ingest.screening import Entities, is_entity, validate_records
 from castlake.operators import constraints
 from castlake.operators.unions import union_all
-from castlake.schema import TableSpec
-from castlake.sources import Source
 from castlake.sources.scratch import Scratch
+from castlake.sources.warehouse import KEY_COUNTER, Warehouse
 
+# Up to this many requests, the 64-bit keys that they name are broadcast.
+MAX_BROADCAST_KEYS = 500_000
 
-def decide(validated: DataFrame, entities: Entities, stored: Source, scratch: Scratch) -> DataFrame:
-    """Generate the keys of new parents, and check those of links against all that came before.
 
-    ``validated`` is read several times. Of the stored tables, only key columns are read.
-    """
-    parents = [entity for entity, spec in entities.items() if spec.serial]
-    links = [entity for entity in entities if entity not in parents]
+class ValidatedBatch:
+    """Requests that were validated once and written to scratch space, to be read many times."""
 
-    def passing(entity: str) -> DataFrame:
-        return validated.where(is_entity(entity) & F.isnull("reason"))
+    def __init__(self, requests: DataFrame, entities: Entities, scratch: Scratch):
+        self._entities, self._scratch = entities, scratch
+        self._rows = scratch.materialize(validate_records(requests, entities))
+        counts = [F.count_if(_is_passing(entity)) for entity in entities]
+        self.highest_seq, *passing = self._rows.agg(F.max("seq"), *counts).first()
+        self.passing = {entity: count for entity, count in zip(entities, passing) if count}
 
-    def with_new_keys(entity: str) -> tuple[str, DataFrame]:
-        spec = entities[entity]
+    def decide(self, stored: Warehouse) -> DataFrame:
+        """Generate the keys of new parents, and check those of links against all that came before.
+
+        Of the stored tables, only key columns are read.
+        """
+        parents = [entity for entity in self.passing if self._entities[entity].serial]
+        links = [entity for entity in self.passing if entity not in parents]
+
+        def arrivals_of(entity: str) -> tuple[str, DataFrame]:
+            keyed = self._with_new_keys(entity, stored)
+            return self._entities[entity].name, self._scratch.materialize(keyed) if links else keyed
+
+        arrivals = dict(concurrently(stored.spark, arrivals_of, parents))
+        checked = [self._with_keys_checked(entity, stored, arrivals) for entity in links]
+        return union_all([constraints.rejected(self._rows), *arrivals.values(), *checked])
+
+    def _with_new_keys(self, entity: str, stored: Warehouse) -> DataFrame:
+        spec, rows = self._entities[entity], self._rows.where(_is_passing(entity))
         highest = stored.read(spec.name).agg(F.max(spec.serial)).first()[0] or 0
-        keyed = constraints.assign_keys(passing(entity), spec.serial, "seq", highest)
-        return spec.name, scratch.materialize(keyed) if links else keyed
-
-    arrivals = dict(concurrently(stored.spark, with_new_keys, parents))
-    checked = [_check_keys(passing(entity), entities[entity], stored, arrivals) for entity in links]
-    return union_all([constraints.rejected(validated), *arrivals.values(), *checked])
-
-
-def _check_keys(
-    requests: DataFrame, spec: TableSpec, stored: Source, arrivals: dict[str, DataFrame]
-) -> DataFrame:
-    rows = requests
-    for key in spec.foreign_keys:
-        named = requests.select(F.col(key.column).alias(key.parent_column))
-        parents = _stored_among(stored.read(key.parent), named)
-        parents = parents.withColumn("seq", F.lit(None).cast("bigint"))
-        if key.parent in arrivals:
-            parents = parents.union(arrivals[key.parent].select(key.parent_column, "seq"))
-        rows = constraints.enforce_foreign_key(rows, key.column, parents, key.parent_column, "seq")
-    taken = _stored_among(stored.read(spec.name), requests.select(*spec.primary_key))
-    return constraints.enforce_primary_key(rows, spec.primary_key, "seq", taken)
-
-
-def _stored_among(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Those of the keys that a table has. For a small batch this scans it without a shuffle."""
-    return table.select(keys.columns).join(keys.distinct(), keys.columns, "left_semi")
+        last = max(highest, stored.notes(spec.name).get(KEY_COUNTER, highest))
+        return constraints.assign_keys(rows, spec.serial, "seq", last, self.passing[entity])
+
+    def _with_keys_checked(
+        self, entity: str, stored: Warehouse, arrivals: dict[str, DataFrame]
+    ) -> DataFrame:
+        spec = self._entities[entity]
+        rows = requests = self._rows.where(_is_passing(entity))
+
+        def stored_keys(table: str, named: DataFrame) -> DataFrame:
+            """A small batch picks its keys out of the table's scan, so that is never shuffled."""
+            keys = stored.read(table).select(named.columns)
+            if self.passing[entity] > MAX_BROADCAST_KEYS:
+                return keys
+            return keys.join(F.broadcast(named), named.columns, "left_semi")
+
+        for column, parent, parent_column in spec.foreign_keys:
+            parents = stored_keys(parent, requests.select(F.col(column).alias(parent_column)))
+            parents = parents.selectExpr("*", "CAST(NULL AS BIGINT) AS seq")
+            if parent in arrivals:
+                parents = parents.union(arrivals[parent].select(parent_column, "seq"))
+            rows = constraints.enforce_foreign_key(rows, column, parents, parent_column, "seq")
+        taken = stored_keys(spec.name, requests.select(*spec.primary_key))
+        return constraints.enforce_primary_key(rows, spec.primary_key, "seq", taken)
+
+
+def _is_passing(entity: str) -> Column:
+    return is_entity(entity) & F.isnull("reason")

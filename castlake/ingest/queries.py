@@ -17,6 +17,18 @@ def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     return screening.parse_records(requests.distinct()).drop("payload")
 
 
+def validate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: each request's typed values, or the reason and field that would reject it."""
+    requests = read_table(spark, folder, "api_requests").select("seq", "entity", "payload")
+    return screening.validate_records(requests.distinct()).drop("payload")
+
+
+def caller_fault_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which callers send which kinds of invalid request, and in which field."""
+    requests = read_table(spark, folder, "api_requests").drop("received_at").distinct()
+    return monitoring.caller_fault_summary(screening.validate_records(requests))
+
+
 def ingest_films(spark: SparkSession, folder: str) -> DataFrame:
     """Each film request's stored row with its new key, or the reason why there is none."""
     return _ingest_entity(spark, folder, "film")

@@ -5,15 +5,17 @@ are first written to one journal table, and the other tables are then filled fro
 stops in between is finished from the journal by the next, which never decides a request again.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.execution import concurrently
-from castlake.ingest.outcomes import decide
-from castlake.ingest.screening import ENTITIES, is_entity, tables_needed, validate_records
+from castlake.ingest.outcomes import ValidatedBatch
+from castlake.ingest.screening import ENTITIES, is_entity, tables_needed
 from castlake.operators.constraints import VERDICT, accepted, rejected
 from castlake.schema import TableSpec
 from castlake.sources.keyed import KeyedTable
@@ -25,7 +27,8 @@ OUTCOMES = "request_outcomes"
 RETRIES = "link_retries"
 REJECTS = "rejected_requests"
 
-_HIGHEST_SEQ = "highest_seq"
+# A journal's notes: its highest seq, its last batch, and the entities that batch may add rows for.
+_HIGHEST_SEQ, _LAST_BATCH, _LAST_ENTITIES = "highest_seq", "last_batch", "last_entities"
 _REJECT_COLUMNS = ("seq", "entity", *VERDICT, "payload")
 
 
@@ -49,13 +52,11 @@ class IngestService:
             return
         new = self._not_yet_decided(requests).distinct()
         with Scratch(self.warehouse.spark) as scratch:
-            validated = scratch.materialize(validate_records(new, self._entities))
-            seqs = [validated.agg(F.max("seq")).first()[0], self._highest_seq()]
-            if seqs[0] is None and self.warehouse.exists(OUTCOMES):
+            validated = ValidatedBatch(new, self._entities, scratch)
+            if validated.highest_seq is None and self.warehouse.exists(OUTCOMES):
                 return
-            notes = {_HIGHEST_SEQ: max((seq for seq in seqs if seq is not None), default=None)}
-            outcomes = decide(validated, self._entities, self.warehouse, scratch)
-            self.warehouse.append(OUTCOMES, _journal_rows(outcomes), batch, notes)
+            outcomes = _journal_rows(validated.decide(self.warehouse))
+            self._record(OUTCOMES, validated, outcomes, batch)
         self._finish_journals()
 
     def retry_links(self) -> DataFrame:
@@ -64,19 +65,24 @@ class IngestService:
         Recovered links are appended, and marked as resolved among the rejects.
         """
         self._finish_journals()
-        links = {"link": self._entities["link"]}
         waiting = self.rejects().where(
             is_entity("link") & (F.col("reason") == "foreign_key") & ~F.col("resolved")
         )
         requests = waiting.select("seq", "entity", "payload", F.struct(*VERDICT).alias("rejection"))
         with Scratch(self.warehouse.spark) as scratch:
-            validated = scratch.materialize(validate_records(requests, links))
-            retries = decide(validated, links, self.warehouse, scratch)
-            batch = self.warehouse.append(RETRIES, retries)
+            validated = ValidatedBatch(requests, {"link": self._entities["link"]}, scratch)
+            batch = self._record(RETRIES, validated, validated.decide(self.warehouse))
         self._finish_journals()
         outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
         return self.warehouse.read(RETRIES, [batch]).select("seq", "film_id", "actor_id", outcome)
 
+    def compact(self) -> None:
+        """Merge the small batches that a stream leaves in each table. Run it between batches."""
+        self._finish_journals()
+        tables = [OUTCOMES, RETRIES, *(spec.name for spec in self._entities.values())]
+        present = filter(self.warehouse.exists, tables)
+        concurrently(self.warehouse.spark, self.warehouse.compact, present)
+
     def outcomes(self) -> DataFrame:
         """Each request so far: its stored values if accepted, else its reason and payload."""
         return self.warehouse.read(OUTCOMES)
@@ -96,14 +102,18 @@ class IngestService:
         schema = self.warehouse.version(spec.name).schema
         return replace(spec, types={name: schema[name].dataType for name in spec.columns})
 
-    def _highest_seq(self) -> int | None:
-        if not self.warehouse.exists(OUTCOMES):
-            return None
-        return self.warehouse.version(OUTCOMES).notes.get(_HIGHEST_SEQ)
+    def _record(
+        self, journal: str, validated: ValidatedBatch, rows: DataFrame, batch: str | None = None
+    ) -> str:
+        seqs = [validated.highest_seq, self.warehouse.notes(journal).get(_HIGHEST_SEQ)]
+        highest = max((seq for seq in seqs if seq is not None), default=None)
+        batch = batch or uuid.uuid4().hex
+        notes = {_HIGHEST_SEQ: highest, _LAST_BATCH: batch, _LAST_ENTITIES: list(validated.passing)}
+        return self.warehouse.append(journal, rows, batch, notes)
 
     def _not_yet_decided(self, requests: DataFrame) -> DataFrame:
         """Only the end of the journal that overlaps the batch is read, and usually none does."""
-        highest = self._highest_seq()
+        highest = self.warehouse.notes(OUTCOMES).get(_HIGHEST_SEQ)
         if highest is None:
             return requests
         lowest = requests.agg(F.min("seq")).first()[0]
@@ -117,24 +127,18 @@ class IngestService:
 
     def _finish(self, journal: str, rejects_of: Callable[[DataFrame], DataFrame]) -> None:
         """Carry a journal's last batch into the tables. Those before it are always finished."""
-        if not self.warehouse.exists(journal):
-            return
-        *_, batch = self.warehouse.version(journal).batches
+        notes = self.warehouse.notes(journal)
+        batch = notes.get(_LAST_BATCH)
         mark = f"{journal}/{batch}"
-        if self.warehouse.has_mark(mark):
+        if batch is None or self.warehouse.has_mark(mark):
             return
         outcomes = self.warehouse.read(journal, [batch])
-
-        def store(entity: str | None) -> None:
-            if entity is None:
-                self._rejects.upsert(rejects_of(outcomes), batch)
-                return
+        writes = [partial(self._rejects.upsert, rejects_of(outcomes))]
+        for entity in notes[_LAST_ENTITIES]:
             spec = ENTITIES[entity]
-            rows = accepted(outcomes).where(is_entity(entity))
-            if not rows.isEmpty():
-                self.warehouse.append(spec.name, rows.select(spec.columns), batch)
-
-        concurrently(self.warehouse.spark, store, [None, *ENTITIES])
+            rows = accepted(outcomes).where(is_entity(entity)).select(spec.columns)
+            writes.append(partial(self.warehouse.append, spec.name, rows))
+        concurrently(self.warehouse.spark, lambda write: write(batch), writes)
         self.warehouse.set_mark(mark)
 
 

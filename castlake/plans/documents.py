@@ -21,9 +21,10 @@ def film_documents(
     """Each film with its known actors in key order and its sorted categories; never null lists."""
     members = F.sort_array(F.collect_list(F.struct(*ACTORS.columns))).alias("cast_members")
     names = F.sort_array(F.collect_set("category_name")).alias("categories")
+    casts = links.join(actors, "actor_id").groupBy("film_id").agg(members)
     return (
-        films.join(links.join(actors, "actor_id").groupBy("film_id").agg(members), "film_id", "left")
-        .join(categories.dropna().groupBy("film_id").agg(names), "film_id", "left")
+        films.join(casts, "film_id", "left")
+        .join(categories.groupBy("film_id").agg(names), "film_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("cast_members", "categories")})
     )
 

@@ -10,28 +10,33 @@ A backup's data is a series of blocks, between which anything else may stand::
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_SPECS
 from castlake.execution import concurrently, small_frame
 from castlake.functions import copy_text
+from castlake.functions.labels import map_codes
 from castlake.functions.parsing import PLAIN_NUMBER
 from castlake.operators import constraints
+from castlake.operators.checks import status_of
 from castlake.operators.constraints import Rule
-from castlake.operators.ordering import SlicedWindow
+from castlake.operators.ordering import SlicedWindow, fill_forward
 from castlake.operators.unions import stack_tables
 from castlake.schema import TableSpec
 from castlake.sources.files import Folder
-from castlake.sources.scratch import materialize
-from castlake.sources.warehouse import Warehouse
+from castlake.sources.scratch import Scratch, materialize
+from castlake.sources.warehouse import KEY_COUNTER, Warehouse
 
 BAD_LINES = "bad_backup_lines"
+_BAD_LINE_COLUMNS = ("line_no", "table_name", *constraints.VERDICT, "line_text")
 
 # The start of every block's first line, that of the catalogue's blocks, and a block's last line.
 _ANY_BLOCK = "COPY "
 _CATALOGUE_BLOCK = "COPY public."
 _END_OF_BLOCK = "\\."
+# The start of a line that sets a key counter.
+_SET_COUNTER = "SELECT pg_catalog.setval"
 
 
 def dump_database(
@@ -52,8 +57,7 @@ def dump_database(
         highest = rows.agg(F.max(spec.serial)).first()[0] if spec.serial else None
         if highest is None:
             return ""
-        sequence = f"public.{spec.name}_{spec.serial}_seq"
-        return f"SELECT pg_catalog.setval('{sequence}', {highest}, true);\n"
+        return f"{_SET_COUNTER}('{_counter_name(spec)}', {highest}, true);\n"
 
     folder.write_text("sequences.sql", "".join(concurrently(spark, dump, specs)))
 
@@ -90,10 +94,43 @@ def block_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     line = F.col("line_text")
     opened = F.regexp_extract(line, rf"\A\Q{_CATALOGUE_BLOCK}\E([^ ]+) ", 1)
     boundary = F.when(line.startswith(_ANY_BLOCK), opened).when(line == _END_OF_BLOCK, "")
-    tagged = SlicedWindow(lines, [], ["line_no"]).fill_forward(lines, boundary, "table_name")
+    tagged = SlicedWindow(lines, [], ["line_no"]).apply(lines, table_name=fill_forward(boundary))
     return tagged.where(boundary.isNull() & F.col("table_name").isin(*tables))
 
 
+def key_counters(lines: DataFrame, specs: Sequence[TableSpec] = SOURCE_SPECS) -> DataFrame:
+    """The last key that each ``table_name`` had handed out, as ``counter``, if the backup says."""
+    pattern = rf"\A\Q{_SET_COUNTER}\E\('([^']+)', (-?[0-9]+), (true|false)\);"
+    name, value, is_taken = (F.regexp_extract("line_text", pattern, part) for part in (1, 2, 3))
+    tables = {_counter_name(spec): spec.name for spec in specs if spec.serial}
+    counter = F.try_subtract(value.try_cast("bigint"), (is_taken == "false").cast("int"))
+    return (
+        lines.where(F.col("line_text").startswith(_SET_COUNTER))
+        .groupBy(map_codes(name, tables).alias("table_name"))
+        .agg(F.max_by(counter, "line_no").alias("counter"))
+        .dropna()
+    )
+
+
+def check_key_counters(
+    lines: DataFrame, tables: Mapping[str, DataFrame], specs: Sequence[TableSpec] = SOURCE_SPECS
+) -> DataFrame:
+    """Per table with generated keys, how many live keys a restore would hand out a second time."""
+    counters = dict(key_counters(lines, specs).collect())
+
+    def check(spec: TableSpec) -> DataFrame:
+        counter = F.lit(counters.get(spec.name)).cast("bigint")
+        beyond = F.count_if(F.col(spec.serial) > counter)
+        return tables[spec.name].agg(
+            counter.alias("counter"),
+            F.max(spec.serial).alias("highest_live_key"),
+            F.when(counter.isNotNull(), beyond).alias("keys_beyond_counter"),
+        )
+
+    checked = stack_tables({spec.name: check(spec) for spec in specs if spec.serial})
+    return checked.withColumn("status", status_of(F.col("keys_beyond_counter")))
+
+
 def restore_dump(
     lines: DataFrame,
     warehouse: Warehouse,
@@ -103,21 +140,24 @@ def restore_dump(
     """Recreate the tables and load a backup into them, without checking their constraints.
 
     Lines with too few or too many fields, or with an unreadable one, go to the table
-    :data:`BAD_LINES`. With ``keep_line_no``, each row also tells which line it came from.
+    :data:`BAD_LINES`. With ``keep_line_no``, each row also tells which line it came from. The key
+    counters are restored too, so the keys of deleted rows are not handed out again.
     """
-    inside = materialize(block_lines(lines, [spec.name for spec in specs]))
-    loads, bad = {}, {}
-    for spec in specs:
-        decoded = _decode(inside.where(F.col("table_name") == spec.name), spec)
-        columns = ["line_no", *spec.columns] if keep_line_no else spec.columns
-        loads[spec.name] = constraints.accepted(decoded).select(columns)
-        bad[spec.name] = constraints.rejected(decoded).select(
-            "line_no", *constraints.VERDICT, "line_text"
-        )
-    loads[BAD_LINES] = stack_tables(bad)
-    for table, rows in loads.items():
-        warehouse.create(table, rows.schema)
-    warehouse.append_all(loads)
+    notes = {table: {KEY_COUNTER: last} for table, last in key_counters(lines, specs).collect()}
+    with Scratch(warehouse.spark) as scratch:
+        inside = block_lines(lines, [spec.name for spec in specs])
+        decoded = scratch.materialize(_decode(inside, specs))
+        trace = ["line_no"] if keep_line_no else []
+        loads = {
+            spec.name: constraints.accepted(decoded)
+            .where(F.col("table_name") == spec.name)
+            .select(*trace, *spec.columns)
+            for spec in specs
+        }
+        loads[BAD_LINES] = constraints.rejected(decoded).select(*_BAD_LINE_COLUMNS)
+        for table, rows in loads.items():
+            warehouse.create(table, rows.schema, notes.get(table))
+        warehouse.append_all(loads)
 
 
 def verify_backup(
@@ -137,9 +177,8 @@ def verify_backup(
     }
     live = stack_tables(encoded).selectExpr("*", "0", "1")
     # Gives a table that is empty on both sides its row of zeros.
-    neither = small_frame(
-        lines.sparkSession, [(name, None, 0, 0) for name in names], backup.schema.toNullable().toDDL()
-    )
+    zeros = [(name, "", 0, 0) for name in names]
+    neither = small_frame(lines.sparkSession, zeros, backup.schema.toDDL())
     per_line = (
         backup.union(live)
         .union(neither)
@@ -156,15 +195,26 @@ def verify_backup(
     )
 
 
-def _decode(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    fields = F.col("fields")
-    texts = {
-        name: copy_text.decode_field(F.get(fields, index)) for index, name in enumerate(spec.types)
-    }
-    split = lines.withColumn("fields", copy_text.split_line(F.col("line_text"))).withColumns(texts)
-    counted = constraints.enforce(split, [Rule("field_count", None, F.size(fields) != len(texts))])
-    typed, rules = constraints.conform_types(counted, spec.types, PLAIN_NUMBER)
-    return constraints.settled(constraints.enforce(typed, rules))
+def _decode(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """Read the lines of all tables in one pass. A column name has the same type in all tables."""
+
+    def by_table(numbers: Mapping[str, int]) -> Column:
+        return map_codes(F.col("table_name"), numbers)
+
+    def text_of(name: str) -> Column:
+        places = {spec.name: spec.columns.index(name) for spec in specs if name in spec.types}
+        return F.get("fields", by_table(places))
+
+    types = {name: kind for spec in specs for name, kind in spec.types.items()}
+    split = lines.withColumn("fields", copy_text.decode_line(F.col("line_text")))
+    texts = split.withColumns({name: text_of(name) for name in types})
+    typed, unreadable = constraints.conform_types(texts, types, PLAIN_NUMBER)
+    miscounted = F.size("fields") != by_table({spec.name: len(spec.types) for spec in specs})
+    return (
+        constraints.enforce(typed, [Rule("field_count", None, miscounted), *unreadable])
+        .withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        .select(*_BAD_LINE_COLUMNS, *types)
+    )
 
 
 def _as_blocks(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -181,6 +231,10 @@ def _as_blocks(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return lines.mapInArrow(frame, "line string")
 
 
+def _counter_name(spec: TableSpec) -> str:
+    return f"public.{spec.name}_{spec.serial}_seq"
+
+
 def _schema_script(specs: Sequence[TableSpec]) -> str:
     def column_type(spec: TableSpec, name: str) -> str:
         if name == spec.serial:

@@ -34,7 +34,7 @@ FROM film_actors JOIN new_films USING (film_id) JOIN new_actors USING (actor_id)
 
 _ENCODED_ROW = r"""
 array_to_string(list_transform(list_value(UNPACK(COLUMNS(*)::VARCHAR)), lambda field: coalesce(
-    replace(replace(replace(replace(field, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'),
+    field.replace('\', '\\').replace(chr(9), '\t').replace(chr(10), '\n').replace(chr(13), '\r'),
     '\N'
 )), chr(9))"""
 
@@ -120,18 +120,44 @@ SELECT name AS table_name,
     (SELECT count(*) FROM block_lines WHERE table_name = name) AS backup_lines,
     (SELECT count(*) FROM live WHERE table_name = name) AS live_rows,
     (SELECT count(*) FROM matching WHERE table_name = name) AS matching_rows,
-    (SELECT count(*) FROM (FROM live EXCEPT ALL FROM matching) WHERE table_name = name) AS only_live,
+    (SELECT count(*) FROM (FROM live EXCEPT ALL FROM matching) WHERE table_name = name)
+    AS only_live,
     (SELECT count(*) FROM stale WHERE table_name = name) AS only_backup
 FROM unnest({list(_TABLES)}) AS names(name)
 """
 
+CHECK_KEY_COUNTERS_SQL = r"""
+WITH saved AS (
+    SELECT table_name, arg_max(
+        regexp_extract(line_text, ', (-?\d+),', 1)::BIGINT - ends_with(line_text, 'false);')::INT,
+        line_no
+    ) AS counter
+    FROM (VALUES ('users', 'id'), ('films', 'film_id'), ('film_category', 'category_id'),
+                 ('actors', 'actor_id')) AS serials(table_name, key)
+    LEFT JOIN dump_lines ON starts_with(
+        line_text, 'SELECT pg_catalog.setval(''public.' || table_name || '_' || key || '_seq'','
+    )
+    GROUP BY table_name
+),
+live(table_name, key) AS (
+    SELECT 'users', id FROM users UNION ALL SELECT 'films', film_id FROM films
+    UNION ALL SELECT 'film_category', category_id FROM film_category
+    UNION ALL SELECT 'actors', actor_id FROM actors
+)
+SELECT table_name, counter, max(key) AS highest_live_key,
+    CASE WHEN counter IS NOT NULL THEN count(*) FILTER (key > counter) END AS keys_beyond_counter,
+    CASE sign(keys_beyond_counter) WHEN 0 THEN 'pass' WHEN 1 THEN 'fail' ELSE 'error' END AS status
+FROM saved LEFT JOIN live USING (table_name) GROUP BY table_name, counter
+"""
+
 LOAD_DATABASE_TABLES_SQL = """
 SELECT *, source_rows - refused_rows AS loaded_rows FROM (
     SELECT 'users' AS table_name, count(*) AS source_rows, 0 AS refused_rows FROM users
     UNION ALL SELECT 'films', count(*), 0 FROM films
     UNION ALL SELECT 'actors', count(*), 0 FROM actors
     UNION ALL
-    SELECT 'film_category', count(*), count(film_id) FILTER (film_id NOT IN (SELECT film_id FROM films))
+    SELECT 'film_category', count(*),
+        count(film_id) FILTER (film_id NOT IN (SELECT film_id FROM films))
     FROM film_category
     UNION ALL
     SELECT 'film_actors', count(*), count(*) FILTER (
@@ -198,6 +224,20 @@ FROM per_row GROUP BY ALL
 
 MERGE_FILM_CHANGES_SQL = f"WITH {FILMS_AFTER_CHANGES} FROM changed_films"
 
+FILMS_AS_OF_SQL = f"""
+SELECT {FILM_COLUMNS}
+FROM (FROM film_changes WHERE changed_at < '2025-04-01' UNION ALL BY NAME FROM films)
+QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY change_id DESC NULLS LAST) = 1
+    AND op IS DISTINCT FROM 'D'
+"""
+
+DERIVE_FILM_CHANGES_SQL = f"""
+WITH {_FILM_PAIRS}
+SELECT row_number() OVER (ORDER BY film_id) AS change_id,
+    CASE WHEN dest_rows = 0 THEN 'I' WHEN in_source THEN 'U' ELSE 'D' END AS op, {FILM_COLUMNS}
+FROM pairs LEFT JOIN films USING (film_id) WHERE dest_rows = 0 OR NOT in_source OR differing <> ''
+"""
+
 FILM_HISTORY_SQL = f"""
 WITH states AS (
     SELECT *,

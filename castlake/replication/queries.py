@@ -4,11 +4,13 @@ A job that writes returns what is then read back from that destination.
 """
 
 from contextlib import nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_TABLES
+from castlake.operators.grouping import latest_per_key
 from castlake.operators.unions import stack_tables
 from castlake.replication import (
     backup,
@@ -60,8 +62,7 @@ def restore_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The rows restored from the stored backup, each with the line it came from."""
     warehouse = Warehouse.temporary(spark)
     backup.restore_dump(read_table(spark, folder, "dump_lines"), warehouse, keep_line_no=True)
-    rows = catalogue_rows(warehouse)
-    return rows.select("line_no", *rows.drop("line_no").columns)
+    return catalogue_rows(warehouse).selectExpr("line_no", "* EXCEPT (line_no)")
 
 
 def verify_backup(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +71,12 @@ def verify_backup(spark: SparkSession, folder: str) -> DataFrame:
     return backup.verify_backup(lines, read_named(spark, folder, *SOURCE_TABLES))
 
 
+def check_key_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """How many live keys would be handed out again after a restore of the stored backup."""
+    lines = read_table(spark, folder, "dump_lines")
+    return backup.check_key_counters(lines, read_named(spark, folder, *SOURCE_TABLES))
+
+
 def load_database_tables(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
@@ -103,6 +110,20 @@ def merge_film_changes(spark: SparkSession, folder: str) -> DataFrame:
     return replica.films()
 
 
+def films_as_of(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2025, 4, 1)
+) -> DataFrame:
+    """The films as they stood at a moment of the change feed."""
+    return changes.films_as_of(*read_tables(spark, folder, "films", "film_changes"), moment)
+
+
+def derive_film_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The inserts, updates and deletes that would make the destination's films the source's."""
+    films, dest_films = read_tables(spark, folder, "films", "dest_films")
+    stored = latest_per_key(dest_films.dropna(subset="film_id"), ["film_id"], ["row_no"])
+    return changes.derive_changes(stored, films, "film_id")
+
+
 def film_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history: every version of every film with the time it was valid."""
     history = changes.film_history(*read_tables(spark, folder, "films", "film_changes"))

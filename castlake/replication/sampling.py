@@ -27,11 +27,12 @@ def sample_catalogue(
 
     films = tables["films"].where(chosen("films", "film_id"))
     links = of_chosen_films("film_actors")
+    credited = links.select("actor_id").distinct()
     sample = {
         "users": tables["users"].where(chosen("users", "id")),
         "films": films,
         "film_category": of_chosen_films("film_category"),
-        "actors": tables["actors"].join(links.select("actor_id").distinct(), "actor_id", "left_semi"),
+        "actors": tables["actors"].join(credited, "actor_id", "left_semi"),
         "film_actors": links.join(tables["actors"], "actor_id", "left_semi"),
     }
     return {table: rows.select(tables[table].columns) for table, rows in sample.items()}

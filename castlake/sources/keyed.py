@@ -2,13 +2,12 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.grouping import latest_per_key
-from castlake.sources.warehouse import Warehouse
+from castlake.sources.warehouse import Notes, Warehouse
 
 _WRITE_NO = "write_no"
 
@@ -44,9 +43,7 @@ class KeyedTable:
         stored = self.warehouse.read(self.name)
         return self._newest(stored.join(wanted, wanted.columns, "left_semi")).drop(_WRITE_NO)
 
-    def upsert(
-        self, rows: DataFrame, batch: str | None = None, notes: Mapping[str, Any] | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, batch: str | None = None, notes: Notes | None = None) -> None:
         """Insert or overwrite ``rows``, one per key. Repeating the latest batch does nothing."""
         write_no = 0
         if self.exists():
@@ -70,7 +67,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table without its superseded rows."""
-        notes = self.warehouse.version(self.name).notes
+        notes = self.warehouse.notes(self.name)
         self.warehouse.replace(self.name, self.read().withColumn(_WRITE_NO, F.lit(0)), notes)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ from castlake.functions.sql_text import identifier, literal
 from castlake.sources.files import Folder
 from castlake.sources.scratch import scratch_folder
 
+Notes = Mapping[str, Any]
+
+# The note that holds the last key a table has handed out, where that may be above its highest row.
+KEY_COUNTER = "key_counter"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
@@ -42,7 +47,7 @@ class Version:
     number: int
     schema: StructType
     batches: Mapping[str, str]
-    notes: Mapping[str, Any]
+    notes: Notes
 
 
 class Warehouse:
@@ -75,6 +80,11 @@ class Warehouse:
             raise MissingTableError(f"no table {table!r} in {self.root}")
         return version
 
+    def notes(self, table: str) -> Notes:
+        """The table's progress markers; none if there is no such table yet."""
+        version = self._current(table)
+        return version.notes if version else {}
+
     def has_batch(self, table: str, batch: str) -> bool:
         version = self._current(table)
         return version is not None and batch in version.batches
@@ -88,11 +98,11 @@ class Warehouse:
             return self.spark.sql(_no_rows(version.schema))
         return self.spark.read.schema(version.schema).parquet(*paths)
 
-    def create(self, table: str, schema: StructType) -> None:
+    def create(self, table: str, schema: StructType, notes: Notes | None = None) -> None:
         """Drop the table if it exists, and create it empty."""
-        self._publish(table, self._current(table), schema, {}, {})
+        self._publish(table, self._current(table), schema, {}, notes or {})
 
-    def replace(self, table: str, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         previous = self._current(table)
         folder = self._write(table, rows)
@@ -107,13 +117,11 @@ class Warehouse:
         table: str,
         rows: DataFrame,
         batch: str | None = None,
-        notes: Mapping[str, Any] | None = None,
-        superseding: Iterable[str] = (),
+        notes: Notes | None = None,
     ) -> str:
         """Add rows to the table, creating it if need be, and return the name of their batch.
 
-        Nothing happens if the table already has a batch named ``batch``. The batches in
-        ``superseding`` leave the table in the same step.
+        Nothing happens if the table already has a batch named ``batch``.
         """
         previous = self._current(table) or Version(0, rows.schema, {}, {})
         if batch in previous.batches:
@@ -121,9 +129,7 @@ class Warehouse:
         if set(rows.columns) != set(previous.schema.names):
             raise ValueError(f"{table} has columns {previous.schema.names}, not {rows.columns}")
         folder = self._write(table, rows.selectExpr(*_casts(previous.schema)))
-        leaving = set(superseding)
-        batches = {name: kept for name, kept in previous.batches.items() if name not in leaving}
-        batches[batch or folder] = folder
+        batches = {**previous.batches, batch or folder: folder}
         self._publish(
             table, previous, previous.schema, batches, {**previous.notes, **(notes or {})}
         )
@@ -133,6 +139,11 @@ class Warehouse:
         """Append to several independent tables side by side."""
         concurrently(self.spark, lambda table: self.append(table, tables[table], batch), tables)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table of many batches as one. The names of its batches are forgotten."""
+        if len(self.version(table).batches) > 1:
+            self.replace(table, self.read(table), self.notes(table))
+
     def unused_folders(self, table: str) -> list[str]:
         """Folders of older versions and of stopped writes, for a retention job to remove."""
         keep = {"_versions", *self.version(table).batches.values()}
@@ -176,7 +187,7 @@ class Warehouse:
         previous: Version | None,
         schema: StructType,
         batches: Mapping[str, str],
-        notes: Mapping[str, Any],
+        notes: Notes,
     ) -> None:
         """Write the version after ``previous``. This fails if another writer got there first."""
         number = previous.number + 1 if previous else 1

@@ -48,8 +48,8 @@ SELECT caller, min(received_at) AS session_start, max(received_at) AS session_en
     count(*) AS request_count, count(*) FILTER (entity = 'film') AS film_requests,
     count(*) FILTER (entity = 'actor') AS actor_requests,
     count(*) FILTER (entity = 'link') AS link_requests
-FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY caller ORDER BY received_at) AS number FROM calls)
-GROUP BY caller, number
+FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY caller ORDER BY received_at) AS run FROM calls)
+GROUP BY caller, run
 """
 
 STREAM_AVERAGE_RATING_SQL = """

@@ -65,6 +65,8 @@ def start_apply_changes(
     changes: DataFrame, replica: FilmReplica, interval: str | None = None
 ) -> StreamingQuery:
     """Merge film changes into an initialized replica as they arrive, in any order."""
-    return start_batches(
-        changes, replica.warehouse, replica.table.name, lambda rows, _: replica.apply(rows), interval
-    )
+
+    def handle(rows: DataFrame, _batch: str) -> None:
+        replica.apply(rows)
+
+    return start_batches(changes, replica.warehouse, replica.table.name, handle, interval)

@@ -34,8 +34,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
         .join(service.warehouse.read(spec.name), list(spec.primary_key))
         for entity, spec in ENTITIES.items()
     }
-    rows = stack_tables(added)
-    return rows.select("seq", *rows.drop("seq").columns)
+    return stack_tables(added).selectExpr("seq", "* EXCEPT (seq)")
 
 
 def refresh_on_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from castlake.execution import cached
-from castlake.sources.scratch import scratch_folder
+from castlake.sources.scratch import Scratch, scratch_folder
 from castlake.sources.warehouse import Warehouse
 
 # State that is never expired must not live on the executors' heap.
@@ -31,22 +30,25 @@ def start_batches(
     name: str,
     handle: Callable[[DataFrame, str], None],
     interval: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Pass each batch of the stream to ``handle``, along with a name for it.
 
     After a stop, a batch may be passed again, under the same name, so that writes made under that
     name are not repeated. The checkpoint is kept with the tables. Without an ``interval`` such as
     ``"30 seconds"``, the query stops once it has handled what has arrived.
+
+    The batch of a ``stateful`` stream is first written to scratch space. That updates the state
+    exactly once, whatever ``handle`` does with the rows. It also takes the rows out of the stream's
+    own session, in which Spark switches off adaptive execution and with it the splitting of skew.
     """
-    context = warehouse.spark.sparkContext
+    spark = warehouse.spark
 
     def handle_batch(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, so a new checkpoint does not reuse old batch names.
-        query_id = context.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            # Counting runs every partition once, which is what commits the batch's state.
-            if rows.count():
-                handle(rows, f"{query_id}-{number}")
+        batch = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+        with Scratch(spark) as scratch:
+            handle(scratch.materialize(rows) if stateful else rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _state_on_disk(stream.sparkSession):

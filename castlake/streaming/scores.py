@@ -69,7 +69,7 @@ class AverageRatings:
         """The scores that now stand, each with the score that it ``replaced``, if any."""
         keys = list(self._standing.keys)
         offered = latest_per_key(scores, keys, _RECENCY)
-        known = self._standing.lookup(scores.select(keys)) if self._standing.exists() else None
+        known = self._standing.lookup(offered.select(keys)) if self._standing.exists() else None
         standing = (offered.limit(0) if known is None else known).select(
             *keys, F.struct(*_RECENCY).alias("recency"), F.col("score").alias("replaced")
         )
@@ -91,7 +91,8 @@ class ScoreQualityMonitor:
 
     def start(self, scores: DataFrame, interval: str | None = None) -> StreamingQuery:
         new = scores.dropDuplicates(["score_id"])
-        return start_batches(new, self._warehouse, self._counts.name, self._add, interval)
+        name = self._counts.name
+        return start_batches(new, self._warehouse, name, self._add, interval, stateful=True)
 
     def read(self) -> DataFrame:
         return self._counts.read().withColumn("status", status_of(F.col("failures")))

@@ -44,7 +44,9 @@ class RequestCounts:
             )
         )
         table = self._table
-        return start_batches(hours, table.warehouse, table.name, table.upsert, interval)
+        return start_batches(
+            hours, table.warehouse, table.name, table.upsert, interval, stateful=True
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -64,7 +66,8 @@ class CallerSessions:
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         calls = requests.where(F.isnotnull("caller")).drop("payload").dropDuplicates(["seq"])
-        return start_batches(calls, self._table.warehouse, self._table.name, self._add, interval)
+        table = self._table
+        return start_batches(calls, table.warehouse, table.name, self._add, interval, stateful=True)
 
     def read(self) -> DataFrame:
         return _standing(self._table.read())
@@ -100,13 +103,14 @@ class CallerSessions:
             "session_no", F.count_if("opens").over(in_time)
         )
         session = Window.partitionBy("caller", "session_no")
+        grew = ~F.every("stored").over(session)
         merged = numbered.select(
             "caller",
             "session_start",
             F.max("session_end").over(session).alias("session_end"),
             *(F.sum(name).over(session).alias(name) for name in _SESSION_COUNTS),
             (~F.col("opens")).alias("absorbed"),
-            ((F.col("opens") | F.col("stored")) & ~F.every("stored").over(session)).alias("changed"),
+            (grew & (F.col("opens") | F.col("stored"))).alias("changed"),
         )
         return merged.where("changed").drop("changed")
 

@@ -59,8 +59,8 @@ def test_copy_text_round_trip(spark):
     line = copy_text.encode_line(StructType.fromDDL("value string"))
     lines = evaluate(spark, lambda _: line, texts)
     assert not any(character in line for line in lines.values() for character in "\t\n\r")
-    decoded = evaluate(spark, copy_text.decode_field, lines.values())
-    assert all(decoded[lines[text]] == text for text in texts)
+    decoded = evaluate(spark, copy_text.decode_line, lines.values())
+    assert all(decoded[lines[text]] == [text] for text in texts)
 
 
 def test_score_bands_at_their_edges(spark):
@@ -72,7 +72,8 @@ def test_score_bands_at_their_edges(spark):
 
 def test_codes_match_exactly(spark):
     expected = {"x": "Known", "X": None, "x ": None, "": None, None: None}
-    assert evaluate(spark, lambda code: labels.map_codes(code, {"x": "Known"}), expected) == expected
+    found = evaluate(spark, lambda code: labels.map_codes(code, {"x": "Known"}), expected)
+    assert found == expected
 
 
 def test_clean_name_touches_only_case_and_plain_spaces(spark):

@@ -70,7 +70,8 @@ def test_accepted(validated, entity, payload, column, value):
 
 
 def test_each_body_is_parsed_once_by_code_that_the_jvm_compiles(spark, odd_folder):
-    execution = validate_records(read_table(spark, odd_folder, "api_requests"))._jdf.queryExecution()
+    requests = read_table(spark, odd_folder, "api_requests")
+    execution = validate_records(requests)._jdf.queryExecution()
     plan = execution.executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan

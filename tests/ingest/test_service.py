@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from castlake.ingest import retention
+from castlake.ingest import outcomes, retention
 from castlake.ingest.service import OUTCOMES, REJECTS, IngestService
 from castlake.sources.parquet import read_table
 from castlake.sources.probe import UnreadableTableError
@@ -65,11 +65,15 @@ def state_of(service):
     return [row[0] for row in films], [row[0] for row in actors], links, reasons
 
 
-def test_overlapping_batches_equal_one_request_at_a_time(spark, service, tiny_slices):
+def test_overlapping_batches_equal_one_request_at_a_time(spark, service, tiny_slices, monkeypatch):
+    # The first batch's keys are few enough to broadcast, and the second's are not.
+    monkeypatch.setattr(outcomes, "MAX_BROADCAST_KEYS", 120)
     requests = list(random_log(300))
     for batch in (requests[:120] * 2, requests[100:]):
         service.apply(log_of(spark, batch[::-1]))
+        service.compact()
     assert state_of(service) == one_at_a_time(requests)
+    assert all(len(service.warehouse.version(name).batches) == 1 for name in (*TABLES, OUTCOMES))
 
     versions = [service.warehouse.version(name) for name in (*TABLES, OUTCOMES, REJECTS)]
     service.apply(log_of(spark, requests))

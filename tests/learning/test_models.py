@@ -39,7 +39,7 @@ def test_prices(spark, folder):
 
     altered = with_held_out(catalogue, "film_id", "price", 500)
     again = films.estimate_missing_prices(altered, categories).rows
-    assert rows_of(again, "film_id", "estimated_price") == rows_of(rows, "film_id", "estimated_price")
+    assert rows_of(again.drop("price")) == rows_of(rows.drop("price"))
 
 
 def test_bands(spark, folder):
@@ -89,8 +89,8 @@ def test_scores(spark, folder):
 
 
 def test_an_unseen_user_and_film_get_the_mean(spark, odd_folder):
-    predicted = dict(rows_of(queries.predict_scores(spark, odd_folder), "user_id", "predicted_score"))
-    assert predicted[3] == pytest.approx(np.mean([4.5, 1.0, 2.0, 4.4, 5.0, 3.0]), abs=1e-4)
+    unseen = queries.predict_scores(spark, odd_folder).where("user_id = 3").first()
+    assert unseen.predicted_score == pytest.approx(np.mean([4.5, 1, 2, 4.4, 5, 3]), abs=1e-4)
 
 
 def pairs(folder, held_out):
@@ -102,7 +102,7 @@ def pairs(folder, held_out):
 
 
 def checked_offers(rows, training):
-    """The recommended pairs, after checking that every user has a full, ordered list of new films."""
+    """The recommended pairs, once every user is known to have a full, ordered list of new films."""
     lists, catalogue = defaultdict(list), {film_id for _, film_id in training}
     for user, place, film_id, strength in rows:
         lists[user].append((place, film_id, strength))

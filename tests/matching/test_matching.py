@@ -47,7 +47,8 @@ def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
             key = len(films)
             films.append(film(key, day=f"{1930 + 2 * troupe + chance.randrange(9)}-01-01"))
             for actor in chance.sample(members, 5):
-                links.append((key, double if actor == original and chance.random() < 0.5 else actor))
+                miscredited = actor == original and chance.random() < 0.5
+                links.append((key, double if miscredited else actor))
 
     resolved = identities.resolve_actor_identities(
         table(spark, "films", films),
@@ -57,7 +58,8 @@ def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
     rows = {row.actor_id: row for row in resolved.collect()}
     assert set(rows) == set(names)
     assert sum(rows[double].person_id == original for original, double in doubles) >= 36
-    assert all(rows[a].verdict == "namesake" and rows[a].closest_actor_id == b for a, b in namesakes)
+    for one, other in namesakes:
+        assert (rows[one].verdict, rows[one].closest_actor_id) == ("namesake", other)
     planted = {key for pair in doubles + namesakes for key in pair}
     assert all(row.verdict == "unique" for key, row in rows.items() if key not in planted)
 

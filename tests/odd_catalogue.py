@@ -148,6 +148,9 @@ DUMP_LINES = [
     "4\tCheap\t\\N\t-3\t\t9.9",
     "\\.",
     "5\tafter the end\t\\N\t\\N\t\\N\t\\N",
+    "SELECT pg_catalog.setval('public.films_film_id_seq', 3, true);",
+    "SELECT pg_catalog.setval('public.films_film_id_seq', 300, true);",
+    "SELECT pg_catalog.setval('public.users_id_seq', 1, false);",
     "COPY public.films_old (film_id, actor_id) FROM stdin;",
     "1\t1",
     "COPY public.actors (actor_id, actor_name) FROM stdin;",

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from castlake.operators import joins
 from castlake.operators.grouping import count_per_key, latest_per_key, string_aggregate, top_per_key
 from castlake.operators.unions import union_shards
+from castlake.sources.scratch import materialize
 from tests.support import final_plan, rows_of
 
 
@@ -34,6 +35,17 @@ def test_blocks_spread_a_large_key_and_lose_no_pair(spark, monkeypatch):
     assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_repeated_lookup_shuffles_only_the_values(spark, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_BLOCK_ROWS", 500)
+    sizes = materialize(count_per_key(skewed, ["key"], "size"))
+    with joins.repeated_lookup(skewed.join(sizes, "key"), "key", "size") as lookup:
+        joined = lookup(sizes.withColumn("value", -F.col("key")))
+        assert final_plan(joined).partition("InMemoryRelation")[0].count("Exchange") == 0
+        assert joined.where("value = -key").count() == 60_000
+        tasks = joined.groupBy(F.spark_partition_id()).count()
+        assert tasks.where("count >= 20000").isEmpty()
+
+
 def test_top_per_key_limits_rows_before_the_shuffle(skewed):
     top = top_per_key(skewed, ["key"], [F.desc("id")], 2).where("key = 0")
     assert rows_of(top, "place", "id") == [(1, 59_997), (2, 59_994)]

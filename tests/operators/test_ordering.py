@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from castlake.execution import small_frame
+from castlake.operators import ordering
 from castlake.operators.ordering import SlicedWindow, consecutive_parts
 from tests.support import rows_of
 
@@ -14,8 +15,9 @@ def events(spark):
     """One hot key, a large null key and many small ones, with wild gaps in the order."""
     chance = random.Random(1)
     orders = {chance.randrange(-(10 ** chance.randint(1, 18)), 10**18) for _ in range(600)}
+    marks = [None] * 90 + [1, 2]
     rows = [
-        (chance.choice(["hot", "hot", None, str(order % 40)]), order, chance.choice([None] * 90 + [1, 2]))
+        (chance.choice(["hot", "hot", None, str(order % 40)]), order, chance.choice(marks))
         for order in orders
     ]
     return small_frame(spark, [*rows, ("hot", None, None)], "key string, n bigint, mark int")
@@ -24,29 +26,32 @@ def events(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_functions_equal_plain_windows(events, keys, tiny_slices):
     sliced = SlicedWindow(events, keys, ["n"])
-    assert events.select(sliced.slice_number()).distinct().count() > 8
+    assert sliced.with_slice(events, "slice").select("slice").distinct().count() > 8
     value = F.struct("n")
     plain = Window.partitionBy(*keys).orderBy("n")
-    pairs = [
-        (sliced.row_number(events, "result"), F.row_number()),
-        (sliced.previous(events, value, "result"), F.lag(value)),
-        (sliced.following(events, value, "result"), F.lead(value)),
-        (sliced.fill_forward(events, F.col("mark"), "result"), F.last("mark", ignorenulls=True)),
-    ]
-    for found, function in pairs:
-        assert rows_of(found) == rows_of(events.withColumn("result", function.over(plain)))
+    mark = F.col("mark")
+    pairs = {
+        "number": (ordering.row_number(), F.row_number()),
+        "ones": (ordering.running_count(mark == 1), F.count_if(mark == 1)),
+        "before": (ordering.previous(value), F.lag(value)),
+        "after": (ordering.following(value), F.lead(value)),
+        "filled": (ordering.fill_forward(mark), F.last(mark, ignorenulls=True)),
+    }
+    found = sliced.apply(events, **{name: ours for name, (ours, _) in pairs.items()})
+    expected = events.withColumns({name: theirs.over(plain) for name, (_, theirs) in pairs.items()})
+    assert rows_of(found) == rows_of(expected)
 
 
 def test_a_hot_key_is_cut_into_even_slices(spark):
     rows = spark.range(120_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id * id AS n")
-    window = SlicedWindow(rows, ["key"], ["n"])
-    largest = rows.groupBy("key", window.slice_number()).count().agg(F.max("count")).first()[0]
+    sliced = SlicedWindow(rows, ["key"], ["n"]).with_slice(rows, "slice")
+    largest = sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < 15_000
 
 
 def test_no_rows(spark):
     rows = spark.range(0)
-    assert SlicedWindow(rows, [], ["id"]).row_number(rows, "n").isEmpty()
+    assert SlicedWindow(rows, [], ["id"]).apply(rows, n=ordering.row_number()).isEmpty()
     assert [part.count() for part in consecutive_parts(rows, "id", 3)] == [0]
 
 

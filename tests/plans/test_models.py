@@ -48,7 +48,7 @@ def test_views_follow_appends_and_are_replaced_by_a_rerun(spark, warehouse, odd_
     models = Models(warehouse, sources=sources).publish()
     warehouse.append("movies", table(spark, "films", [film(500, "Dunkirk")]))
     assert rows_of(models.read("specific_movie"), "film_id") == [(1,), (500,)]
-    assert rows_of(models.read("film_ratings").where("film_id = 500"), "actors") == [("Ada Quilll",)]
+    assert models.read("film_ratings").where("film_id = 500").first().actors == "Ada Quilll"
 
     version = warehouse.version("movies")
     Models(warehouse, AWKWARD_TEXT, sources).publish()

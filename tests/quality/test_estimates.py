@@ -45,12 +45,11 @@ def test_hot_keys_near_the_bounds_among_very_many_rare_ones(spark):
 
 def test_price_quantiles(spark, folder):
     rows = rows_of(queries.approx_price_quantiles(spark, folder))
+    sql = f"SELECT {RATING_CATEGORY}, list(price) FROM {{}} WHERE price IS NOT NULL GROUP BY 1"
     groups = {
         (table, band): prices
         for table in ("films", "dest_films")
-        for band, prices in duck(folder)
-        .execute(f"SELECT {RATING_CATEGORY}, list(price) FROM {table} WHERE price NOT NULL GROUP BY 1")
-        .fetchall()
+        for band, prices in duck(folder).execute(sql.format(table)).fetchall()
     }
     assert len(rows) == 5 * len(groups)
     for table, band, percentile, count, estimate in rows:

@@ -17,7 +17,8 @@ def test_a_clean_catalogue_lacks_only_the_extended_columns(spark):
     report = quality_report(spark, models.__getitem__).collect()
     assert Counter(row.status for row in report) == {"pass": 24, "error": 2}
 
-    models["film_ratings"] = film_ratings_extended(films, links, actors, table(spark, "film_scores"))
+    scores = table(spark, "film_scores")
+    models["film_ratings"] = film_ratings_extended(films, links, actors, scores)
     assert {row.status for row in quality_report(spark, models.__getitem__).collect()} == {"pass"}
 
 

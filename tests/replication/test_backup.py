@@ -2,11 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_TABLES
+from castlake.ingest.service import IngestService
 from castlake.replication import backup
 from castlake.replication.full_copy import catalogue_rows
 from castlake.sources.parquet import ParquetFolder, read_named, read_table
-from tests.odd_catalogue import HUGE
-from tests.support import rows_of, stopped_at
+from tests.odd_catalogue import HUGE, film_body
+from tests.support import at, rows_of, stopped_at, table
 
 
 @pytest.fixture
@@ -64,3 +65,10 @@ def test_bad_lines_are_set_aside_once_even_after_a_stop(spark, warehouse, odd_fo
         ("films", "invalid_date", "release_date"),
         ("films", "invalid_number", "price"),
     ]
+
+
+def test_new_keys_continue_from_the_restored_counter(spark, warehouse, odd_folder):
+    backup.restore_dump(read_table(spark, odd_folder, "dump_lines"), warehouse)
+    request = (1, at("01-01"), "app", "film", film_body())
+    IngestService(warehouse).apply(table(spark, "api_requests", [request]))
+    assert rows_of(warehouse.read("films"), "film_id") == [(4,), (250,), (301,)]

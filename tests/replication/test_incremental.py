@@ -2,7 +2,7 @@ import math
 
 from castlake.catalogue import FILMS, SOURCE_TABLES
 from castlake.replication import incremental, queries, reconcile, sampling
-from castlake.replication.changes import FilmReplica
+from castlake.replication.changes import FilmReplica, derive_changes, roll_forward
 from castlake.sources.parquet import read_named, read_table, read_tables
 from tests.support import at, data_folder, duck, film, in_order, rows_of, stopped_at, table
 
@@ -46,6 +46,14 @@ def test_a_late_change_counts_unless_a_newer_one_is_known(spark, warehouse):
     assert replica.applied_through() == 9
 
 
+def test_a_derived_feed_turns_the_old_extract_into_the_new(spark):
+    old = table(spark, "films", [film(1), film(2, rating=None), film(3, rating=None)])
+    new = table(spark, "films", [film(2, rating=None), film(3, rating=""), film(4)])
+    feed = derive_changes(old, new, "film_id", after=10)
+    assert rows_of(feed, "change_id", "op") == [(11, "D"), (12, "U"), (13, "I")]
+    assert rows_of(roll_forward(old, feed, ["film_id"])) == rows_of(new)
+
+
 def test_fingerprints_see_values_that_only_moved(spark):
     source = [film(1, "x", rating=None), film(101, "a"), film(102, "b"), film(201), film(201)]
     dest = [film(1, None, rating="x"), film(101, "b"), film(102, "a"), film(202), film(202)]
@@ -71,7 +79,8 @@ def test_the_sample_is_a_tenth_with_exactly_its_children(spark):
         return in_order(duck(folder).execute(f"{sql} WHERE film_id IN {chosen}").fetchall())
 
     links = "FROM film_actors SEMI JOIN actors USING (actor_id)"
-    assert taken("film_category", "category_id") == expected("SELECT category_id FROM film_category")
+    categories = "SELECT category_id FROM film_category"
+    assert taken("film_category", "category_id") == expected(categories)
     assert taken("film_actors", "film_id", "actor_id") == expected(links)
     assert taken("actors", "actor_id") == expected(f"SELECT DISTINCT actor_id {links}")
 

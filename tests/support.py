@@ -67,8 +67,8 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the columns, types and rows of the SQL. Doubles may differ in the last bits."""
-    actual, expected = result.toArrow(), duck(folder).execute(sql).to_arrow_table()
+    """The result has the columns, types and rows of the SQL. Doubles may differ slightly."""
+    actual, expected = result.toArrow(), duck(folder).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type == theirs.type or ours.type.num_fields, f"{ours} is not {theirs}"

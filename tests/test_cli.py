@@ -1,6 +1,7 @@
 import pytest
 
 from castlake.cli import main
+from castlake.sources.embedded import embedded_database
 from castlake.sources.warehouse import Warehouse
 from tests.odd_catalogue import FILMS
 
@@ -26,6 +27,19 @@ def test_dump_and_restore(spark, odd_folder, tmp_path):
     assert Warehouse(spark, tmp_path / "restored").read("films").count() == len(FILMS)
 
 
+def test_through_a_database_into_a_warehouse(spark, odd_folder, tmp_path):
+    options = tmp_path / "options.json"
+    options.write_text('{"fetchsize": 5}')
+    destination = ["--warehouse", str(tmp_path / "warehouse")]
+    with embedded_database(spark) as database:
+        main(["load", "--source", odd_folder, "--destination", database.url, *destination], spark)
+        database.execute("CREATE TABLE notes (note VARCHAR(9))", "INSERT INTO notes VALUES ('hi')")
+        source = ["--source", database.url, "--source-options", str(options)]
+        main(["copy", *source, *destination, "--copy", "films", "notes"], spark)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    assert (warehouse.read("films").count(), warehouse.read("notes").count()) == (len(FILMS), 1)
+
+
 def test_a_query_by_name(spark, odd_folder, tmp_path):
     output = str(tmp_path / "counts")
     main(["query", "actor_count", "--tables", odd_folder, "--output", output], spark)
