@@ -23,7 +23,7 @@ from castlake.functions.sql_text import identifier
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 # A bare token before a colon stays bare, since quoting it would make it a legal key.
-_SCALAR = rf'"({_STRING_CONTENT})"?|({JSON_NUMBER}|true|false|null)(?!\s*+:)'
+_SCALAR = rf'"({_STRING_CONTENT})"?|(?<![0-9])({JSON_NUMBER}|true|false|null)(?!\s*+:)'
 _TAGGED_SCALAR = rf'"([^"|]++)\|"|(")\|({_STRING_CONTENT}")'
 _END = "end"
 _OPTIONS = {

@@ -36,7 +36,8 @@ class IngestService:
     """Inserts films, actors and links, or those of them named in ``entities``.
 
     Requests have at least ``seq``, ``entity`` and ``payload``, and rows that share a ``seq`` are
-    copies. Values take the column types of the stored tables, which must be readable.
+    copies. Values take the column types of the stored tables, which must be readable. Requests for
+    an entity that is known but not named are left undecided, for another service to apply.
     """
 
     def __init__(self, warehouse: Warehouse, entities: Sequence[str] = tuple(ENTITIES)):
@@ -50,7 +51,8 @@ class IngestService:
         self._finish_journals()
         if self.warehouse.has_batch(OUTCOMES, batch):
             return
-        new = self._not_yet_decided(requests).distinct()
+        for_others = is_entity(*(entity for entity in ENTITIES if entity not in self._entities))
+        new = self._not_yet_decided(requests.where(~for_others.eqNullSafe(True))).distinct()
         with Scratch(self.warehouse.spark) as scratch:
             validated = ValidatedBatch(new, self._entities, scratch)
             if validated.highest_seq is None and self.warehouse.exists(OUTCOMES):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from castlake.learning import films, recommendations, scores
 from castlake.learning.evaluation import is_held_out
-from castlake.plans.scores import valid_scores
+from castlake.plans.scores import is_valid_score
 from castlake.sources.parquet import read_table, read_tables
 from castlake.sources.warehouse import Warehouse
 
@@ -27,6 +27,6 @@ def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_films(spark: SparkSession, folder: str) -> DataFrame:
     """Ten stored recommendations per user, learnt without the held-out scores that test them."""
     catalogue, given = read_tables(spark, folder, "films", "film_scores")
-    training = valid_scores(given, "user_id", "film_id").dropna().where(~is_held_out("score_id"))
-    offers = recommendations.recommend_films(training.join(catalogue, "film_id", "left_semi"))
+    training = given.where(is_valid_score() & ~is_held_out("score_id"))
+    offers = recommendations.recommend_films(training, catalogue)
     return Warehouse.temporary(spark, recommendations=offers).read("recommendations")

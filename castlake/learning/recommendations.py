@@ -23,12 +23,13 @@ _PRIOR_USERS = 50
 _RANKS_PER_BLOCK = 10_000
 
 
-def recommend_films(scores: DataFrame, count: int = 10) -> DataFrame:
-    """For each user in ``scores``, the strongest ``count`` films there that they have not scored.
+def recommend_films(scores: DataFrame, catalogue: DataFrame, count: int = 10) -> DataFrame:
+    """Each user's strongest ``count`` films of the catalogue that others, but not they, scored.
 
     ``strength`` estimates the chance that a user of this taste scores the film.
     """
-    seen = materialize(scores.select("user_id", "film_id").distinct())
+    pairs = scores.select("user_id", "film_id").dropna().distinct()
+    seen = materialize(pairs.join(catalogue, "film_id", "left_semi"))
     everyone = seen.select("user_id").distinct().count()
     films = materialize(seen.groupBy("film_id").agg((F.count("*") / everyone).alias("popularity")))
     telling = F.struct(F.col("popularity") <= _UBIQUITOUS_SHARE, "popularity", "film_id")

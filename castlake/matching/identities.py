@@ -103,7 +103,7 @@ def _careers(films: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
     )
     costars = (
         join_summary(credits, casts, ["film_id"])
-        .hint("rebalance", "actor_id")
+        .hint("rebalance")
         .select(*half, F.explode("circle").alias("costar"))
         .where(F.col("costar") != F.xxhash64("actor_id"))
         .distinct()

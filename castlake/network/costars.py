@@ -25,7 +25,7 @@ def costar_pairs(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataF
     the two largest, which is then looked up.
     """
     facts = films.select("film_id", "user_rating", "release_date")
-    cast = links.join(actors, "actor_id", "left_semi").dropna().distinct()
+    cast = links.dropna().distinct().join(actors, "actor_id", "left_semi")
     sized = count_per_key(cast, ["film_id"], "size").join(facts, "film_id")
     credits = materialize(join_summary(cast, sized, ["film_id"]))
     largest = credits.groupBy("actor_id").agg(F.max(F.struct("size", "film_id")).alias("largest"))

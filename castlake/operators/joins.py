@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.execution import cached
@@ -12,6 +12,7 @@ from castlake.session import shuffle_partitions
 # How many rows of one key make a block when each meets many rows, and when each meets one.
 BLOCK_ROWS = 500
 LOOKUP_BLOCK_ROWS = 20_000
+_BLOCKS_PER_PARTITION = 4
 
 
 def join_summary(
@@ -70,11 +71,17 @@ def bridge_left_join(
 
 
 def _deal(rows: DataFrame, key: str, size: str, block_rows: int) -> DataFrame:
-    block = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(size) / block_rows))
+    block = F.pmod(F.xxhash64(*rows.columns), _blocks(rows, size, block_rows))
     partitions = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_block", block).repartition(partitions, key, size, "_block")
 
 
 def _copy(rows: DataFrame, size: str, block_rows: int) -> DataFrame:
-    last_block = F.ceil(F.col(size) / block_rows) - 1
+    last_block = _blocks(rows, size, block_rows) - 1
     return rows.withColumn("_block", F.explode(F.sequence(F.lit(0), last_block)))
+
+
+def _blocks(rows: DataFrame, size: str, block_rows: int) -> Column:
+    """Once every partition has a few blocks of a key, the blocks grow instead of their number."""
+    enough = _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.least(F.ceil(F.col(size) / block_rows), F.lit(enough))

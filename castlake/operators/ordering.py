@@ -182,8 +182,8 @@ def consecutive_parts(rows: DataFrame, order: str, parts: int) -> list[DataFrame
 def _sample_cuts(positions: DataFrame, total: int) -> list[dict]:
     """Evenly spaced positions within the groups that are larger than a slice."""
     wanted = shuffle_partitions(positions.sparkSession) * _SLICES_PER_PARTITION
-    slices = min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS)
-    if slices < 2:
+    slices = max(2, min(wanted, MAX_SLICES, total // MIN_SLICE_ROWS))
+    if total < slices:
         return []
     fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
     spacing = math.ceil(total * fraction / slices)

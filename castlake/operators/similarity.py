@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castlake.operators.grouping import count_per_key
 from castlake.operators.joins import join_in_blocks, join_summary
 from castlake.operators.ordering import SlicedWindow, row_number
+from castlake.session import shuffle_partitions
 from castlake.sources.scratch import materialize
 
 
@@ -75,30 +76,56 @@ def one_edit_apart(rows: DataFrame, key: str, text: str) -> DataFrame:
     is read several times.
 
     Each text is hashed once per character, with that character left out. A replacement shows as
-    the same hash at the same position, and a deletion as the hash of another whole text. So, hash
-    collisions aside, only true pairs ever meet, however many texts share a first name or a length.
+    the same hash at the same position, and a deletion as the hash of another whole text. So only true
+    pairs ever meet, however many texts share a first name, apart from the rare hash collision,
+    which a last comparison of the texts removes.
     """
-    without = F.overlay(text, F.lit(""), "position", F.lit(1))
-    positions = F.explode(F.sequence(F.lit(1), F.length(text))).alias("position")
-    gaps = (
-        rows.where(F.length(text) > 0)
-        .select(key, text, positions)
-        .select(F.xxhash64(without).alias("hash"), "position", F.col(key).alias("left"))
-    )
-    wholes = rows.select(F.xxhash64(text).alias("hash"), F.col(key).alias("right"))
+    hashes = materialize(_deletion_hashes(rows, key, text))
+    gaps = hashes.where(F.isnotnull("position")).withColumnRenamed(key, "left")
+    wholes = hashes.where(F.isnull("position")).select("hash", F.col(key).alias("right"))
     replaced = gaps.join(gaps.withColumnRenamed("left", "right"), ["hash", "position"])
     pairs = (
         replaced.where(F.col("left") < F.col("right"))
         .unionByName(gaps.join(wholes, "hash"))
-        .select("left", "right")
-        .distinct()
+        .groupBy("left", "right")
+        .agg(F.min("position").alias("position"))
     )
 
     whole_rows = rows.select(key, F.struct(text, *rows.drop(text).columns))
     first, second = F.col("first"), F.col("second")
+    shortened = [F.overlay(row[text], F.lit(""), "position", F.lit(1)) for row in (first, second)]
     return (
         pairs.join(whole_rows.toDF("left", "first"), "left")
         .join(whole_rows.toDF("right", "second"), "right")
-        .where(F.levenshtein(first[text], second[text], 1) == 1)
+        .where(shortened[0].isin(second[text], shortened[1]))
         .select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
     )
+
+
+def _deletion_hashes(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The ``hash`` of each text without the character at ``position``, or whole where that is null.
+
+    A text's hash is the exclusive or of a hash per character and place. Leaving a character out
+    moves those after it one place up, so running totals give all the hashes in linear time.
+    """
+    in_place, moved_up = (
+        F.when(F.col("character") != "", F.xxhash64("character", place)).otherwise(0)
+        for place in (F.col("place"), F.col("place") - 1)
+    )
+    whole_text = Window.partitionBy(key).orderBy("place")
+    so_far = whole_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = whole_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    without = (
+        F.bit_xor(in_place.bitwiseXOR(moved_up))
+        .over(so_far)
+        .bitwiseXOR(F.bit_xor(moved_up).over(throughout))
+        .bitwiseXOR(in_place)
+    )
+    # Leaving out the empty character at the end leaves the whole text.
+    characters = F.array_append(F.array_remove(F.split(text, ""), ""), "")
+    position = F.when(F.col("character") != "", F.col("place") + 1)
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), key)
+        .select(key, F.posexplode(characters).alias("place", "character"))
+        .select(without.alias("hash"), position.alias("position"), key)
+    )

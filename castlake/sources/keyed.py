@@ -17,7 +17,7 @@ class KeyedTable:
     """A table with one current row per value of the non-null ``keys``.
 
     An upsert appends only the rows that changed, and reading picks the newest row of each key.
-    Once ``max_batches`` have piled up, the next upsert first folds them into one.
+    Once ``max_batches`` have piled up, the next upsert first folds the updates into one batch.
     """
 
     warehouse: Warehouse
@@ -51,7 +51,7 @@ class KeyedTable:
             if batch in version.batches:
                 return
             if len(version.batches) >= self.max_batches:
-                self.compact()
+                self.warehouse.compact(self.name, self._newest)
             write_no = version.number
         self.warehouse.append(self.name, rows.withColumn(_WRITE_NO, F.lit(write_no)), batch, notes)
 
@@ -65,10 +65,5 @@ class KeyedTable:
         totals = [aggregate(column).alias(column) for column, aggregate in combine.items()]
         self.upsert(rows.groupBy(*self.keys).agg(*totals), batch)
 
-    def compact(self) -> None:
-        """Rewrite the table without its superseded rows."""
-        notes = self.warehouse.notes(self.name)
-        self.warehouse.replace(self.name, self.read().withColumn(_WRITE_NO, F.lit(0)), notes)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [_WRITE_NO])

@@ -13,7 +13,7 @@ and a batch that is already listed is not written again. Each table takes one wr
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,6 +30,8 @@ Notes = Mapping[str, Any]
 # The note that holds the last key a table has handed out, where that may be above its highest row.
 KEY_COUNTER = "key_counter"
 
+_REGISTERED = "registered"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no table of that name."""
@@ -57,8 +59,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.uri()
-        digest = hashlib.sha256(self.root.encode()).hexdigest()
-        self.namespace = namespace or f"castlake_{digest[:12]}"
+        self.namespace = namespace or f"castlake_{_digest(self.root)}"
         self._last_seen: dict[str, Version] = {}
 
     @classmethod
@@ -95,7 +96,7 @@ class Warehouse:
         chosen = version.batches if batches is None else batches
         paths = [f"{self.root}/{table}/{version.batches[batch]}" for batch in chosen]
         if not paths:
-            return self.spark.sql(_no_rows(version.schema))
+            return self.spark.range(0).selectExpr(*_casts(version.schema, "NULL"))
         return self.spark.read.schema(version.schema).parquet(*paths)
 
     def create(self, table: str, schema: StructType, notes: Notes | None = None) -> None:
@@ -139,10 +140,16 @@ class Warehouse:
         """Append to several independent tables side by side."""
         concurrently(self.spark, lambda table: self.append(table, tables[table], batch), tables)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table of many batches as one. The names of its batches are forgotten."""
-        if len(self.version(table).batches) > 1:
-            self.replace(table, self.read(table), self.notes(table))
+    def compact(
+        self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite the small batches that followed the table's first load as a single one."""
+        version = self.version(table)
+        if len(version.batches) > 2:
+            first, *later = version.batches
+            folder = self._write(table, merge(self.read(table, later)))
+            batches = {first: version.batches[first], folder: folder}
+            self._publish(table, version, version.schema, batches, version.notes)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of older versions and of stopped writes, for a retention job to remove."""
@@ -163,19 +170,38 @@ class Warehouse:
         return f"{identifier(self.namespace)}.{identifier(name)}"
 
     def register(self, table: str) -> str:
-        """Show the table in Spark's catalog, where it follows later writes, and return its name."""
+        """Show the table in Spark's catalog, where it follows later writes, and return its name.
+
+        Its folders become the partitions of an external table, and a view picks the current ones.
+        So readers of the catalog, too, go from one version to the next in a single step.
+        """
         version = self.version(table)
-        folders = ",".join(version.batches.values())
-        files = identifier(f"{self.root}/{table}/{{{folders}}}")
-        query = f"SELECT * FROM parquet.{files}" if folders else _no_rows(version.schema)
-        location = literal(f"{self.root}/_catalog")
         name = self.catalog_name(table)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {identifier(self.namespace)} LOCATION {location}"
+        files = self.catalog_name(f"{table}_files_{_digest(version.schema.simpleString())}")
+        folders = {literal(folder): folder for folder in version.batches.values()}
+        partitions = " ".join(
+            f"PARTITION (batch_folder = {value}) LOCATION {self._location(table, folder)}"
+            for value, folder in folders.items()
+        )
+        namespace = identifier(self.namespace)
+        sql = self.spark.sql
+        sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {self._location('_catalog')}")
+        sql(
+            f"CREATE TABLE IF NOT EXISTS {files} ({version.schema.toNullable().toDDL()})"
+            f" USING parquet PARTITIONED BY (batch_folder STRING) LOCATION {self._location(table)}"
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        if partitions:
+            sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        sql(
+            f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT (batch_folder) FROM {files}"
+            f" WHERE batch_folder IN ({', '.join(folders) or 'NULL'})"
+        )
+        self.set_mark(_REGISTERED)
         return name
 
+    def _location(self, *names: str) -> str:
+        return literal("/".join([self.root, *names]))
+
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self.root}/{table}/{folder}")
@@ -194,9 +220,7 @@ class Warehouse:
         content = {"schema": schema.jsonValue(), "batches": batches, "notes": notes}
         self.folder.write_text(_version_file(table, number), json.dumps(content))
         self._last_seen[table] = Version(number, schema, batches, notes)
-        if self.folder.exists("_catalog") and self.spark.catalog.tableExists(
-            self.catalog_name(table)
-        ):
+        if self.has_mark(_REGISTERED) and self.spark.catalog.tableExists(self.catalog_name(table)):
             self.register(table)
 
     def _current(self, table: str) -> Version | None:
@@ -226,5 +250,5 @@ def _casts(schema: StructType, value: str | None = None) -> list[str]:
     ]
 
 
-def _no_rows(schema: StructType) -> str:
-    return f"SELECT {', '.join(_casts(schema, 'NULL'))} WHERE false"
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:12]

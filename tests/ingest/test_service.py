@@ -73,7 +73,7 @@ def test_overlapping_batches_equal_one_request_at_a_time(spark, service, tiny_sl
         service.apply(log_of(spark, batch[::-1]))
         service.compact()
     assert state_of(service) == one_at_a_time(requests)
-    assert all(len(service.warehouse.version(name).batches) == 1 for name in (*TABLES, OUTCOMES))
+    assert all(len(service.warehouse.version(name).batches) == 2 for name in (*TABLES, OUTCOMES))
 
     versions = [service.warehouse.version(name) for name in (*TABLES, OUTCOMES, REJECTS)]
     service.apply(log_of(spark, requests))
@@ -127,3 +127,10 @@ def test_a_stopped_purge_loses_and_doubles_nothing(spark, warehouse, odd_folder)
     live, archive = warehouse.read(retention.LIVE), warehouse.read(retention.ARCHIVE)
     assert archive.count() == 6
     assert rows_of(live.union(archive)) == rows_of(requests.distinct())
+
+
+def test_services_for_different_entities_share_one_log(spark, service):
+    log = log_of(spark, [(1, "actor", '{"actor_name": "Bo"}'), (2, "film", film_body())])
+    for entity in ("film", "actor"):
+        IngestService(service.warehouse, [entity]).apply(log)
+    assert state_of(service) == ([1, 3, 4], [2, 3], [(1, 2)], [])

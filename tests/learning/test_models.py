@@ -135,4 +135,5 @@ def test_a_user_who_has_seen_nearly_everything_gets_the_rest(spark, tiny_slices,
     monkeypatch.setattr(recommendations, "_RANKS_PER_BLOCK", 7)
     training = {(1, key) for key in range(40)} | {(2, key) for key in range(37)} | {(3, 0), (4, 39)}
     given = spark.createDataFrame(sorted(training), "user_id bigint, film_id bigint")
-    checked_offers(rows_of(recommendations.recommend_films(given)), training)
+    catalogue = table(spark, "films", map(film, range(50)))
+    checked_offers(rows_of(recommendations.recommend_films(given, catalogue)), training)

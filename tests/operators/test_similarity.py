@@ -41,3 +41,10 @@ def test_one_edit_apart_finds_every_pair_once(spark):
     expected = [(a, b) for a, b in combinations(texts, 2) if is_one_edit(a, b)]
     rows = small_frame(spark, enumerate(reversed(texts)), "key bigint, text string")
     assert rows_of(one_edit_apart(rows, "key", "text"), "a.text", "b.text") == expected
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    start = "é🎬x" * 50_000
+    texts = [start + "ab", start + "ba", start + "abc"]
+    rows = small_frame(spark, enumerate(texts), "key bigint, text string")
+    assert rows_of(one_edit_apart(rows, "key", "text"), "a.key", "b.key") == [(0, 2)]
