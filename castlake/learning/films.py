@@ -111,8 +111,13 @@ def _examples(
         _trait("certificate", folded("rating")),
         *more_traits,
     ]
-    traits = films.select("film_id", F.explode(F.array(*own)).alias("trait")).union(
-        categories.select("film_id", _trait("category", folded("category_name")))
+    category = folded("category_name")
+    # The category that was entered first says more about a film than those added later.
+    main_category = _trait("main category", F.min_by(category, "category_id"))
+    traits = (
+        films.select("film_id", F.explode(F.array(*own)).alias("trait"))
+        .union(categories.select("film_id", _trait("category", category)))
+        .union(categories.groupBy("film_id").agg(main_category))
     )
     commonest = count_per_key(traits, ["trait"], "films").orderBy(F.desc("films"), "trait")
     vocabulary = sorted(row.trait for row in commonest.take(MAX_TRAITS)) or ["none"]

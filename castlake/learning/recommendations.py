@@ -20,6 +20,8 @@ from castlake.sources.scratch import materialize
 _UBIQUITOUS_SHARE = 0.2
 # A taste's shares are computed as if it had this many more users, who are like everyone.
 _PRIOR_USERS = 50
+# Taken off every count, since a film that one user of a taste scored is often there by chance.
+_CHANCE_VIEWERS = 0.5
 _RANKS_PER_BLOCK = 10_000
 
 
@@ -55,7 +57,8 @@ def _ranked_lists(seen: DataFrame, users: DataFrame, films: DataFrame) -> DataFr
     """The films of each ``list`` by falling ``weight``. Everyone's list has a null taste."""
     viewers = count_per_key(seen.join(users, "user_id"), ["taste", "film_id"], "viewers")
     entries = viewers.join(films, "film_id").unionByName(films, allowMissingColumns=True)
-    weight = F.coalesce("viewers", F.lit(0)) + F.col("popularity") * _PRIOR_USERS
+    own_weight = F.coalesce(F.col("viewers") - _CHANCE_VIEWERS, F.lit(0))
+    weight = own_weight + F.col("popularity") * _PRIOR_USERS
     lists = materialize(
         entries.select(F.struct("taste").alias("list"), "film_id", weight.alias("weight"))
     ).withColumn("falling", -F.col("weight"))

@@ -10,6 +10,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +34,13 @@ NEAR_NAME_PRIOR = 0.25
 # unbiased estimate of two circles' overlap, at a fixed cost per link.
 _SKETCH_SIZE = 32
 
-# An actor who holds more than this share of all links, and more than this many, is a stand-in or
-# plays with everyone, so sharing them says nothing.
+# An actor or a film that holds more than this share of all links, and more than this many, is
+# shared by so many that sharing it says nothing.
 _UBIQUITOUS_SHARE, _UBIQUITOUS_LINKS = 0.01, 100
 
 _FEATURES = ["circle_overlap", "years_apart"]
+# Finite, because Spark scales a bound by its feature's spread, which may be zero.
+_MAX_WEIGHT = 100
 
 
 def resolve_actor_identities(
@@ -89,16 +92,13 @@ def _name_families(actors: DataFrame) -> DataFrame:
 
 def _careers(films: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
     """The ``circle`` and mean ``year`` of each named actor, and of two halves ``a`` and ``b``."""
-    most = max(_UBIQUITOUS_LINKS, _UBIQUITOUS_SHARE * links.count())
-    # There are fewer than 1 / _UBIQUITOUS_SHARE of them.
-    ubiquitous = F.broadcast(count_per_key(links, ["actor_id"], "n").where(F.col("n") > most))
-    telling = links.join(ubiquitous, "actor_id", "left_anti")
+    telling = _telling_links(links)
     members = telling.select("film_id", F.xxhash64("actor_id").alias("costar"))
     # One more than a sketch holds, since the actor's own entry is taken out below.
     casts = _sketches(members, ["film_id"], _SKETCH_SIZE + 1)
 
     half = ["actor_id", "is_first"]
-    credits = links.join(named, "actor_id", "left_semi").withColumn(
+    credits = telling.join(named, "actor_id", "left_semi").withColumn(
         "is_first", F.xxhash64("actor_id", "film_id") < 0
     )
     costars = (
@@ -122,6 +122,16 @@ def _careers(films: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
     )
 
 
+def _telling_links(links: DataFrame) -> DataFrame:
+    most = max(_UBIQUITOUS_LINKS, _UBIQUITOUS_SHARE * links.count())
+    telling = links
+    for key in ("actor_id", "film_id"):
+        # There are fewer than 1 / _UBIQUITOUS_SHARE of them.
+        ubiquitous = F.broadcast(count_per_key(links, [key], "links").where(F.col("links") > most))
+        telling = telling.join(ubiquitous, key, "left_anti")
+    return telling
+
+
 def _sketches(costars: DataFrame, keys: list[str], size: int) -> DataFrame:
     lowest = top_per_key(costars, keys, ["costar"], size)
     return lowest.groupBy(*keys).agg(F.collect_list("costar").alias("circle"))
@@ -171,7 +181,13 @@ def _learn_evidence(careers: DataFrame) -> Column:
         return F.lit(0.0)
 
     vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=0.01).fit(vectors)
+    # However few the examples, shared co-stars never count against a pair, nor years apart for it.
+    model = LogisticRegression(
+        regParam=0.01,
+        tol=1e-4,
+        lowerBoundsOnCoefficients=Matrices.dense(1, 2, [0, -_MAX_WEIGHT]),
+        upperBoundsOnCoefficients=Matrices.dense(1, 2, [_MAX_WEIGHT, 0]),
+    ).fit(vectors)
     overlap_weight, gap_weight = model.coefficients.toArray().tolist()
     log.info("weights: %.2f for shared co-stars, %.2f for years apart", overlap_weight, gap_weight)
     return (

@@ -76,8 +76,8 @@ def one_edit_apart(rows: DataFrame, key: str, text: str) -> DataFrame:
     is read several times.
 
     Each text is hashed once per character, with that character left out. A replacement shows as
-    the same hash at the same position, and a deletion as the hash of another whole text. So only true
-    pairs ever meet, however many texts share a first name, apart from the rare hash collision,
+    the same hash at the same position, and a deletion as the hash of another whole text. So only
+    true pairs ever meet, however many texts share a first name, apart from the rare hash collision,
     which a last comparison of the texts removes.
     """
     hashes = materialize(_deletion_hashes(rows, key, text))

@@ -49,6 +49,8 @@ def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
             for actor in chance.sample(members, 5):
                 miscredited = actor == original and chance.random() < 0.5
                 links.append((key, double if miscredited else actor))
+    # A crowd scene with everyone in it must not make strangers look alike.
+    links += [(len(films), actor) for actor in names]
 
     resolved = identities.resolve_actor_identities(
         table(spark, "films", films),
