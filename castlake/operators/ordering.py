@@ -137,20 +137,25 @@ class SlicedWindow:
         if not self._cuts:
             return rows.withColumn(name, F.lit(0))
         position_type = self._positions.schema[0].dataType
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type))
-        # A binary search: advance by each power of two that does not pass the row's position. As
-        # one column per step it is compiled, which a loop in a lambda would not be.
-        steps, passed = {"_position": self._position}, "0"
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            further = f"{passed} + {1 << bit}"
-            step = f"if(try_element_at(_cuts, {further}) <= _position, {further}, {passed})"
-            passed = f"_step{bit}" if bit else identifier(name)
-            steps[passed] = step
-        return (
-            rows.withColumn("_cuts", F.sort_array(cuts))
-            .selectExpr("*", *(f"{step} AS {alias}" for alias, step in steps.items()))
-            .selectExpr(*map(identifier, [*rows.columns, name]))
-        )
+        cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type)))
+        steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
+
+        def cuts_passed(position: Column) -> Column:
+            """A binary search. Unrolled into columns, it takes the optimizer exponential time."""
+
+            def advance(passed: Column, step: Column) -> Column:
+                reached = F.try_element_at(cuts, passed + step) <= position
+                return F.when(reached, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As a lambda's argument, the position is computed once rather than in every step.
+        found = F.transform(F.array(F.expr(self._position)), cuts_passed)[0]
+        return rows.withColumn(name, F.when(self._is_cut(), found).otherwise(0))
+
+    def _is_cut(self) -> Column:
+        groups = sorted({cut[_GROUP] for cut in self._cuts})
+        return F.expr(f"{self._group} IN ({', '.join(map(str, groups))})")
 
     def _carries(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         """One row for each slice of a group that is cut, so at most two per cut."""
@@ -161,7 +166,7 @@ class SlicedWindow:
         ]
         by_group = Window.partitionBy(_GROUP, *self._keys).orderBy(_SLICE)
         return (
-            sliced.where(F.col(_GROUP).isin(sorted({cut[_GROUP] for cut in self._cuts})))
+            sliced.where(self._is_cut())
             .groupBy(_SLICE, *self._keys)
             .agg(F.max(_GROUP).alias(_GROUP), *summaries)
             .withColumns({name: each.carry(name, by_group) for name, each in functions.items()})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from castlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from castlake.sources.scratch import Scratch, scratch_folder
 from castlake.sources.warehouse import Warehouse
 
@@ -51,7 +52,7 @@ def start_batches(
             handle(scratch.materialize(rows) if stateful else rows, batch)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with _state_settings(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
@@ -75,11 +76,12 @@ def replay(deliveries: Iterable[DataFrame], start: Callable[[DataFrame], Streami
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open while a query takes its copy."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

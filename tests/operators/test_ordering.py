@@ -49,6 +49,16 @@ def test_a_hot_key_is_cut_into_even_slices(spark):
     assert largest < 15_000
 
 
+def test_as_many_slices_as_a_large_cluster_asks_for(spark, tiny_slices, configure):
+    rows = spark.range(100_000).selectExpr("id * id AS n")
+    configure({"spark.sql.shuffle.partitions": "8000"})
+    window = SlicedWindow(rows, [], ["n"])
+    configure({"spark.sql.shuffle.partitions": "4"})
+    assert window.with_slice(rows, "slice").agg(F.max("slice")).first()[0] == ordering.MAX_SLICES
+    numbered = window.apply(rows, k=ordering.row_number())
+    assert numbered.where("(k - 1) * (k - 1) = n").count() == 100_000
+
+
 def test_no_rows(spark):
     rows = spark.range(0)
     assert SlicedWindow(rows, [], ["id"]).apply(rows, n=ordering.row_number()).isEmpty()
