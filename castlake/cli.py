@@ -58,7 +58,8 @@ _ARGUMENTS = {
     "--namespace": {"help": "the catalog database that holds the views"},
     "--title": {"default": DEFAULT_TITLE, "help": "the title that specific_movie looks up"},
     "--backup": {"required": True, "help": "the backup's folder, or a single backup file"},
-    "--requests": {"required": True, "help": "a folder of Parquet files with insert requests"},
+    "--requests": {"required": True, "help": "a folder of files with insert requests"},
+    "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of those files"},
     "--interval": {"help": "keep running and look for files this often, such as '30 seconds'"},
     "--tables": {"required": True, "help": "a folder of <table>.parquet"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
@@ -118,14 +119,14 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Apply a batch of insert requests."""
-    requests = spark.read.schema(API_REQUESTS.schema).parquet(args.requests)
+    requests = spark.read.load(args.requests, args.format, API_REQUESTS.schema, mode="FAILFAST")
     IngestService(_warehouse(spark, args)).apply(requests)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Apply insert requests as their files arrive, and rebuild the models after new films."""
     warehouse = _warehouse(spark, args)
-    requests = read_inbox(spark, args.requests, API_REQUESTS.schema)
+    requests = read_inbox(spark, args.requests, API_REQUESTS.schema, args.format)
     rebuild = Models(warehouse, args.title).publish
     start_ingest(requests, IngestService(warehouse), rebuild, args.interval).awaitTermination()
 
@@ -169,8 +170,8 @@ _COMMANDS = {
     "seed": (_seed, (*_SOURCE, *_WAREHOUSE)),
     "dump": (_dump, (*_SOURCE, "--backup")),
     "restore": (_restore, ("--backup", *_WAREHOUSE)),
-    "ingest": (_ingest, ("--requests", *_WAREHOUSE)),
-    "stream": (_stream, ("--requests", *_WAREHOUSE, "--title", "--interval")),
+    "ingest": (_ingest, ("--requests", "--format", *_WAREHOUSE)),
+    "stream": (_stream, ("--requests", "--format", *_WAREHOUSE, "--title", "--interval")),
     "retry-links": (_retry_links, _WAREHOUSE),
     "compact": (_compact, _WAREHOUSE),
     "test": (_test, (*_WAREHOUSE, "--title")),

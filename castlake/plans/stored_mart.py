@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalogue import FILMS
-from castlake.execution import cached
 from castlake.operators.checks import failed_tests
 from castlake.plans.mart import describe_films
 from castlake.replication.changes import FilmReplica
+from castlake.sources.scratch import materialized
 from castlake.sources.warehouse import Warehouse
 
 PUBLISHED_MART = "published_film_ratings"
@@ -23,7 +23,7 @@ def publish_tested_mart(
     The others are stored first, with their ``failed_tests``. Readers see the earlier mart until
     the new one is complete.
     """
-    with cached(failed_tests(films, not_null=FILMS.columns, unique="film_id")) as tested:
+    with materialized(failed_tests(films, not_null=FILMS.columns, unique="film_id")) as tested:
         passes = F.size("failed_tests") == 0
         warehouse.replace(WITHHELD_FILMS, tested.where(~passes))
         passing = tested.where(passes).select(FILMS.columns)

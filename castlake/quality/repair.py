@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from castlake.execution import cached
 from castlake.operators import constraints
 from castlake.schema import TableSpec
+from castlake.sources.scratch import materialized
 from castlake.sources.warehouse import Warehouse
 
 
@@ -22,7 +22,8 @@ def enforce_constraints(
     primary key, so a bad row does not shut out a later good one.
     """
     checked = constraints.enforce(rows, constraints.row_rules(spec))
-    with cached(constraints.enforce_primary_key(checked, spec.primary_key, write_order)) as judged:
-        warehouse.replace(quarantine_table(spec.name), constraints.rejected(judged))
-        kept = constraints.accepted(judged)
+    checked = constraints.enforce_primary_key(checked, spec.primary_key, write_order)
+    with materialized(checked) as verdicts:
+        warehouse.replace(quarantine_table(spec.name), constraints.rejected(verdicts))
+        kept = constraints.accepted(verdicts)
         warehouse.replace(spec.name, constraints.cut_to_limits(kept, spec.max_length))

@@ -10,7 +10,7 @@ A backup's data is a series of blocks, between which anything else may stand::
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_SPECS
@@ -21,7 +21,7 @@ from castlake.functions.parsing import PLAIN_NUMBER
 from castlake.operators import constraints
 from castlake.operators.checks import status_of
 from castlake.operators.constraints import Rule
-from castlake.operators.ordering import SlicedWindow, fill_forward
+from castlake.operators.ordering import SlicedWindow, fill_forward, row_number
 from castlake.operators.unions import stack_tables
 from castlake.schema import TableSpec
 from castlake.sources.files import Folder
@@ -72,18 +72,16 @@ def read_dumped_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
 def read_backup_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line_text`` of a text file, or of all files below a folder in name order.
 
-    Large files are read in splits. Only one count per split is sorted to number the lines.
+    Large files are read in splits, each of which one task reads from start to end.
     """
-    split = ["file_path", "file_block_start"]
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *(f"_metadata.{name}" for name in split),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_no"),
         F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum(F.count("*")).over(Window.orderBy(*split))
-    offsets = lines.groupBy(*split).agg((lines_so_far - F.max("read_no")).alias("offset"))
-    line_no = (F.col("read_no") + F.col("offset")).alias("line_no")
-    return materialize(lines.join(F.broadcast(offsets), split).select(line_no, "line_text"))
+    in_order = SlicedWindow(lines, [], ["file_path", "file_block_start", "read_no"])
+    return materialize(in_order.apply(lines, line_no=row_number()).select("line_no", "line_text"))
 
 
 def block_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:

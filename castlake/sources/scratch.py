@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,3 +59,10 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """:meth:`Scratch.materialize` for rows that must stay readable as long as the application."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:meth:`Scratch.materialize` for rows that are needed only for the length of a block."""
+    with Scratch(rows.sparkSession) as scratch:
+        yield scratch.materialize(rows)

@@ -20,9 +20,11 @@ _STATE_SETTINGS = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """A stream of the files that arrive in a folder. A JSON line that is no such row stops it."""
+    return spark.readStream.load(folder, file_format, schema, mode="FAILFAST")
 
 
 def start_batches(

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from castlake.execution import cached
 from castlake.functions.labels import rating_category
 from castlake.functions.numbers import ratio
 from castlake.operators.checks import names_where, status_of
 from castlake.operators.grouping import latest_per_key
 from castlake.plans.scores import is_valid_score
 from castlake.sources.keyed import KeyedTable
+from castlake.sources.scratch import materialized
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.runner import start_batches
 
@@ -108,7 +108,7 @@ class ScoreQualityMonitor:
         }
         joined = scores.join(self._films, "film_id", "left").join(self._users, "user_id", "left")
         failed_checks = names_where(checks).alias("failed_checks")
-        with cached(joined.select(*scores.columns, failed_checks)) as tested:
+        with materialized(joined.select(*scores.columns, failed_checks)) as tested:
             self._warehouse.append(FAILED_SCORES, tested.where(F.size("failed_checks") > 0), batch)
             failures = [F.count_if(F.array_contains("failed_checks", name)) for name in checks]
             days = tested.groupBy(F.col("scored_at").cast("date").alias("score_date")).agg(

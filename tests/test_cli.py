@@ -1,9 +1,12 @@
+import json
+
 import pytest
 
 from castlake.cli import main
 from castlake.sources.embedded import embedded_database
 from castlake.sources.warehouse import Warehouse
 from tests.odd_catalogue import FILMS
+from tests.support import rows_of
 
 
 def test_from_a_source_to_a_tested_mart(spark, odd_folder, tmp_path, capsys):
@@ -20,6 +23,18 @@ def test_from_a_source_to_a_tested_mart(spark, odd_folder, tmp_path, capsys):
     assert "relationships" in printed and "Dunkirk" in printed
 
 
+def test_a_seeded_catalogue_takes_streamed_json_lines(spark, odd_folder, tmp_path):
+    destination = ["--warehouse", str(tmp_path / "warehouse")]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    request = {"seq": 1, "entity": "actor", "payload": '{"actor_name": "Newcomer"}'}
+    (inbox / "first.json").write_text(json.dumps(request))
+    main(["seed", "--source", odd_folder, *destination], spark)
+    main(["stream", "--requests", str(inbox), "--format", "json", *destination], spark)
+    actors = Warehouse(spark, tmp_path / "warehouse").read("actors")
+    assert rows_of(actors)[-1] == (actors.count(), "Newcomer")
+
+
 def test_dump_and_restore(spark, odd_folder, tmp_path):
     backup = ["--backup", str(tmp_path / "backup")]
     main(["dump", "--source", odd_folder, *backup], spark)
