@@ -160,8 +160,8 @@ SELECT *, source_rows - refused_rows AS loaded_rows FROM (
         count(film_id) FILTER (film_id NOT IN (SELECT film_id FROM films))
     FROM film_category
     UNION ALL
-    SELECT 'film_actors', count(*), count(*) FILTER (
-        film_id NOT IN (SELECT film_id FROM films) OR actor_id NOT IN (SELECT actor_id FROM actors)
+    SELECT 'film_actors', count(*), count(*) - count(DISTINCT (film_id, actor_id)) FILTER (
+        film_id IN (SELECT film_id FROM films) AND actor_id IN (SELECT actor_id FROM actors)
     )
     FROM film_actors
 )
