@@ -48,17 +48,22 @@ class WindowFunction(NamedTuple):
     merge: Callable[[Column, Column], Column] = F.coalesce
 
 
-def running_count(counted: Column) -> WindowFunction:
-    """In how many rows ``counted`` is true, up to and including each row."""
+def running_sum(value: Column) -> WindowFunction:
+    """The sum of the never-null ``value`` up to and including each row."""
     return WindowFunction(
-        counted,
-        within=lambda value, rows: F.count_if(value).over(_up_to(rows, 0)),
-        summary=lambda value, _: F.count_if(value),
-        carry=lambda value, slices: F.sum(value).over(_up_to(slices, -1)),
+        value,
+        within=lambda column, rows: F.sum(column).over(_up_to(rows, 0)),
+        summary=lambda column, _: F.sum(column),
+        carry=lambda column, slices: F.sum(column).over(_up_to(slices, -1)),
         merge=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
     )
 
 
+def running_count(counted: Column) -> WindowFunction:
+    """In how many rows ``counted`` is true, up to and including each row."""
+    return running_sum(F.when(counted, 1).otherwise(0))
+
+
 def row_number() -> WindowFunction:
     """Each row's place in its group, from 1, as a 64-bit integer."""
     return running_count(F.lit(True))
