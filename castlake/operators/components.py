@@ -6,11 +6,11 @@ are drawn at random, so even on a long chain a constant share of the nodes drops
 the number of passes is logarithmic.
 
 Any split of the edges over tasks gives the right result. So the edges of a hub can be spread over
-many tasks, and no task holds more than a fixed number of edges at a time.
+many tasks, and no task holds more than a fixed number of edges at a time. Once the edges left are
+counted to be within that number, a single last pass ends the search.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.joins import join_summary
-from castlake.sources.scratch import materialize
+from castlake.sources.scratch import Scratch, materialize
 
 MAX_EDGES_IN_MEMORY = 1_000_000
 
@@ -38,36 +38,38 @@ def group_components(memberships: DataFrame, group: str, member: str) -> DataFra
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that two columns of 64-bit keys tie to another."""
-    passes = []
-    for number in count():
-        roots = materialize(_local_roots(edges.toDF("node", "other"), number))
-        if roots.isEmpty():
-            break
-        passes.append(roots)
-        # A node has one root per chunk of edges that it was in, which makes for short lists.
-        seen = roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
-        edges = seen.where(F.size("roots") > 1).select(F.array_min("roots"), F.explode("roots"))
-        edges = edges.distinct()
-
-    labels = roots.withColumnRenamed("root", "component")
-    for roots in reversed(passes):
-        chosen = roots.groupBy("node").agg(F.min("root").alias("root"))
-        labelled = join_summary(chosen, labels.withColumnRenamed("node", "root"), ["root"], "left")
-        labels = labelled.select("node", F.coalesce("component", "root").alias("component"))
-    return materialize(labels)
+    with Scratch(edges.sparkSession) as scratch:
+        edges, passes = scratch.materialize(_without_loops(edges)), []
+        while edges.count() > MAX_EDGES_IN_MEMORY:
+            roots = scratch.materialize(_local_roots(_by_node(edges), len(passes)))
+            passes.append(roots)
+            # A node has one root per chunk of edges that it was in, which makes for short lists.
+            seen = roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
+            ties = _without_loops(seen.select(F.array_min("roots"), F.explode("roots")))
+            edges = scratch.materialize(ties.distinct())
+
+        labels = _local_roots(edges.coalesce(1), len(passes)).toDF("node", "component")
+        for roots in reversed(passes):
+            chosen = roots.groupBy("node").agg(F.min("root").alias("root"))
+            labelled = join_summary(chosen, labels.toDF("root", "component"), ["root"], "left")
+            labels = labelled.select("node", F.coalesce("component", "root").alias("component"))
+        return materialize(labels)
+
+
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.toDF("node", "other").where("node != other")
+
+
+def _by_node(edges: DataFrame) -> DataFrame:
+    """Each edge from both of its ends, dealt out so that a node's edges mostly stay together."""
+    both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    return edges.select(both_ways).hint("rebalance", "node").sortWithinPartitions("node")
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """``node`` and ``root`` as each task sees them. A node's edges mostly stay together."""
-    both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    return (
-        edges.where(F.col("node") != F.col("other"))
-        .select(both_ways)
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node")
-        .selectExpr("node", "other", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
-        .mapInArrow(_contraction(MAX_EDGES_IN_MEMORY), "node bigint, root bigint")
-    )
+    """``node`` and ``root`` as each task sees them."""
+    lots = edges.selectExpr("*", f"xxhash64({seed}, node)", f"xxhash64({seed}, other)")
+    return lots.mapInArrow(_contraction(MAX_EDGES_IN_MEMORY), "node bigint, root bigint")
 
 
 def _contraction(chunk_size: int) -> Callable[[Batches], Batches]:

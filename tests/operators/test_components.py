@@ -2,6 +2,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from castlake.execution import small_frame
 from castlake.operators import components
 
@@ -23,8 +25,9 @@ def groups_of(labelled):
     return {frozenset(nodes) for nodes in groups.values()}
 
 
-def test_chains_hubs_and_islands_in_small_chunks(spark, monkeypatch, configure):
-    monkeypatch.setattr(components, "MAX_EDGES_IN_MEMORY", 20)
+@pytest.mark.parametrize("limit", [20, 10_000], ids=["many passes", "one pass"])
+def test_chains_hubs_and_islands(spark, monkeypatch, configure, limit):
+    monkeypatch.setattr(components, "MAX_EDGES_IN_MEMORY", limit)
     configure(
         {
             "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
