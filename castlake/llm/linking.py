@@ -7,7 +7,7 @@ which gets each set once and skips the pairs that it has already connected. A cl
 that is thinned first, in time linear in its size:
 
 - Each member is compared with its most central neighbour. That joins a crowd of near copies into
-  one group, and a bucket whose members are all in one group is settled.
+  one group, whose members need not meet again.
 - A member with too many shingles that no other group has can have no further link. That settles
   texts that merely share boilerplate.
 
@@ -33,37 +33,59 @@ _SET_LOAD = 200
 _MIXED = -1
 
 
+def bucket_leaders(candidates: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``leader`` of every bucket that it shares with another.
+
+    Any two of a candidate's ``shared`` collections make the key of a bucket. The leader is the
+    member with the greatest ``pull``, as a struct of that and its node.
+    """
+    keys = (
+        candidates.select("node", "pull", "shared", F.posexplode("shared").alias("place", "second"))
+        .select("node", "pull", "second", F.explode(F.slice("shared", 1, "place")).alias("first"))
+        .select(F.xxhash64("first", "second").alias("key"), "node", "pull")
+    )
+    leaders = (
+        keys.groupBy("key")
+        .agg(F.max(F.struct("pull", "node")).alias("leader"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+    )
+    led = join_summary(keys, leaders, ["key"]).where(F.col("node") != F.col("leader.node"))
+    return led.select("node", "leader").distinct()
+
+
+def clusters_of(leaders: DataFrame) -> DataFrame:
+    """The ``cluster`` of each ``node`` in the result of :func:`bucket_leaders`."""
+    return connected_components(leaders.select("node", "leader.node")).toDF("node", "cluster")
+
+
 def confirmed_links(
-    buckets: DataFrame, sets: DataFrame, threshold: Fraction, tile_load: int, save: Save
+    sets: DataFrame, leaders: DataFrame, threshold: Fraction, tile_load: int, save: Save
 ) -> DataFrame:
     """``node`` and ``other`` of enough links to connect all candidates that are similar.
 
-    ``buckets`` has ``key``, ``node`` and ``leader``, a struct of ``pull`` and ``node``. ``sets``
-    has ``node``, ``n_shingles``, ``shingles`` and ``collections``, two of which make a key.
+    ``sets`` are the candidates of ``leaders`` with their ``cluster``, ``n_shingles``, ``shingles``
+    and all their ``collections``.
     """
-    load = (F.col("n_shingles") + _SET_LOAD).alias("load")
-    loads = sets.select("node", load)
-    members = save(_clusters(buckets.select("node", "leader.node")).join(loads, "node"))
-    sizes = members.groupBy("cluster").agg((F.sum("load") > tile_load).alias("crowded"))
-    members = save(join_summary(members, sizes, ["cluster"]))
-    whole = members.where("NOT crowded").withColumn("tile", F.lit(0))
-    links = _link_tiles(whole, sets, threshold, group=F.col("node"))
-
-    crowd = members.where("crowded")
-    if not crowd.isEmpty():
-        buckets = save(buckets.join(crowd, "node", "left_semi"))
-        sets = save(sets.join(crowd, "node", "left_semi"))
-        spokes = save(_links_to_leaders(buckets, sets, threshold))
-        group = F.ifnull("component", "node").alias("group")
-        joined = crowd.join(connected_components(spokes), "node", "left")
-        groups = save(joined.select("node", "cluster", group))
-        left = save(_unsettled(groups, buckets, sets, threshold))
-        buckets = save(buckets.join(left, "node", "left_semi"))
-        hubs = buckets.groupBy("key").agg(F.min("node").alias("hub"))
-        clusters = _clusters(join_summary(buckets, hubs, ["key"]).select("node", "hub"))
-        blocks = _tiles(save(clusters.join(left, "node").join(loads, "node")), tile_load, save)
-        links = links.union(spokes).union(_link_tiles(blocks, sets, threshold, F.col("group")))
-    return save(links)
+    loads = sets.groupBy("cluster").agg(F.sum(_load()).alias("load"))
+    crowded = save(loads.where(F.col("load") > tile_load).select("cluster"))
+    alone = {"tile": F.lit(0), "group": F.col("node")}
+    links = _link_tiles(sets.join(crowded, "cluster", "left_anti").withColumns(alone), threshold)
+    if crowded.isEmpty():
+        return links
+
+    crowd = sets.join(crowded, "cluster", "left_semi")
+    spokes = save(_links_to_leaders(crowd, leaders, threshold))
+    joined = crowd.join(connected_components(spokes), "node", "left")
+    crowd = save(joined.withColumn("group", F.ifnull("component", "node")))
+    left = save(crowd.join(_unsettled(crowd, threshold), "node", "left_semi").drop("cluster"))
+    clusters = clusters_of(bucket_leaders(left))
+    members = save(left.select("node", "group", _load()).join(clusters, "node"))
+    tiled = _tiles(members, tile_load, save).select("cluster", "tile", "node").join(left, "node")
+    return links.union(spokes).union(_link_tiles(tiled, threshold))
+
+
+def _load() -> Column:
+    return (F.col("n_shingles") + _SET_LOAD).alias("load")
 
 
 def _similar(common, size, other_size, threshold: Fraction):
@@ -71,46 +93,29 @@ def _similar(common, size, other_size, threshold: Fraction):
     return threshold.denominator * common >= threshold.numerator * (size + other_size - common)
 
 
-def _clusters(edges: DataFrame) -> DataFrame:
-    distinct = edges.toDF("node", "other").distinct()
-    return connected_components(distinct).withColumnRenamed("component", "cluster")
-
-
-def _links_to_leaders(buckets: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    led = buckets.where(F.col("node") != F.col("leader.node"))
-    pairs = led.groupBy("node").agg(F.max("leader").node.alias("other"))
+def _links_to_leaders(sets: DataFrame, leaders: DataFrame, threshold: Fraction) -> DataFrame:
+    pairs = leaders.groupBy("node").agg(F.max("leader").node.alias("other"))
     theirs = sets.select(F.col("node").alias("other"), F.col("shingles").alias("theirs"))
     common = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     similar = _similar(common, F.col("n_shingles"), F.size("theirs"), threshold)
     return pairs.join(sets, "node").join(theirs, "other").where(similar).select("node", "other")
 
 
-def _unsettled(
-    groups: DataFrame, buckets: DataFrame, sets: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """``node`` and ``group`` of the members that may still have a link to another group."""
-    open_nodes = _in_several_groups(buckets.join(groups, "node"), ["key"])
-    shingles = (
-        open_nodes.select(*groups.columns)
-        .distinct()
-        .join(sets, "node")
-        .select(*groups.columns, "n_shingles", F.explode("shingles").alias("shingle"))
-    )
+def _unsettled(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that may still have a link to another group of its cluster."""
+    held = sets.withColumn("shingle", F.explode("shingles"))
+    several = (F.min("group") < F.max("group")).alias("several")
+    shared = held.groupBy("cluster", "shingle").agg(several).where("several")
     # The best partner that a member could have consists of just its shared shingles.
     return (
-        _in_several_groups(shingles, ["cluster", "shingle"])
-        .groupBy("node", "group", "n_shingles")
+        join_summary(held, shared, ["cluster", "shingle"])
+        .groupBy("node", "n_shingles")
         .count()
         .where(_similar(F.col("count"), F.col("n_shingles"), F.col("count"), threshold))
-        .select("node", "group")
+        .select("node")
     )
 
 
-def _in_several_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
-    spread = rows.groupBy(*keys).agg((F.min("group") < F.max("group")).alias("several"))
-    return join_summary(rows, spread.where("several").select(*keys), keys)
-
-
 def _tiles(members: DataFrame, tile_load: int, save: Save) -> DataFrame:
     """Each member once for every tile that its block is in.
 
@@ -132,10 +137,9 @@ def _tiles(members: DataFrame, tile_load: int, save: Save) -> DataFrame:
     )
 
 
-def _link_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction, group: Column) -> DataFrame:
+def _link_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
-        tiles.select("cluster", "tile", "node", group.alias("group"))
-        .join(sets, "node")
+        sets.select("cluster", "tile", "node", "group", "collections", "shingles")
         .groupBy("cluster", "tile")
         .applyInArrow(lambda tile: _spanning_links(tile, threshold), "node bigint, other bigint")
     )

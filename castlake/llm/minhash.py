@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from castlake.llm.arrays import GOLDEN, as_lists, number_distinct, offsets_of, scramble, sum_runs
 from castlake.llm.batches import text_column, text_function
-from castlake.llm.linking import confirmed_links
+from castlake.llm.linking import bucket_leaders, clusters_of, confirmed_links
 from castlake.llm.steps import Save, saved_steps
 from castlake.llm.words import CASELESS, Words
 from castlake.operators.components import connected_components
@@ -116,11 +116,12 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
             .agg(F.min(rank).alias("earliest"), F.any_value("collections").alias("collections"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        buckets = _shared_keys(nodes, save)
-        candidates = nodes.join(buckets.select("node").distinct(), "node")
+        sharing = save(_shared_collections(nodes))
+        leaders = save(bucket_leaders(sharing))
+        candidates = nodes.join(sharing, "node").join(clusters_of(leaders), "node")
         sets = save(_full_sets(candidates, texts, minhash))
         threshold = Fraction(minhash.threshold).limit_denominator()
-        links = confirmed_links(buckets, sets, threshold, minhash.tile_shingles, save)
+        links = confirmed_links(sets, leaders, threshold, minhash.tile_shingles, save)
         keepers = _with_keeper(nodes, connected_components(links)).select(*fingerprint, "keeper")
         keeper = F.coalesce("keeper", rank)
         verdicts = keeper.doc_id.alias("component_id"), (keeper == rank).alias("kept")
@@ -146,39 +147,29 @@ def _once_each(rows: DataFrame) -> DataFrame:
     return rows.withColumn("copy", copy).where(F.col("copy") == 1)
 
 
-def _shared_keys(nodes: DataFrame, save: Save) -> DataFrame:
-    """``key``, ``node`` and the key's ``leader`` for every table key that several nodes have.
+def _shared_collections(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that has two or more collections in common with others, as ``shared``.
 
-    The leader is the member whose collections are the most common, which is a central one.
+    Its ``pull`` tells how common they are, which is greatest at the centre of a crowd.
     """
     held = nodes.select("node", F.explode("collections").alias("collection"))
     common = held.groupBy("collection").count().where(F.col("count") > 1)
     shared = F.sort_array(F.collect_list("collection")).alias("shared")
-    sharing = save(
+    return (
         join_summary(held, common, ["collection"])
         .groupBy("node")
         .agg(shared, F.sum("count").alias("pull"))
         .where(F.size("shared") > 1)
     )
-    keys = (
-        sharing.select("*", F.posexplode("shared").alias("place", "second"))
-        .select("node", "pull", "second", F.explode(F.slice("shared", 1, "place")).alias("first"))
-        .select(F.xxhash64("first", "second").alias("key"), "node", "pull")
-    )
-    leaders = (
-        keys.groupBy("key")
-        .agg(F.max(F.struct("pull", "node")).alias("leader"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return save(join_summary(keys, leaders, ["key"]).select("key", "node", "leader"))
 
 
-def _full_sets(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _full_sets(candidates: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     shingles = text_function("shingles array<bigint>", minhash.shingles)("text")
+    facts = "node", "cluster", "n_shingles", "collections", "shared", "pull"
     return (
-        nodes.select("node", "n_shingles", "collections", "earliest.row_key")
+        candidates.select(*facts, "earliest.row_key")
         .join(_once_each(texts), "row_key")
-        .select("node", "n_shingles", "collections", F.inline(F.array(shingles)))
+        .select(*facts, F.inline(F.array(shingles)))
     )
 
 
