@@ -118,10 +118,14 @@ class SlicedWindow:
         self._positions = rows.selectExpr(f"{self._position} AS position")
         self._cuts = _sample_cuts(self._positions, rows.count() if row_count is None else row_count)
 
-    def apply(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add a column for each function. The rows are shuffled once for all of them."""
-        values = {name: function.value for name, function in functions.items()}
-        sliced = self.with_slice(rows.withColumns({**values, _GROUP: F.expr(self._group)}), _SLICE)
+    def apply(
+        self, rows: DataFrame, narrow: DataFrame | None = None, /, **functions: WindowFunction
+    ) -> DataFrame:
+        """Add a column for each function. The rows are shuffled once for all of them.
+
+        The summaries take a second pass, over ``narrow`` if that holds the same rows more cheaply.
+        """
+        sliced = self._sliced(rows, functions)
         slice_id = [_GROUP, _SLICE, *self._keys]
         # Rows sort fastest by a leading number that differs between them.
         by_slice = Window.partitionBy(F.xxhash64(_GROUP, _SLICE), *slice_id).orderBy(*self._order)
@@ -130,7 +134,8 @@ class SlicedWindow:
         )
         if self._cuts:
             carried = F.col("_carried")
-            carries = self._carries(sliced, functions).select(F.struct("*").alias("_carried"))
+            summed = sliced if narrow is None else self._sliced(narrow, functions)
+            carries = self._carries(summed, functions).select(F.struct("*").alias("_carried"))
             same_slice = [F.col(part).eqNullSafe(carried[part]) for part in slice_id]
             results = results.join(F.broadcast(carries), same_slice, "left").withColumns(
                 {name: each.merge(F.col(name), carried[name]) for name, each in functions.items()}
@@ -158,6 +163,10 @@ class SlicedWindow:
         found = F.transform(F.array(F.expr(self._position)), cuts_passed)[0]
         return rows.withColumn(name, F.when(self._is_cut(), found).otherwise(0))
 
+    def _sliced(self, rows: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
+        values = {name: function.value for name, function in functions.items()}
+        return self.with_slice(rows.withColumns({**values, _GROUP: F.expr(self._group)}), _SLICE)
+
     def _is_cut(self) -> Column:
         groups = sorted({cut[_GROUP] for cut in self._cuts})
         return F.expr(f"{self._group} IN ({', '.join(map(str, groups))})")
