@@ -129,8 +129,9 @@ class Mix:
         count = F.col("end") - F.col("start")
         own = F.array_join(F.slice("words", skipped.cast("int") + 1, count.cast("int")), " ")
         parts = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("parts")
-        blocks = self._segments(words).withColumn("text", own).groupBy(_key("block")).agg(parts)
-        drawn = blocks.join(self.draws.select("*", _key("block")), "key")
+        blocks = self._segments(words).withColumn("text", own).groupBy(_source_key(), "block")
+        draws = self.draws.select("*", _source_key())
+        drawn = blocks.agg(parts).join(draws, ["source_key", "block"])
         whole, length = F.array_join("parts.text", " "), F.col("length").cast("int")
         text = F.call_function("substring_index", whole, F.lit(" "), length).alias("text")
         doc_ids = F.filter("parts", lambda part: part.start < length).doc_id.alias("doc_ids")
@@ -138,7 +139,7 @@ class Mix:
 
     def _pack(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``offset`` in the words of its source."""
-        packed = self._order.apply(docs, offset=running_sum(F.col("size")))
+        packed = self._order.apply(docs, self._sizes, offset=running_sum(F.col("size")))
         return packed.withColumn("offset", F.col("offset") - F.col("size"))
 
     def _segments(self, packed: DataFrame) -> DataFrame:
@@ -158,26 +159,20 @@ class Mix:
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Share the volume by weight, with no source above its cap.
 
-    Sources reach their caps in the order of cap per weight. Capping the first few and sharing out
-    the rest gives a level of words per weight, and the true level is the highest of those.
+    Each pass shares out what the sources at their caps leave, which raises the level of words per
+    weight. That is Newton's method, so a few passes are enough.
     """
     weight = F.greatest(F.col("weight").cast("decimal(28, 12)"), F.lit(0))
-    cap = recipe.max_epochs * F.col("source_size")
-    room = F.try_divide(cap, weight.cast("double"))
-    sources = materialize(sources.withColumns({"weight": weight, "cap": cap, "room": room}))
-    count, size, weights = sources.agg(F.count("*"), F.sum("source_size"), F.sum("weight")).first()
-    order = SlicedWindow(sources, [], ["room", "source"], count)
-    passed = order.apply(
-        sources.where(F.col("weight") > 0),
-        caps=running_sum(F.col("cap")),
-        weights=running_sum(F.col("weight")),
-    )
-    words_left = F.lit(size) * float(recipe.volume) - (F.col("caps") - F.col("cap"))
-    weight_left = (F.lit(weights) - F.col("weights") + F.col("weight")).cast("double")
-    level = passed.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
-    weight = F.col("weight").cast("double")
-    target = F.least(F.col("cap").cast("double"), weight * level).alias("target")
-    return sources.select("source", "source_size", weight, target)
+    sources = materialize(sources.withColumn("weight", weight))
+    cap, share = recipe.max_epochs * F.col("source_size"), F.col("weight").cast("double")
+    level, raised = -1.0, 0.0
+    while raised is not None and raised > level:
+        level, full = raised, cap <= share * raised
+        words = F.sum("source_size") * float(recipe.volume) - F.sum(F.when(full, cap).otherwise(0))
+        weights = F.sum(F.when(~full, F.col("weight"))).cast("double")
+        raised = sources.agg(F.try_divide(words, weights)).first()[0]
+    target = F.least(cap.cast("double"), share * level).alias("target")
+    return sources.select("source", "source_size", share, target)
 
 
 def _draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -189,7 +184,9 @@ def _draws(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     counted = SlicedWindow(counts, ["source"], ["shard"]).apply(counts, end=running_sum(counts.n))
     numbers = F.explode(F.sequence(F.col("end") - F.col("n"), F.col("end") - 1)).alias("draw")
-    draws = _join(counted, sources, []).select("*", numbers)
+    # A count stands for many draws, which adaptive execution cannot tell from its size.
+    tasks = shuffle_partitions(sources.sparkSession)
+    draws = _join(counted, sources, []).repartition(tasks, "shard").select("*", numbers)
     seed, epoch, turn = F.lit(recipe.seed), _div(draws.draw, per_epoch), draws.draw % per_epoch
     # The short block at a source's end keeps its place, so that all draws before it are full.
     full = _div(size, length)
@@ -227,12 +224,12 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def _key(*columns: str) -> Column:
-    """Within a struct, a null source equals itself."""
-    return F.struct("source", *columns).alias("key")
+def _source_key() -> Column:
+    """The source as a join key, which unlike its name is never null."""
+    return F.concat_ws("=", F.lit(""), "source").alias("source_key")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``source``, which may be null, and ``keys``."""
-    right = right.select("*", _key(*keys)).drop("source", *keys)
-    return left.select("*", _key(*keys)).join(right, "key", how).drop("key")
+    left, right = (side.select("*", _source_key()) for side in (left, right))
+    return left.join(right.drop("source"), ["source_key", *keys], how).drop("source_key")
