@@ -8,6 +8,8 @@ import numpy as np
 _AXES, _BITS = 15, 4
 # The grid spans this many standard deviations, and is moved by up to this share of its width.
 _SPAN, _MAX_SHIFT = 8.0, 0.1
+# How many vectors of the sample stand in for queries while fitting.
+_FIT_QUERIES = 256
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -35,11 +37,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 class Curves:
     """Orderings in which vectors with a large inner product tend to lie close together.
 
-    An extra coordinate lifts all indexed vectors onto a sphere of ``radius``, and queries are
-    scaled onto it. There, the nearest point is the one with the largest inner product.
+    An extra coordinate lifts all vectors onto a sphere of ``radius``, where those of like direction
+    and length are close. A query's length does not alter its answer, so it is given ``query_norm``,
+    the usual length of a best match, which puts it among the vectors that it looks for.
     """
 
     radius: float
+    query_norm: float
     projections: np.ndarray
     offsets: np.ndarray
 
@@ -53,13 +57,15 @@ class Curves:
         widths = _SPAN * np.maximum(projected.std(axis=1, keepdims=True), 1e-9)
         shifts = random.uniform(-_MAX_SHIFT, _MAX_SHIFT, widths.shape)
         centres = projected.mean(axis=1, keepdims=True) / widths
-        return cls(radius, axes / widths, 0.5 + shifts - centres)
+        best_matches = sample[(sample[:_FIT_QUERIES] @ sample.T).argmax(axis=1)]
+        query_norm = np.median(np.linalg.norm(best_matches, axis=1))
+        return cls(radius, query_norm, axes / widths, 0.5 + shifts - centres)
 
     def keys(self, vectors: np.ndarray, indexed: np.ndarray) -> np.ndarray:
         """One key per curve for each vector, which is either ``indexed`` or a query."""
-        norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
-        points = _lift(vectors, np.where(indexed, self.radius, norms)[:, None])
-        places = points @ self.projections + self.offsets
+        norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+        scaled = np.where(indexed[:, None], vectors, vectors / norms * self.query_norm)
+        places = _lift(scaled, self.radius) @ self.projections + self.offsets
         cells = np.clip(places * 2**_BITS, 0, 2**_BITS - 1)
         return np.column_stack([hilbert_keys(curve.T.copy(), _BITS) for curve in cells])
 
