@@ -104,8 +104,9 @@ def format_chats(
 ) -> DataFrame:
     """Turn rows (``conv_id``, ``turn``, ``role``, ``text``) into formatted conversations.
 
-    Returns ``conv_id``, ``part`` (the turn number divided by ``part_turns``), ``text`` and
-    ``loss_spans``: the code points of that text to train on, from 0 and with the end excluded.
+    Returns ``conv_id``, ``part`` (the turn number divided by ``part_turns``), ``whole`` (whether
+    that is the only part), ``text`` and ``loss_spans``: the code points of that text to train on,
+    from 0 and with the end excluded.
 
     Null roles and texts are empty, and long texts stay whole. Repeated rows all stay. Rows with the
     same turn go by role and text; those without one come last, in a null part. The rows without an
@@ -113,21 +114,22 @@ def format_chats(
     """
     role, text = (F.coalesce(text_column(name), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / part_turns).cast("bigint").alias("part")
-    rows = turns.select(F.struct("conv_id").alias("chat"), part, "turn", role, text)
+    rows = turns.select("conv_id", part, "turn", role, text)
+    # A key that is never null lets the join use the partitioning of the grouping.
+    key = F.concat_ws(":", text_column("part"), F.lit(""), text_column("conv_id")).alias("key")
+    names = (F.first(name).alias(name) for name in ("conv_id", "part"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    firsts = rows.groupBy("chat").agg(F.struct("chat", F.min("part").alias("part")).alias("key"))
-    parts = (
-        rows.groupBy(F.struct("chat", "part").alias("key"))
-        .agg(in_order)
-        .join(firsts.select("key", F.lit(True).alias("opens")), "key", "left")
-    )
+    alone = F.min("part").eqNullSafe(F.max("part")) & F.count("part").isin(0, F.count("*"))
+    firsts = rows.groupBy("conv_id").agg(alone.alias("whole"), F.min("part").alias("part"))
+    parts = rows.groupBy(key).agg(*names, in_order).join(firsts.select(key, "whole"), "key", "left")
     result = pa.struct(arrow_schema(_FORMATTED))
 
     def assemble(turns: pa.Array, opens: pa.Array) -> pa.Array:
         return _assemble(turns, opens, template).cast(result)
 
-    formatted = F.arrow_udf(assemble, StructType.fromDDL(_FORMATTED))("turns", F.isnotnull("opens"))
-    return parts.select("key.chat.conv_id", "key.part", F.inline(F.array(formatted)))
+    formatted = F.arrow_udf(assemble, StructType.fromDDL(_FORMATTED))("turns", F.isnotnull("whole"))
+    whole = F.coalesce("whole", F.lit(False)).alias("whole")
+    return parts.select("conv_id", "part", whole, F.inline(F.array(formatted)))
 
 
 def parse_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -161,7 +163,8 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
     """Counts and SHA-256 digests of each conversation as read back, to check it against its source.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, and ``loss_sha256``
-    the masked texts. A digest is sequential, so a conversation's parts stream through one task.
+    the masked texts. A digest is sequential, so the parts of a conversation that has several stream
+    through one task. All other conversations stay where they are.
     """
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow = to_arrow_schema(schema)
@@ -172,13 +175,13 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
         while rows := list(islice(digests, _DIGEST_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return (
-        parse_chats(formatted, template)
-        .select("conv_id", "part", "turns", "loss_text", F.length("text").alias("chars"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-        .mapInArrow(digest, schema)
-    )
+    def digests_of(parts: DataFrame) -> DataFrame:
+        parsed = parse_chats(parts, template).withColumn("chars", F.length("text"))
+        return parsed.select("conv_id", "turns", "loss_text", "chars").mapInArrow(digest, schema)
+
+    together = formatted.where("NOT whole").repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return digests_of(formatted.where("whole")).union(digests_of(in_order))
 
 
 def _assemble(parts: pa.ListArray, opens: pa.Array, template: ChatTemplate) -> pa.StructArray:

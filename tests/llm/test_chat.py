@@ -8,7 +8,7 @@ import pytest
 from castlake.execution import small_frame
 from castlake.llm.chat import ChatTemplate, digest_chats, format_chats, parse_chats
 from tests.llm import corpus
-from tests.support import in_order, rows_of
+from tests.support import final_plan, in_order, rows_of
 
 OTHER_TEMPLATE = ChatTemplate(
     begin="«go»",
@@ -66,6 +66,14 @@ def test_hostile_turns_come_back_exactly_from_one_part_or_many(spark, template):
     assert rows_of(digest_chats(formatted, template)) == in_order(expected)
 
 
+def test_whole_conversations_are_grouped_in_one_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    formatted = format_chats(frame(spark, [(1, 1, "user", "a"), (2, None, "user", "b")]))
+    # The other two exchanges move only the numbers of the first parts.
+    assert final_plan(formatted).count("Exchange") == 3
+    assert rows_of(formatted, "conv_id", "whole") == [(1, True), (2, True)]
+
+
 def test_an_empty_table(spark):
     assert digest_chats(format_chats(frame(spark, []))).collect() == []
 
