@@ -12,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from castlake.catalogue import SPECS
 from castlake.execution import small_frame
@@ -93,6 +93,20 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
+@contextmanager
+def planned_writes() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that the block writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_and_write(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", plan_and_write)
+        yield plans
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 
