@@ -1,19 +1,21 @@
 """How central each actor is: by influence, and by distance from the best known."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.grouping import count_per_key
-from castlake.operators.joins import join_summary, repeated_lookup
-from castlake.operators.unions import union_all
-from castlake.sources.scratch import materialize
+from castlake.operators.joins import join_summary, narrow_to, repeated_lookup
+from castlake.sources.scratch import Scratch, materialize, scratch_folder
 
 # The name under which unnamed performers are credited. It is no person, and connects nobody.
 STAND_IN_NAME = "Uncredited Ensemble"
 
 _STEPS_PER_LINEAGE_CUT = 2
+_LINKS_PER_PART = 5_000_000
+_LEVEL = "actor_id bigint, nearest_actor_id bigint"
 
 
 def actor_influence(links: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -59,31 +61,41 @@ def actor_separation(links: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable actor's fewest shared-film steps from a start, and the lowest start that near.
 
     This is a breadth-first search from all starts at once, which goes on until it finds no one new.
-    Most actors are found in the first few steps. Their links are dropped whenever that halves the
-    actors left, so the many thin steps at the end read little.
+    The links are laid out once by actor and once by film, so that a thin level reads only its own.
+    Each level is a partition of one table.
     """
-    nearest = F.min("nearest_actor_id").alias("nearest_actor_id")
-    found = starts.selectExpr("actor_id", "actor_id AS nearest_actor_id")
-    levels = []
-    # The levels whose actors still have their links, and how many actors may pass before they go.
-    linked, until_drop = [], _linked_actors(links) / 2
-    for separation in count():
-        frontier = materialize(found).withColumn("separation", F.lit(separation))
-        levels.append(frontier)
-        size = frontier.count()
-        if size == 0:
-            return union_all(levels).select("actor_id", "separation", "nearest_actor_id")
-        if until_drop < 0:
-            links = materialize(links.join(union_all(linked), "actor_id", "left_anti"))
-            linked, until_drop = [], _linked_actors(links) / 2
-        linked.append(frontier)
-        until_drop -= size
-
-        films = links.join(frontier, "actor_id").groupBy("film_id").agg(nearest)
-        costars = join_summary(links, films, ["film_id"]).groupBy("actor_id").agg(nearest)
-        # A co-star of this level is in the one before, in this one, or new.
-        found = costars.join(union_all(linked[-2:]), "actor_id", "left_anti")
-
-
-def _linked_actors(links: DataFrame) -> int:
-    return links.agg(F.approx_count_distinct("actor_id")).first()[0]
+    spark, levels = links.sparkSession, scratch_folder(links.sparkSession, "levels")
+    with Scratch(spark) as scratch:
+        links = scratch.materialize(links.select("film_id", "actor_id"))
+        to_films = _Hop(links, "actor_id", "film_id", scratch)
+        to_casts = _Hop(links, "film_id", "actor_id", scratch)
+        found = starts.selectExpr("actor_id", "actor_id AS nearest_actor_id")
+        films = links.limit(0)
+        for separation in count():
+            found.write.parquet(level := f"{levels}/separation={separation}")
+            actors = spark.read.schema(_LEVEL).parquet(level)
+            if actors.isEmpty():
+                break
+            # Whatever a hop reaches is either new or was reached by the hop before last.
+            films = scratch.materialize(to_films(actors).join(films, "film_id", "left_anti"))
+            found = to_casts(films).join(actors, "actor_id", "left_anti")
+    reached = spark.read.schema(f"{_LEVEL}, separation int").parquet(levels)
+    return reached.select("actor_id", "separation", "nearest_actor_id")
+
+
+class _Hop:
+    """Follows links from their ``start`` to their ``end``. They are stored in parts by start."""
+
+    def __init__(self, links: DataFrame, start: str, end: str, scratch: Scratch):
+        parts = max(math.ceil(links.count() / _LINKS_PER_PART), 1)
+        self._start, self._end = start, end
+        self._part = F.pmod(F.xxhash64(start), F.lit(parts)).alias("part")
+        dealt, path = links.select("*", self._part), f"{scratch.path}/by-{start}"
+        in_order = dealt.hint("rebalance", "part").sortWithinPartitions("part", start)
+        in_order.write.partitionBy("part").parquet(path)
+        self._links = links.sparkSession.read.schema(dealt.schema).parquet(path)
+
+    def __call__(self, frontier: DataFrame) -> DataFrame:
+        links = narrow_to(self._links, frontier.select(self._part, self._start))
+        nearest = F.min("nearest_actor_id").alias("nearest_actor_id")
+        return links.join(frontier, self._start).groupBy(self._end).agg(nearest)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.execution import cached
+from castlake.functions.sql_text import identifier
 from castlake.session import shuffle_partitions
 
 # How many rows of one key make a block when each meets many rows, and when each meets one.
@@ -14,6 +15,10 @@ BLOCK_ROWS = 500
 LOOKUP_BLOCK_ROWS = 20_000
 _BLOCKS_PER_PARTITION = 4
 
+# Up to this many rows of 64-bit keys are listed in a scan's filter, and up to this many broadcast.
+MAX_LISTED_KEYS = 2_000
+MAX_BROADCAST_KEYS = 500_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,6 +33,22 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those ``rows`` that a join with ``wanted``, a frame of integer keys, would use.
+
+    A few keys become a filter, by which the scan skips folders, files and pages. More are
+    broadcast. Either way the join that follows shuffles only what it needs, not the whole table.
+    """
+    listed = wanted.take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        for column in wanted.columns:
+            keys = {f"{row[column]:d}L" for row in listed if row[column] is not None}
+            rows = rows.where(f"{identifier(column)} IN ({', '.join(sorted(keys)) or 'NULL'})")
+    elif wanted.count() <= MAX_BROADCAST_KEYS:
+        rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
 def join_in_blocks(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
     """A many-to-many join on ``key``, given in both sides' ``size`` about how many rows a key has.
 
@@ -65,9 +86,12 @@ def bridge_left_join(
 ) -> DataFrame:
     """Follow a many-to-many bridge, keeping left rows without links and links without a match.
 
-    The narrow bridge meets ``right`` first, so the columns of ``left`` are shuffled only once.
+    The narrow bridge meets ``right`` first. Spark cannot split a hot key on the right of an outer
+    join, so ``left`` meets its links in an inner join, and its rows without any are added.
     """
-    return left.join(bridge.join(right, right_key, "left"), left_key, "left")
+    linked = left.join(bridge.join(right, right_key, "left"), left_key)
+    unlinked = left.join(bridge.select(left_key).distinct(), left_key, "left_anti")
+    return linked.unionByName(unlinked, allowMissingColumns=True)
 
 
 def _deal(rows: DataFrame, key: str, size: str, block_rows: int) -> DataFrame:

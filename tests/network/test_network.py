@@ -5,7 +5,7 @@ import pytest
 from castlake.network import duckdb_sql, queries, standing
 from castlake.operators import joins
 from tests.odd_catalogue import write_catalogue
-from tests.support import assert_matches_sql, film, rows_of, table
+from tests.support import assert_matches_sql, film, final_plan, planned_writes, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +40,19 @@ def test_a_giant_cast_is_not_paired_up(spark, tmp_path):
     assert rows_of(pairs, "actor_id_a", "actor_id_b", "shared_films") == [(5, 6, 2)]
 
 
-def test_separation_follows_a_chain_and_the_lower_start_wins_a_tie(spark):
+def test_separation_follows_a_chain_and_the_lower_start_wins_a_tie(spark, monkeypatch):
+    monkeypatch.setattr(standing, "_LINKS_PER_PART", 5)
     links = table(spark, "film_actors", [(key, key + end) for key in range(12) for end in (0, 1)])
     starts = spark.range(0, 13, 12).toDF("actor_id")
     expected = [(key, min(key, 12 - key), 0 if key <= 6 else 12) for key in range(13)]
-    assert rows_of(standing.actor_separation(links, starts)) == expected
+    with planned_writes() as plans:
+        found = standing.actor_separation(links, starts)
+    assert rows_of(found) == expected
+    assert final_plan(found).count("FileScan") == 1
+
+    # A level reads only the parts and keys of its frontier, so the links are not shuffled again.
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    link_scans = [line for line in scans if ",part#" in line]
+    assert len(link_scans) >= 12
+    assert all("PartitionFilters: []" not in line for line in link_scans)
+    assert all("In(" in line or "EqualTo(" in line for line in link_scans)

@@ -13,7 +13,8 @@ def skewed(spark):
     return spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
 
 
-def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, configure):
+@pytest.fixture
+def small_partitions(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,10 +23,32 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
+
+
+def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, small_partitions):
     joined = joins.join_summary(skewed, count_per_key(skewed, ["key"], "size"), ["key"])
     assert "skew=true" in final_plan(joined)
 
 
+def test_a_hot_left_key_is_split_on_the_way_over_a_bridge(spark, small_partitions):
+    bridge = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    left, right = spark.range(-5, 500).toDF("key"), spark.range(900).selectExpr("id", "-id AS name")
+    joined = joins.bridge_left_join(left, bridge, right, "key", "id")
+    assert "skew=true" in final_plan(joined)
+    plain = left.join(bridge, "key", "left").join(right, "id", "left")
+    assert rows_of(joined) == rows_of(plain, *joined.columns)
+
+
+@pytest.mark.parametrize("listed, broadcast", [(9, 9), (1, 9), (1, 1)])
+def test_narrowing_keeps_every_row_that_the_join_needs(spark, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast)
+    wanted = spark.sql("VALUES (-3L), (4), (4), (NULL), (99) AS t(id)")
+    narrowed = joins.narrow_to(spark.range(-5, 5), wanted)
+    assert rows_of(narrowed.join(wanted, "id")) == [(-3,), (4,), (4,)]
+    assert narrowed.count() == (2 if broadcast == 9 else 10)
+
+
 def test_blocks_spread_a_large_key_and_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 5)
     left = spark.range(70).selectExpr("id DIV 60 AS key", "if(id < 60, 60, 10) AS size", "id AS a")
