@@ -1,10 +1,18 @@
 """Where tables are read from and written to: Parquet folders, databases and the warehouse."""
 
-from typing import Protocol
+from collections.abc import Collection, Mapping
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class KeyCounter(NamedTuple):
+    """The ``last`` key handed out for a generated ``column``. Its row may since have gone."""
+
+    column: str
+    last: int
+
+
 class Source(Protocol):
     """Anything that resolves table names: a Parquet folder, a database or a warehouse."""
 
@@ -12,3 +20,13 @@ class Source(Protocol):
 
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
+
+
+class ListedSource(Source, Protocol):
+    """A source that can tell what it holds, and so can be copied whole."""
+
+    def tables(self) -> Collection[str]:
+        """The names of all tables."""
+
+    def key_counters(self) -> Mapping[str, KeyCounter]:
+        """The counter of each table that has one."""

@@ -17,13 +17,12 @@ class KeyedTable:
     """A table with one current row per value of the non-null ``keys``.
 
     An upsert appends only the rows that changed, and reading picks the newest row of each key.
-    Once ``max_batches`` have piled up, the next upsert first folds the updates into one batch.
+    Updates that have piled up are folded together before the next is written.
     """
 
     warehouse: Warehouse
     name: str
     keys: Sequence[str]
-    max_batches: int = 32
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)
@@ -44,17 +43,17 @@ class KeyedTable:
         return self._newest(stored.join(wanted, wanted.columns, "left_semi")).drop(_WRITE_NO)
 
     def upsert(self, rows: DataFrame, batch: str | None = None, notes: Notes | None = None) -> None:
-        """Insert or overwrite ``rows``, one per key. Repeating the latest batch does nothing."""
-        write_no = 0
-        if self.exists():
-            version = self.warehouse.version(self.name)
-            if batch in version.batches:
-                return
-            if len(version.batches) >= self.max_batches:
-                self.warehouse.compact(self.name, self._newest)
-            write_no = version.number
+        """Insert or overwrite ``rows``, one per key. Repeating a batch does nothing."""
+        if self.warehouse.has_batch(self.name, batch):
+            return
+        self.warehouse.merge_small_batches(self.name, self._newest)
+        write_no = self.warehouse.version(self.name).number if self.exists() else 0
         self.warehouse.append(self.name, rows.withColumn(_WRITE_NO, F.lit(write_no)), batch, notes)
 
+    def keep_only(self, wanted: Column) -> None:
+        """Rewrite the table with those of its current rows for which ``wanted`` is true."""
+        self.warehouse.replace(self.name, self.read().where(wanted).withColumn(_WRITE_NO, F.lit(0)))
+
     def accumulate(
         self, increments: DataFrame, combine: Mapping[str, Callable[[str], Column]], batch: str
     ) -> None:

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.catalogue import SPECS
+from castlake.sources import KeyCounter
+from castlake.sources.files import Folder
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,13 @@ class ParquetFolder:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{table}.parquet")
 
+    def tables(self) -> list[str]:
+        names = Folder(self.spark, self.path).names()
+        return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+
+    def key_counters(self) -> dict[str, KeyCounter]:
+        return {}
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A catalogue table with its declared columns, which spares the job that infers them."""

@@ -13,23 +13,27 @@ and a batch that is already listed is not written again. Each table takes one wr
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castlake.execution import concurrently
 from castlake.functions.sql_text import identifier, literal
+from castlake.sources import KeyCounter
 from castlake.sources.files import Folder
 from castlake.sources.scratch import scratch_folder
 
 Notes = Mapping[str, Any]
+Merge = Callable[[DataFrame], DataFrame]
 
-# The note that holds the last key a table has handed out, where that may be above its highest row.
-KEY_COUNTER = "key_counter"
+# How many batches of like size are merged into one.
+MERGE_FAN_IN = 8
 
+_KEY_COLUMN, _KEY_COUNTER, _COUNTED_APPENDS = "key_column", "key_counter", "counted_appends"
 _REGISTERED = "registered"
 
 
@@ -44,12 +48,30 @@ class Version:
     Attributes:
         batches: The folder of each batch, oldest first.
         notes: Progress markers, which change in the same step as the rows they describe.
+        origin: The number of the version that last replaced all rows.
+        merged: How many appends each merged batch holds.
     """
 
     number: int
     schema: StructType
     batches: Mapping[str, str]
     notes: Notes
+    origin: int = 0
+    merged: Mapping[str, int] = field(default_factory=dict)
+
+    def appends(self, batches: Iterable[str] | None = None) -> int:
+        """How many writes the table, or some of its batches, holds. Merging does not alter it."""
+        return sum(self.merged.get(batch, 1) for batch in batches or self.batches)
+
+    def followed_by(self, **changes) -> "Version":
+        return replace(self, number=self.number + 1, **changes)
+
+
+def counter_notes(counter: KeyCounter | None, appends: int | None = None) -> Notes:
+    """Notes that store a key counter, which is known to cover the table's first ``appends``."""
+    if counter is None:
+        return {}
+    return {_KEY_COLUMN: counter.column, _KEY_COUNTER: counter.last, _COUNTED_APPENDS: appends}
 
 
 class Warehouse:
@@ -61,6 +83,7 @@ class Warehouse:
         self.root = self.folder.uri()
         self.namespace = namespace or f"castlake_{_digest(self.root)}"
         self._last_seen: dict[str, Version] = {}
+        self._partitions: dict[str, set[str]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, **tables: DataFrame) -> "Warehouse":
@@ -70,7 +93,7 @@ class Warehouse:
         return warehouse
 
     def tables(self) -> list[str]:
-        return [name for name in self.folder.names() if self.exists(name)]
+        return [name for name in self.folder.names() if name[0] != "_" and self.exists(name)]
 
     def exists(self, table: str) -> bool:
         return self._current(table) is not None
@@ -86,9 +109,28 @@ class Warehouse:
         version = self._current(table)
         return version.notes if version else {}
 
-    def has_batch(self, table: str, batch: str) -> bool:
+    def has_batch(self, table: str, batch: str | None) -> bool:
+        """Whether the table holds the rows of this batch, be it merged with others."""
         version = self._current(table)
-        return version is not None and batch in version.batches
+        if version is None or batch is None:
+            return False
+        return batch in version.batches or self.has_mark(_merged_mark(table, version, batch))
+
+    def last_key(self, table: str, column: str) -> int:
+        """The last key handed out. Rows are read only if the counter may not cover them all."""
+        version = self.version(table)
+        if version.notes.get(_COUNTED_APPENDS) == version.appends():
+            return version.notes[_KEY_COUNTER]
+        highest = self.read(table).agg(F.max(column)).first()[0]
+        known = (highest, version.notes.get(_KEY_COUNTER))
+        return max((key for key in known if key is not None), default=0)
+
+    def key_counters(self) -> dict[str, KeyCounter]:
+        return {
+            table: KeyCounter(column, self.last_key(table, column))
+            for table in self.tables()
+            if (column := self.notes(table).get(_KEY_COLUMN))
+        }
 
     def read(self, table: str, batches: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes do not alter the frame."""
@@ -101,13 +143,13 @@ class Warehouse:
 
     def create(self, table: str, schema: StructType, notes: Notes | None = None) -> None:
         """Drop the table if it exists, and create it empty."""
-        self._publish(table, self._current(table), schema, {}, notes or {})
+        self._publish(table, _new_origin(self._current(table), schema, {}, notes))
 
     def replace(self, table: str, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         previous = self._current(table)
         folder = self._write(table, rows)
-        self._publish(table, previous, rows.schema, {folder: folder}, notes or {})
+        self._publish(table, _new_origin(previous, rows.schema, {folder: folder}, notes))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables side by side."""
@@ -124,32 +166,38 @@ class Warehouse:
 
         Nothing happens if the table already has a batch named ``batch``.
         """
-        previous = self._current(table) or Version(0, rows.schema, {}, {})
-        if batch in previous.batches:
+        if self.has_batch(table, batch):
             return batch
+        previous = self._current(table) or Version(0, rows.schema, {}, {})
         if set(rows.columns) != set(previous.schema.names):
             raise ValueError(f"{table} has columns {previous.schema.names}, not {rows.columns}")
         folder = self._write(table, rows.selectExpr(*_casts(previous.schema)))
         batches = {**previous.batches, batch or folder: folder}
-        self._publish(
-            table, previous, previous.schema, batches, {**previous.notes, **(notes or {})}
-        )
+        notes = {**previous.notes, **(notes or {})}
+        self._publish(table, previous.followed_by(batches=batches, notes=notes))
         return batch or folder
 
     def append_all(self, tables: Mapping[str, DataFrame], batch: str | None = None) -> None:
         """Append to several independent tables side by side."""
         concurrently(self.spark, lambda table: self.append(table, tables[table], batch), tables)
 
-    def compact(
-        self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """Rewrite the small batches that followed the table's first load as a single one."""
-        version = self.version(table)
-        if len(version.batches) > 2:
-            first, *later = version.batches
-            folder = self._write(table, merge(self.read(table, later)))
-            batches = {first: version.batches[first], folder: folder}
-            self._publish(table, version, version.schema, batches, version.notes)
+    def compact(self, table: str, merge: Merge | None = None) -> None:
+        """Rewrite all batches that followed the table's first load as a single one."""
+        later = list(self.version(table).batches)[1:]
+        if len(later) > 1:
+            self._merge(table, later, merge)
+
+    def merge_small_batches(self, table: str, merge: Merge | None = None) -> None:
+        """Merge the newest batches whenever :data:`MERGE_FAN_IN` of like size have piled up.
+
+        Called before each append, this keeps the number of folders, and the number of times that a
+        row is written again, logarithmic in the number of appends.
+        """
+        while version := self._current(table):
+            newest = list(version.batches)[1:][-MERGE_FAN_IN:]
+            if len(newest) < MERGE_FAN_IN or len({version.appends([each]) for each in newest}) > 1:
+                return
+            self._merge(table, newest, merge)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of older versions and of stopped writes, for a retention job to remove."""
@@ -179,9 +227,11 @@ class Warehouse:
         name = self.catalog_name(table)
         files = self.catalog_name(f"{table}_files_{_digest(version.schema.simpleString())}")
         folders = {literal(folder): folder for folder in version.batches.values()}
+        known = self._partitions.get(files, ()) if self.spark.catalog.tableExists(files) else ()
         partitions = " ".join(
             f"PARTITION (batch_folder = {value}) LOCATION {self._location(table, folder)}"
             for value, folder in folders.items()
+            if value not in known
         )
         namespace = identifier(self.namespace)
         sql = self.spark.sql
@@ -192,6 +242,7 @@ class Warehouse:
         )
         if partitions:
             sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        self._partitions[files] = set(folders)
         sql(
             f"CREATE OR REPLACE VIEW {name} AS SELECT * EXCEPT (batch_folder) FROM {files}"
             f" WHERE batch_folder IN ({', '.join(folders) or 'NULL'})"
@@ -207,19 +258,24 @@ class Warehouse:
         rows.write.parquet(f"{self.root}/{table}/{folder}")
         return folder
 
-    def _publish(
-        self,
-        table: str,
-        previous: Version | None,
-        schema: StructType,
-        batches: Mapping[str, str],
-        notes: Notes,
-    ) -> None:
-        """Write the version after ``previous``. This fails if another writer got there first."""
-        number = previous.number + 1 if previous else 1
-        content = {"schema": schema.jsonValue(), "batches": batches, "notes": notes}
-        self.folder.write_text(_version_file(table, number), json.dumps(content))
-        self._last_seen[table] = Version(number, schema, batches, notes)
+    def _merge(self, table: str, newest: Sequence[str], merge: Merge | None) -> None:
+        """The names of merged batches live on as marks, so that the version file stays small."""
+        version, rows = self.version(table), self.read(table, newest)
+        folder = self._write(table, merge(rows) if merge else rows)
+        for batch in newest:
+            self.set_mark(_merged_mark(table, version, batch))
+        batches, merged = (
+            {batch: value for batch, value in listed.items() if batch not in newest}
+            for listed in (version.batches, version.merged)
+        )
+        batches[folder], merged[folder] = folder, version.appends(newest)
+        self._publish(table, version.followed_by(batches=batches, merged=merged))
+
+    def _publish(self, table: str, version: Version) -> None:
+        """Write the table's next version. This fails if another writer got there first."""
+        content = {**vars(version), "schema": version.schema.jsonValue()}
+        self.folder.write_text(_version_file(table, version.number), json.dumps(content))
+        self._last_seen[table] = version
         if self.has_mark(_REGISTERED) and self.spark.catalog.tableExists(self.catalog_name(table)):
             self.register(table)
 
@@ -232,11 +288,22 @@ class Warehouse:
             return None
         number = int(names[-1].removesuffix(".json"))
         content = json.loads(self.folder.read_text(_version_file(table, number)))
-        schema = StructType.fromJson(content["schema"])
-        self._last_seen[table] = Version(number, schema, content["batches"], content["notes"])
+        content.update(number=number, schema=StructType.fromJson(content["schema"]))
+        self._last_seen[table] = Version(**content)
         return self._last_seen[table]
 
 
+def _new_origin(
+    previous: Version | None, schema: StructType, batches: Mapping[str, str], notes: Notes | None
+) -> Version:
+    number = previous.number + 1 if previous else 1
+    return Version(number, schema, batches, notes or {}, origin=number)
+
+
+def _merged_mark(table: str, version: Version, batch: str) -> str:
+    return f"merged/{table}/{version.origin}/{hashlib.sha256(batch.encode()).hexdigest()}"
+
+
 def _version_file(table: str, number: int) -> str:
     return f"{table}/_versions/{number:010d}.json"
 
@@ -244,9 +311,9 @@ def _version_file(table: str, number: int) -> str:
 def _casts(schema: StructType, value: str | None = None) -> list[str]:
     """Select-list items that give each column, or ``value`` in its place, the schema's type."""
     return [
-        f"CAST({value or identifier(field.name)} AS {field.dataType.simpleString()})"
-        f" AS {identifier(field.name)}"
-        for field in schema
+        f"CAST({value or identifier(column.name)} AS {column.dataType.simpleString()})"
+        f" AS {identifier(column.name)}"
+        for column in schema
     ]
 
 

@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from castlake.sources import scratch
+from castlake.sources import KeyCounter, scratch
 from castlake.sources.keyed import KeyedTable
 from castlake.sources.probe import UnreadableTableError, probe_tables, require_readable
-from castlake.sources.warehouse import MissingTableError, Warehouse
+from castlake.sources.warehouse import MissingTableError, Warehouse, counter_notes
 from tests.support import rows_of, stopped_at
 
 
@@ -72,8 +72,29 @@ def test_a_registered_table_follows_every_write(spark, tmp_path):
     assert rows_of(spark.table(name)) == [(7,)]
 
 
-def test_keyed_table_keeps_the_newest_row_through_compaction(spark, warehouse):
-    table = KeyedTable(warehouse, "values", ["id"], max_batches=3)
+def test_a_compacted_batch_is_not_appended_again_until_the_table_is_replaced(spark, warehouse):
+    for batch in "abc":
+        warehouse.append("numbers", spark.range(1), batch)
+    warehouse.compact("numbers")
+    Warehouse(spark, warehouse.root).append("numbers", spark.range(1), "c")
+    assert warehouse.read("numbers").count() == 3
+    warehouse.create("numbers", spark.range(1).schema)
+    warehouse.append("numbers", spark.range(1), "c")
+    assert warehouse.read("numbers").count() == 1
+
+
+def test_a_counter_spares_the_scan_only_while_it_covers_every_append(spark, warehouse, monkeypatch):
+    warehouse.replace("numbers", spark.range(3), counter_notes(KeyCounter("id", 5), appends=1))
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "read")
+        assert warehouse.last_key("numbers", "id") == 5
+    warehouse.append("numbers", spark.range(9, 10))
+    assert warehouse.key_counters() == {"numbers": ("id", 9)}
+
+
+def test_keyed_table_keeps_the_newest_row_through_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("castlake.sources.warehouse.MERGE_FAN_IN", 3)
+    table = KeyedTable(warehouse, "values", ["id"])
     for step in range(5):
         rows = spark.range(step, step + 2).withColumn("step", F.lit(step))
         table.upsert(rows, f"batch-{step}", {"step": step})
