@@ -65,7 +65,7 @@ def null_audit(
 def payload_key_drift(requests: DataFrame) -> DataFrame:
     """Each entity's top-level keys and JSON types in valid bodies, and when they were sent."""
     known = requests.where(is_entity(*ENTITIES)).select("seq", "received_at", "entity", "payload")
-    members = strict_json.explode_members(known.distinct(), "payload")
+    members = strict_json.explode_members(known, "payload").drop("payload").distinct()
     required = [
         is_entity(entity) & F.col("key_name").isin(spec.supplied)
         for entity, spec in ENTITIES.items()

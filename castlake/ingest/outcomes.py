@@ -11,20 +11,30 @@ from pyspark.sql import functions as F
 from castlake.execution import concurrently
 from castlake.ingest.screening import Entities, is_entity, validate_records
 from castlake.operators import constraints
+from castlake.operators.joins import narrow_to
 from castlake.operators.unions import union_all
+from castlake.sources import KeyCounter
 from castlake.sources.scratch import Scratch
-from castlake.sources.warehouse import KEY_COUNTER, Warehouse
-
-# Up to this many requests, the 64-bit keys that they name are broadcast.
-MAX_BROADCAST_KEYS = 500_000
+from castlake.sources.warehouse import Notes, Warehouse, counter_notes
 
 
 class ValidatedBatch:
-    """Requests that were validated once and written to scratch space, to be read many times."""
+    """Requests that were validated once and written to scratch space, to be read many times.
+
+    Copies are dropped after validation, when a payload is left only where it may yet be rejected.
+
+    Attributes:
+        passing: How many requests of each entity passed.
+        counters: Once decided, the notes on its last key that go with each entity's new rows.
+    """
 
     def __init__(self, requests: DataFrame, entities: Entities, scratch: Scratch):
         self._entities, self._scratch = entities, scratch
-        self._rows = scratch.materialize(validate_records(requests, entities))
+        parents = is_entity(*(entity for entity, spec in entities.items() if spec.serial))
+        payload = F.when(F.isnotnull("reason") | ~parents, F.col("payload"))
+        validated = validate_records(requests, entities).withColumn("payload", payload)
+        self._rows = scratch.materialize(validated.dropDuplicates(["seq"]))
+        self.counters: dict[str, Notes] = {}
         counts = [F.count_if(_is_passing(entity)) for entity in entities]
         self.highest_seq, *passing = self._rows.agg(F.max("seq"), *counts).first()
         self.passing = {entity: count for entity, count in zip(entities, passing) if count}
@@ -47,9 +57,10 @@ class ValidatedBatch:
 
     def _with_new_keys(self, entity: str, stored: Warehouse) -> DataFrame:
         spec, rows = self._entities[entity], self._rows.where(_is_passing(entity))
-        highest = stored.read(spec.name).agg(F.max(spec.serial)).first()[0] or 0
-        last = max(highest, stored.notes(spec.name).get(KEY_COUNTER, highest))
-        return constraints.assign_keys(rows, spec.serial, "seq", last, self.passing[entity])
+        last, count = stored.last_key(spec.name, spec.serial), self.passing[entity]
+        appends = stored.version(spec.name).appends() + 1
+        self.counters[entity] = counter_notes(KeyCounter(spec.serial, last + count), appends)
+        return constraints.assign_keys(rows, spec.serial, "seq", last, count)
 
     def _with_keys_checked(
         self, entity: str, stored: Warehouse, arrivals: dict[str, DataFrame]
@@ -58,11 +69,7 @@ class ValidatedBatch:
         rows = requests = self._rows.where(_is_passing(entity))
 
         def stored_keys(table: str, named: DataFrame) -> DataFrame:
-            """A small batch picks its keys out of the table's scan, so that is never shuffled."""
-            keys = stored.read(table).select(named.columns)
-            if self.passing[entity] > MAX_BROADCAST_KEYS:
-                return keys
-            return keys.join(F.broadcast(named), named.columns, "left_semi")
+            return narrow_to(stored.read(table).select(named.columns), named)
 
         for column, parent, parent_column in spec.foreign_keys:
             parents = stored_keys(parent, requests.select(F.col(column).alias(parent_column)))

@@ -6,7 +6,7 @@ from castlake.catalogue import FILMS
 from castlake.ingest import monitoring, retention, screening
 from castlake.ingest.screening import ENTITIES, is_entity
 from castlake.ingest.service import IngestService
-from castlake.operators.constraints import accepted
+from castlake.operators.constraints import VERDICT, accepted
 from castlake.sources.parquet import read_named, read_table
 from castlake.sources.warehouse import Warehouse
 
@@ -14,19 +14,20 @@ from castlake.sources.warehouse import Warehouse
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request is a JSON object with the keys that its entity needs."""
     requests = read_table(spark, folder, "api_requests").select("seq", "entity", "payload")
-    return screening.parse_records(requests.distinct()).drop("payload")
+    return screening.parse_records(requests).drop("payload").distinct()
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: each request's typed values, or the reason and field that would reject it."""
     requests = read_table(spark, folder, "api_requests").select("seq", "entity", "payload")
-    return screening.validate_records(requests.distinct()).drop("payload")
+    return screening.validate_records(requests).drop("payload").distinct()
 
 
 def caller_fault_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Which callers send which kinds of invalid request, and in which field."""
-    requests = read_table(spark, folder, "api_requests").drop("received_at").distinct()
-    return monitoring.caller_fault_summary(screening.validate_records(requests))
+    validated = screening.validate_records(read_table(spark, folder, "api_requests"))
+    verdicts = validated.select("seq", "caller", "entity", *VERDICT).distinct()
+    return monitoring.caller_fault_summary(verdicts)
 
 
 def ingest_films(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,8 +28,9 @@ def purge_history(warehouse: Warehouse, retention_days: int = 90) -> DataFrame:
         since = F.date_from_unix_date(F.lit(first_day)).cast("timestamp_ntz")
         return warehouse.read(ARCHIVE).where(F.col("received_at") >= since)
 
-    warehouse.append(ARCHIVE, log.where(expired).distinct().join(archived(), "seq", "left_anti"))
-    warehouse.replace(LIVE, log.where(~expired).distinct())
+    old, recent = (log.where(age).dropDuplicates(["seq"]) for age in (expired, ~expired))
+    warehouse.append(ARCHIVE, old.join(archived(), "seq", "left_anti"))
+    warehouse.replace(LIVE, recent)
 
     places = {"log": log, "live": warehouse.read(LIVE), "archive": archived()}
     logged, live, moved = (F.count_if(F.col("place") == place) for place in places)

@@ -1,36 +1,23 @@
-"""Apply requests to the warehouse, each exactly once.
+"""Apply requests to the warehouse, each exactly once, by way of :mod:`castlake.ingest.journal`."""
 
-A batch touches several tables, and no write spans two. So its outcomes, generated keys included,
-are first written to one journal table, and the other tables are then filled from there. A run that
-stops in between is finished from the journal by the next, which never decides a request again.
-"""
-
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.execution import concurrently
+from castlake.ingest import journal
+from castlake.ingest.journal import JOURNALS, OUTCOMES, RETRIES
 from castlake.ingest.outcomes import ValidatedBatch
 from castlake.ingest.screening import ENTITIES, is_entity, tables_needed
-from castlake.operators.constraints import VERDICT, accepted, rejected
+from castlake.operators.constraints import VERDICT, accepted
 from castlake.schema import TableSpec
-from castlake.sources.keyed import KeyedTable
+from castlake.sources.load_state import require_settled
 from castlake.sources.probe import require_readable
 from castlake.sources.scratch import Scratch
 from castlake.sources.warehouse import Warehouse
 
-OUTCOMES = "request_outcomes"
-RETRIES = "link_retries"
-REJECTS = "rejected_requests"
-
-# A journal's notes: its highest seq, its last batch, and the entities that batch may add rows for.
-_HIGHEST_SEQ, _LAST_BATCH, _LAST_ENTITIES = "highest_seq", "last_batch", "last_entities"
-_REJECT_COLUMNS = ("seq", "entity", *VERDICT, "payload")
-
 
 class IngestService:
     """Inserts films, actors and links, or those of them named in ``entities``.
@@ -44,44 +31,42 @@ class IngestService:
         self.warehouse = warehouse
         require_readable(warehouse, tables_needed(entities))
         self._entities = {entity: self._as_stored(ENTITIES[entity]) for entity in entities}
-        self._rejects = KeyedTable(warehouse, REJECTS, ["seq"])
 
     def apply(self, requests: DataFrame, batch: str | None = None) -> None:
         """Append the good requests' rows and set the others aside. Known requests are skipped."""
-        self._finish_journals()
+        self._resume()
         if self.warehouse.has_batch(OUTCOMES, batch):
             return
         for_others = is_entity(*(entity for entity in ENTITIES if entity not in self._entities))
-        new = self._not_yet_decided(requests.where(~for_others.eqNullSafe(True))).distinct()
+        new = self._not_yet_decided(requests.where(~for_others.eqNullSafe(True)))
         with Scratch(self.warehouse.spark) as scratch:
             validated = ValidatedBatch(new, self._entities, scratch)
             if validated.highest_seq is None and self.warehouse.exists(OUTCOMES):
                 return
             outcomes = _journal_rows(validated.decide(self.warehouse))
-            self._record(OUTCOMES, validated, outcomes, batch)
-        self._finish_journals()
+            journal.record(self.warehouse, OUTCOMES, validated, outcomes, batch)
 
     def retry_links(self) -> DataFrame:
         """Try the links again that lacked a parent, and return each one's ``outcome``.
 
         Recovered links are appended, and marked as resolved among the rejects.
         """
-        self._finish_journals()
+        self._resume()
         waiting = self.rejects().where(
             is_entity("link") & (F.col("reason") == "foreign_key") & ~F.col("resolved")
         )
         requests = waiting.select("seq", "entity", "payload", F.struct(*VERDICT).alias("rejection"))
         with Scratch(self.warehouse.spark) as scratch:
             validated = ValidatedBatch(requests, {"link": self._entities["link"]}, scratch)
-            batch = self._record(RETRIES, validated, validated.decide(self.warehouse))
-        self._finish_journals()
+            outcomes = validated.decide(self.warehouse)
+            batch = journal.record(self.warehouse, RETRIES, validated, outcomes)
         outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
         return self.warehouse.read(RETRIES, [batch]).select("seq", "film_id", "actor_id", outcome)
 
     def compact(self) -> None:
-        """Merge the small batches that a stream leaves in each table. Run it between batches."""
-        self._finish_journals()
-        tables = [OUTCOMES, RETRIES, *(spec.name for spec in self._entities.values())]
+        """Merge all batches that ingestion has added to each table. Run it between batches."""
+        self._resume()
+        tables = [*JOURNALS, *(spec.name for spec in self._entities.values())]
         present = filter(self.warehouse.exists, tables)
         concurrently(self.warehouse.spark, self.warehouse.compact, present)
 
@@ -91,11 +76,11 @@ class IngestService:
 
     def rejects(self) -> DataFrame:
         """Each rejected request with its reason, field and payload, and whether it is resolved."""
-        return self._rejects.read()
+        return journal.rejects_table(self.warehouse).read()
 
     def accepted_any(self, entity: str, batch: str) -> bool:
-        """Whether the batch added a row for this entity."""
-        if not self.warehouse.has_batch(OUTCOMES, batch):
+        """Whether the batch that was just applied added a row for this entity."""
+        if batch not in self.warehouse.version(OUTCOMES).batches:
             return False
         outcomes = self.warehouse.read(OUTCOMES, [batch])
         return not accepted(outcomes).where(is_entity(entity)).isEmpty()
@@ -104,18 +89,13 @@ class IngestService:
         schema = self.warehouse.version(spec.name).schema
         return replace(spec, types={name: schema[name].dataType for name in spec.columns})
 
-    def _record(
-        self, journal: str, validated: ValidatedBatch, rows: DataFrame, batch: str | None = None
-    ) -> str:
-        seqs = [validated.highest_seq, self.warehouse.notes(journal).get(_HIGHEST_SEQ)]
-        highest = max((seq for seq in seqs if seq is not None), default=None)
-        batch = batch or uuid.uuid4().hex
-        notes = {_HIGHEST_SEQ: highest, _LAST_BATCH: batch, _LAST_ENTITIES: list(validated.passing)}
-        return self.warehouse.append(journal, rows, batch, notes)
+    def _resume(self) -> None:
+        require_settled(self.warehouse, tables_needed(ENTITIES))
+        journal.finish(self.warehouse)
 
     def _not_yet_decided(self, requests: DataFrame) -> DataFrame:
         """Only the end of the journal that overlaps the batch is read, and usually none does."""
-        highest = self.warehouse.notes(OUTCOMES).get(_HIGHEST_SEQ)
+        highest = journal.highest_seq(self.warehouse)
         if highest is None:
             return requests
         lowest = requests.agg(F.min("seq")).first()[0]
@@ -123,26 +103,6 @@ class IngestService:
             return requests
         return requests.join(self.outcomes().where(F.col("seq") >= lowest), "seq", "left_anti")
 
-    def _finish_journals(self) -> None:
-        self._finish(OUTCOMES, _new_rejects)
-        self._finish(RETRIES, _resolved_rejects)
-
-    def _finish(self, journal: str, rejects_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Carry a journal's last batch into the tables. Those before it are always finished."""
-        notes = self.warehouse.notes(journal)
-        batch = notes.get(_LAST_BATCH)
-        mark = f"{journal}/{batch}"
-        if batch is None or self.warehouse.has_mark(mark):
-            return
-        outcomes = self.warehouse.read(journal, [batch])
-        writes = [partial(self._rejects.upsert, rejects_of(outcomes))]
-        for entity in notes[_LAST_ENTITIES]:
-            spec = ENTITIES[entity]
-            rows = accepted(outcomes).where(is_entity(entity)).select(spec.columns)
-            writes.append(partial(self.warehouse.append, spec.name, rows))
-        concurrently(self.warehouse.spark, lambda write: write(batch), writes)
-        self.warehouse.set_mark(mark)
-
 
 def _journal_rows(outcomes: DataFrame) -> DataFrame:
     """Keep values only if accepted and the payload only if not, in the columns of all entities."""
@@ -154,12 +114,3 @@ def _journal_rows(outcomes: DataFrame) -> DataFrame:
         for name, kind in spec.types.items()
     }
     return outcomes.withColumns({**values, "payload": F.when(~is_accepted, F.col("payload"))})
-
-
-def _new_rejects(outcomes: DataFrame) -> DataFrame:
-    return rejected(outcomes).select(*_REJECT_COLUMNS, F.lit(False).alias("resolved"))
-
-
-def _resolved_rejects(retries: DataFrame) -> DataFrame:
-    recovered = accepted(retries).select("*", "rejection.*")
-    return recovered.select(*_REJECT_COLUMNS, F.lit(True).alias("resolved"))

@@ -190,7 +190,7 @@ class SlicedWindow:
 def consecutive_parts(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Split a log into at most ``parts`` stretches of its non-null ``order``, of similar size."""
     fractions = [part / parts for part in range(1, parts)]
-    cuts = sorted({int(cut) for cut in rows.approxQuantile(order, fractions, 0.01)})
+    cuts = sorted({int(cut) for cut in rows.approxQuantile(order, fractions, 0.03 / parts)})
     stretches, rest = [], rows
     for cut in cuts:
         stretches.append(rest.where(f"{identifier(order)} <= {cut}"))

@@ -5,13 +5,16 @@ the stored ones. A watermark would forget keys and so break their uniqueness.
 """
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from castlake.execution import small_frame
 from castlake.ingest.service import IngestService
+from castlake.operators.ordering import consecutive_parts
 from castlake.replication.changes import FilmReplica
 from castlake.streaming.runner import start_batches
 
@@ -27,16 +30,20 @@ def start_ingest(
     service: IngestService,
     rebuild: Callable[[], object] | None = None,
     interval: str | None = None,
+    max_requests: int | None = None,
 ) -> StreamingQuery:
     """Apply requests as they arrive, and call ``rebuild`` after each batch that added a film.
 
-    If batches follow ``seq`` order, the tables end up as after one batch of all requests.
+    If batches follow ``seq`` order, the tables end up as after one batch of all requests. A backlog
+    is applied in stretches of ``seq`` that hold about ``max_requests`` each. The tables merge their
+    small batches as they go, so a batch costs no more after months of running.
     """
 
     def handle(rows: DataFrame, batch: str) -> None:
-        service.apply(rows, batch)
-        if rebuild:
-            refresh_on_ingest(service, batch, rebuild)
+        for stretch, name in _stretches(rows, batch, max_requests):
+            service.apply(stretch, name)
+            if rebuild:
+                refresh_on_ingest(service, name, rebuild)
 
     return start_batches(requests, service.warehouse, "ingest", handle, interval)
 
@@ -58,6 +65,7 @@ def refresh_on_ingest(service: IngestService, batch: str, rebuild: Callable[[],
             log.exception("the models were not rebuilt after batch %s", batch)
             succeeded, error_text = False, f"{type(error).__name__}: {error}"
     status = [(batch, requested, succeeded, error_text)]
+    warehouse.merge_small_batches(REBUILDS)
     warehouse.append(REBUILDS, small_frame(warehouse.spark, status, _REBUILD_COLUMNS), batch)
 
 
@@ -70,3 +78,13 @@ def start_apply_changes(
         replica.apply(rows)
 
     return start_batches(changes, replica.warehouse, replica.table.name, handle, interval)
+
+
+def _stretches(rows: DataFrame, batch: str, size: int | None) -> Iterator[tuple[DataFrame, str]]:
+    """A stretch is named for its last request, so a replay that cuts elsewhere skips nothing."""
+    parts = math.ceil(rows.count() / size) if size else 1
+    if parts <= 1:
+        yield rows, batch
+        return
+    for stretch in consecutive_parts(rows, "seq", parts):
+        yield stretch, f"{batch}-through-{stretch.agg(F.max('seq')).first()[0]}"

@@ -1,9 +1,11 @@
 """The streaming jobs, fed with a folder's stored logs.
 
-Each log is replayed in several deliveries, with the job stopped and restarted between them. The
+Each log is replayed in several deliveries, with the job stopped and restarted once on the way. The
 result is read back from the tables that the job keeps.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.ingest.screening import ENTITIES, is_entity, tables_needed
@@ -26,7 +28,7 @@ DELIVERIES = 3
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the streamed requests add to the three tables, each with its request."""
     service = _ingest_service(spark, folder)
-    replay(_requests(spark, folder), lambda stream: start_ingest(stream, service))
+    replay(_requests(spark, folder), partial(start_ingest, service=service))
     added = {
         spec.name: accepted(service.outcomes())
         .where(is_entity(entity))
@@ -41,7 +43,7 @@ def refresh_on_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The published mart after the streamed requests, rebuilt whenever films came in."""
     service = _ingest_service(spark, folder)
     models = Models(service.warehouse).publish()
-    replay(_requests(spark, folder), lambda stream: start_ingest(stream, service, models.publish))
+    replay(_requests(spark, folder), partial(start_ingest, service=service, rebuild=models.publish))
     return models.read("film_ratings")
 
 
@@ -50,7 +52,7 @@ def stream_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     replica = FilmReplica(Warehouse.temporary(spark))
     replica.initialize(read_table(spark, folder, "films"))
     feed = consecutive_parts(read_table(spark, folder, "film_changes"), "change_id", DELIVERIES)
-    replay(feed, lambda stream: start_apply_changes(stream, replica))
+    replay(feed, partial(start_apply_changes, replica=replica))
     return replica.state()
 
 

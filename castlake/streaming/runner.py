@@ -1,6 +1,6 @@
 """What the streaming jobs share: the file source, the batch sink, and replay of a stored log."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from castlake.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from castlake.sources.files import Folder
 from castlake.sources.scratch import Scratch, scratch_folder
 from castlake.sources.warehouse import Warehouse
 
@@ -19,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_REPLAY_INTERVAL = "100 milliseconds"
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
@@ -64,17 +67,26 @@ def start_batches(
         )
 
 
-def replay(deliveries: Iterable[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed stored rows through a streaming job, as for a backfill.
+def replay(deliveries: Sequence[DataFrame], start: Callable[..., StreamingQuery]) -> None:
+    """Feed stored rows through a streaming job, which ``start`` makes of a stream and ``interval``.
 
-    Each delivery is written to an inbox, and the job is started from its checkpoint and runs until
-    it has caught up. So deliveries keep their order, however many files each of them takes.
+    Each delivery appears in the inbox at once, when the job has caught up. So it is one batch and
+    keeps its place, however many files it takes. Half-way, the job is stopped and started again
+    from its checkpoint.
     """
-    inbox = None
-    for rows in deliveries:
-        inbox = inbox or scratch_folder(rows.sparkSession, "inbox")
-        rows.write.mode("append").parquet(inbox)
-        start(read_inbox(rows.sparkSession, inbox, rows.schema)).awaitTermination()
+    spark, schema = deliveries[0].sparkSession, deliveries[0].schema
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    numbered, half = list(enumerate(deliveries)), (len(deliveries) + 1) // 2
+    for run in (numbered[:half], numbered[half:]):
+        inbox = read_inbox(spark, f"{folder.path}/inbox/*", schema)
+        query = start(inbox, interval=_REPLAY_INTERVAL)
+        try:
+            for number, rows in run:
+                rows.write.parquet(f"{folder.path}/next")
+                folder.move("next", f"inbox/{number}")
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
 
 @contextmanager

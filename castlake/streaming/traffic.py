@@ -57,7 +57,7 @@ class CallerSessions:
 
     Spark's session window would sort all requests of a caller in one task. But requests in the
     same slot of length ``gap`` always share a session, so each batch is first reduced to one row
-    per caller and slot. What is sorted per caller then grows with time, not with traffic.
+    per caller and slot. Those are sorted together with the stored sessions that they can reach.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)):
@@ -86,10 +86,20 @@ class CallerSessions:
             .withColumn("stored", F.lit(False))
         )
         if self._table.exists():
-            stored = _standing(self._table.lookup(calls.select("caller").distinct()))
+            stored = self._within_reach(calls)
             pieces = pieces.unionByName(stored.withColumn("stored", F.lit(True)))
         self._table.upsert(self._changed_sessions(pieces), batch)
 
+    def _within_reach(self, calls: DataFrame) -> DataFrame:
+        """The stored sessions at most one gap from the span of their caller's new calls."""
+        spans = calls.groupBy("caller").agg(
+            (F.min("received_at") - F.lit(self._gap)).alias("earliest"),
+            (F.max("received_at") + F.lit(self._gap)).alias("latest"),
+        )
+        stored = _standing(self._table.lookup(spans.select("caller")))
+        near = F.expr("session_end >= earliest AND session_start <= latest")
+        return stored.join(spans, "caller").where(near).select(stored.columns)
+
     def _changed_sessions(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces that lie close. Of the stored sessions, only those that grew are returned.
 

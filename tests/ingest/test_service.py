@@ -1,17 +1,20 @@
 import json
 import random
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from castlake.ingest import outcomes, retention
-from castlake.ingest.service import OUTCOMES, REJECTS, IngestService
+from castlake.ingest import queries, retention
+from castlake.ingest.journal import OUTCOMES, REJECTS
+from castlake.ingest.service import IngestService
+from castlake.operators import joins
 from castlake.sources.parquet import read_table
 from castlake.sources.probe import UnreadableTableError
 from castlake.sources.warehouse import Warehouse
 from tests.odd_catalogue import film_body, link_body
-from tests.support import at, film, rows_of, stopped_at, table
+from tests.support import at, film, final_plan, planned_writes, rows_of, stopped_at, table
 
 TABLES = ("films", "actors", "film_actors")
 
@@ -67,7 +70,8 @@ def state_of(service):
 
 def test_overlapping_batches_equal_one_request_at_a_time(spark, service, tiny_slices, monkeypatch):
     # The first batch's keys are few enough to broadcast, and the second's are not.
-    monkeypatch.setattr(outcomes, "MAX_BROADCAST_KEYS", 120)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 10)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 120)
     requests = list(random_log(300))
     for batch in (requests[:120] * 2, requests[100:]):
         service.apply(log_of(spark, batch[::-1]))
@@ -134,3 +138,12 @@ def test_services_for_different_entities_share_one_log(spark, service):
     for entity in ("film", "actor"):
         IngestService(service.warehouse, [entity]).apply(log)
     assert state_of(service) == ([1, 3, 4], [2, 3], [(1, 2)], [])
+
+
+def test_no_exchange_is_keyed_by_a_payload(spark, odd_folder):
+    reading = queries.parse_records, queries.caller_fault_summary, queries.payload_key_drift
+    with planned_writes() as plans:
+        for query in (*reading, queries.ingest_actors, queries.purge_history):
+            plans.append(final_plan(query(spark, odd_folder)))
+    keys = re.findall(r"hashpartitioning\(.*", "\n".join(plans))
+    assert keys and not any("payload" in key for key in keys)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from castlake.ingest.journal import OUTCOMES, REJECTS
 from castlake.ingest.screening import ENTITIES, tables_needed
 from castlake.ingest.service import IngestService
 from castlake.replication.changes import FilmReplica
@@ -119,3 +120,35 @@ def test_only_films_ask_for_a_rebuild_and_a_failed_one_keeps_them(
         (False, None, None),
         (True, False, "RuntimeError: no models today"),
     ]
+
+
+def test_a_long_stream_keeps_few_folders_and_restarts_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("castlake.sources.warehouse.MERGE_FAN_IN", 2)
+    warehouse.replace("actors", table(spark, "actors", [(100, "Stored")]))
+    view, service = warehouse.register("actors"), IngestService(warehouse, ["actor"])
+    applied, starts, apply = [], [], service.apply
+
+    def requests(*seqs):
+        rows = [(seq, at("01-01"), "app", "actor", f'{{"actor_name": "{seq}"}}') for seq in seqs]
+        return table(spark, "api_requests", rows)
+
+    def note_and_apply(rows, batch):
+        applied.append((rows.count(), batch))
+        apply(rows, batch)
+
+    def start(stream, interval):
+        starts.append(interval)
+        return ingestion.start_ingest(stream, service, interval=interval, max_requests=2)
+
+    monkeypatch.setattr(service, "apply", note_and_apply)
+    backlog = requests(*range(10, 2, -1))
+    replay([requests(1), requests(2), backlog, requests(11), requests(12)], start)
+    assert len(starts) == 2
+    assert [size for size, _ in applied] == [1, 1, 2, 2, 2, 2, 1, 1]
+    assert rows_of(spark.table(view))[1:] == [(100 + seq, str(seq)) for seq in range(1, 13)]
+    versions = [warehouse.version(name) for name in ("actors", OUTCOMES, REJECTS)]
+    assert all(len(version.batches) <= 5 < version.appends() for version in versions)
+
+    _, merged_batch = applied[1]
+    apply(requests(99), merged_batch)
+    assert [warehouse.version(name) for name in ("actors", OUTCOMES, REJECTS)] == versions
