@@ -74,15 +74,23 @@ FILM_ACTORS = TableSpec(
     ),
 )
 
-# In the three logs with an id, a row can be delivered twice; rows that share an id are equal.
+# In the logs with an id, a row can be delivered twice; rows that share an id are equal.
 API_REQUESTS = TableSpec(
     "api_requests",
     {"seq": KEY, "received_at": TIME, "caller": TEXT, "entity": TEXT, "payload": TEXT},
 )
 
-FILM_CHANGES = TableSpec(
-    "film_changes", {"change_id": KEY, "changed_at": TIME, "op": TEXT, **FILMS.types}
-)
+_CHANGE = {"change_id": KEY, "changed_at": TIME, "op": TEXT}
+FILM_CHANGES = TableSpec("film_changes", {**_CHANGE, **FILMS.types})
+ACTOR_CHANGES = TableSpec("actor_changes", {**_CHANGE, **ACTORS.types})
+FILM_ACTOR_CHANGES = TableSpec("film_actor_changes", {**_CHANGE, **FILM_ACTORS.types})
+
+# The log of each table that takes writes. One commit order runs through all three.
+CHANGE_LOGS = {
+    FILMS.name: FILM_CHANGES.name,
+    ACTORS.name: ACTOR_CHANGES.name,
+    FILM_ACTORS.name: FILM_ACTOR_CHANGES.name,
+}
 
 FILM_SCORES = TableSpec(
     "film_scores",
@@ -110,5 +118,6 @@ DUMP_LINES = TableSpec("dump_lines", {"line_no": KEY, "line_text": TEXT})
 SOURCE_SPECS = (USERS, FILMS, FILM_CATEGORY, ACTORS, FILM_ACTORS)
 SOURCE_TABLES = tuple(spec.name for spec in SOURCE_SPECS)
 
-_OTHER_SPECS = (API_REQUESTS, FILM_CHANGES, FILM_SCORES, DAILY_STATS, DEST_FILMS, DUMP_LINES)
-SPECS = {spec.name: spec for spec in SOURCE_SPECS + _OTHER_SPECS}
+_CHANGE_SPECS = (FILM_CHANGES, ACTOR_CHANGES, FILM_ACTOR_CHANGES)
+_OTHER_SPECS = (API_REQUESTS, FILM_SCORES, DAILY_STATS, DEST_FILMS, DUMP_LINES)
+SPECS = {spec.name: spec for spec in SOURCE_SPECS + _CHANGE_SPECS + _OTHER_SPECS}

@@ -2,19 +2,18 @@
 
 from collections.abc import Sequence
 
-from castlake.catalogue import SOURCE_TABLES
 from castlake.plans.mart import DEFAULT_TITLE
 from castlake.plans.views import Models
 from castlake.replication.full_copy import load_once
-from castlake.sources import Source
+from castlake.sources import ListedSource
 from castlake.sources.warehouse import Warehouse
 
 
 def load_and_transform(
-    source: Source,
+    source: ListedSource,
     warehouse: Warehouse,
     title: str = DEFAULT_TITLE,
-    tables: Sequence[str] = SOURCE_TABLES,
+    tables: Sequence[str] | None = None,
 ) -> Models:
     """Copy the source unless that was done before, then publish the models.
 

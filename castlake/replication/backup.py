@@ -7,10 +7,9 @@ A backup's data is a series of blocks, between which anything else may stand::
     \.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_SPECS
@@ -23,10 +22,12 @@ from castlake.operators.checks import status_of
 from castlake.operators.constraints import Rule
 from castlake.operators.ordering import SlicedWindow, fill_forward, row_number
 from castlake.operators.unions import stack_tables
+from castlake.replication.refill import refilling
 from castlake.schema import TableSpec
+from castlake.sources import KeyCounter
 from castlake.sources.files import Folder
 from castlake.sources.scratch import Scratch, materialize
-from castlake.sources.warehouse import KEY_COUNTER, Warehouse
+from castlake.sources.warehouse import Warehouse, counter_notes
 
 BAD_LINES = "bad_backup_lines"
 _BAD_LINE_COLUMNS = ("line_no", "table_name", *constraints.VERDICT, "line_text")
@@ -35,6 +36,8 @@ _BAD_LINE_COLUMNS = ("line_no", "table_name", *constraints.VERDICT, "line_text")
 _ANY_BLOCK = "COPY "
 _CATALOGUE_BLOCK = "COPY public."
 _END_OF_BLOCK = "\\."
+# The files with those two lines, whose names sort before and after the files that Spark writes.
+_HEAD_FILE, _TAIL_FILE = "head.txt", "tail.txt"
 # The start of a line that sets a key counter.
 _SET_COUNTER = "SELECT pg_catalog.setval"
 
@@ -44,7 +47,8 @@ def dump_database(
 ) -> None:
     """Write ``schema.sql``, ``data/<table>/*.txt`` and ``sequences.sql`` into a new folder.
 
-    Every data file is one whole block, so the files are written without a shuffle and can be
+    A table's files, in name order, are one block: the first and the last hold the lines that frame
+    it. So each table is read once and written without a shuffle, and its files of rows can be
     loaded side by side. Any failure raises, and leaves the backup without its ``sequences.sql``.
     """
     spark = tables[specs[0].name].sparkSession
@@ -52,10 +56,13 @@ def dump_database(
     folder.write_text("schema.sql", _schema_script(specs))
 
     def dump(spec: TableSpec) -> str:
-        rows = tables[spec.name]
-        _as_blocks(rows, spec).write.text(f"{path}/data/{spec.name}", lineSep="\n")
-        highest = rows.agg(F.max(spec.serial)).first()[0] if spec.serial else None
-        if highest is None:
+        keys, data = Observation(), f"data/{spec.name}"
+        rows = tables[spec.name].observe(keys, F.max(spec.serial or F.lit(None)).alias("highest"))
+        rows.select(copy_text.encode_line(spec.schema)).write.text(f"{path}/{data}", lineSep="\n")
+        head = f"{_CATALOGUE_BLOCK}{spec.name} ({', '.join(spec.columns)}) FROM stdin;"
+        folder.write_text(f"{data}/{_HEAD_FILE}", f"{head}\n")
+        folder.write_text(f"{data}/{_TAIL_FILE}", f"{_END_OF_BLOCK}\n")
+        if (highest := keys.get.get("highest")) is None:
             return ""
         return f"{_SET_COUNTER}('{_counter_name(spec)}', {highest}, true);\n"
 
@@ -141,7 +148,9 @@ def restore_dump(
     :data:`BAD_LINES`. With ``keep_line_no``, each row also tells which line it came from. The key
     counters are restored too, so the keys of deleted rows are not handed out again.
     """
-    notes = {table: {KEY_COUNTER: last} for table, last in key_counters(lines, specs).collect()}
+    serials = {spec.name: spec.serial for spec in specs}
+    found = key_counters(lines, specs).collect()
+    counters = {table: KeyCounter(serials[table], last) for table, last in found}
     with Scratch(warehouse.spark) as scratch:
         inside = block_lines(lines, [spec.name for spec in specs])
         decoded = scratch.materialize(_decode(inside, specs))
@@ -153,9 +162,10 @@ def restore_dump(
             for spec in specs
         }
         loads[BAD_LINES] = constraints.rejected(decoded).select(*_BAD_LINE_COLUMNS)
-        for table, rows in loads.items():
-            warehouse.create(table, rows.schema, notes.get(table))
-        warehouse.append_all(loads)
+        with refilling(warehouse, loads):
+            for table, rows in loads.items():
+                warehouse.create(table, rows.schema, counter_notes(counters.get(table)))
+            warehouse.append_all(loads)
 
 
 def verify_backup(
@@ -215,20 +225,6 @@ def _decode(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def _as_blocks(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows as lines, with a block's first and last line around those of each task."""
-    first = f"{_CATALOGUE_BLOCK}{spec.name} ({', '.join(spec.columns)}) FROM stdin;"
-
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"line": pa.string()})
-        yield pa.record_batch([[first]], schema)
-        yield from (batch.cast(schema) for batch in batches)
-        yield pa.record_batch([[_END_OF_BLOCK]], schema)
-
-    lines = rows.select(copy_text.encode_line(spec.schema).alias("line"))
-    return lines.mapInArrow(frame, "line string")
-
-
 def _counter_name(spec: TableSpec) -> str:
     return f"public.{spec.name}_{spec.serial}_seq"
 

@@ -28,7 +28,7 @@ SELECT 'film_category', row_number() OVER (ORDER BY category_id), film_ref, NULL
 FROM film_category LEFT JOIN new_films USING (film_id)
 WHERE {_fits("category_name", 50)} AND (film_id IS NULL OR film_ref IS NOT NULL)
 UNION ALL
-SELECT 'film_actors', NULL, film_ref, actor_ref, NULL
+SELECT DISTINCT 'film_actors', NULL, film_ref, actor_ref, NULL
 FROM film_actors JOIN new_films USING (film_id) JOIN new_actors USING (actor_id)
 """
 

@@ -230,6 +230,19 @@ DAILY_STATS = [
     ]
 ] + [(None,) * 7]
 
+ACTOR_CHANGES = [
+    (101, at("02-01"), "I", HUGE + 1, "Also New At The Source"),
+    (101, at("02-01"), "I", HUGE + 1, "Also New At The Source"),
+    (102, at("02-02"), "U", 2, AWKWARD_TEXT),
+    (103, at("02-03"), "D", HUGE + 40, None),
+]
+
+FILM_ACTOR_CHANGES = [
+    (104, at("02-04"), "D", 1, 1),
+    (105, at("02-05"), "I", 1, 1),
+    (106, at("02-06"), "I", HUGE + 1, 1),
+]
+
 TABLES = {
     "users": USERS,
     "films": FILMS,
@@ -240,6 +253,8 @@ TABLES = {
     "dump_lines": [(number**3 - 5, line) for number, line in enumerate(DUMP_LINES)],
     "dest_films": [(number * 7, *row) for number, row in enumerate(DEST_FILMS)],
     "film_changes": FILM_CHANGES,
+    "actor_changes": ACTOR_CHANGES,
+    "film_actor_changes": FILM_ACTOR_CHANGES,
     "film_scores": FILM_SCORES,
     "daily_stats": DAILY_STATS,
 }

@@ -18,12 +18,11 @@ def tables(spark, odd_folder):
 def test_a_backup_restores_to_the_same_rows(spark, warehouse, odd_folder, tables, tmp_path):
     path = tmp_path / "backup"
     backup.dump_database({name: rows.repartition(3) for name, rows in tables.items()}, str(path))
-    files = list(path.glob("data/actors/*.txt"))
-    assert len(files) == 3
-    for file in files:
-        lines = file.read_text().split("\n")
-        assert lines[0] == "COPY public.actors (actor_id, actor_name) FROM stdin;"
-        assert lines[-2:] == ["\\.", ""]
+    files = sorted(path.glob("data/actors/*.txt"))
+    assert len(files) == 3 + 2
+    first, *rows, last, end = "".join(file.read_text() for file in files).split("\n")
+    assert first == "COPY public.actors (actor_id, actor_name) FROM stdin;"
+    assert (len(rows), last, end) == (tables["actors"].count(), "\\.", "")
     assert "title varchar(255) NOT NULL" in (path / "schema.sql").read_text()
     assert f"'public.films_film_id_seq', {HUGE}," in (path / "sequences.sql").read_text()
 
@@ -35,6 +34,23 @@ def test_a_backup_restores_to_the_same_rows(spark, warehouse, odd_folder, tables
         backup.dump_database(tables, str(path))
 
 
+def test_a_dump_reads_each_row_once_and_takes_empty_tables(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    tables = {name: table(spark, name) for name in SOURCE_TABLES}
+    actors = table(spark, "actors", [(4, "Ada"), (9, "Bo")])
+    tables["actors"] = actors.mapInArrow(count_reads, actors.schema)
+    backup.dump_database(tables, str(tmp_path))
+    assert reads.value == 2
+    counters = (tmp_path / "sequences.sql").read_text()
+    assert counters == "SELECT pg_catalog.setval('public.actors_actor_id_seq', 9, true);\n"
+
+
 def test_a_failed_export_is_reported(tables, tmp_path):
     tables["actors"] = tables["actors"].withColumn("actor_name", F.raise_error("unreadable"))
     with pytest.raises(Exception, match="unreadable"):
