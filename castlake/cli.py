@@ -11,18 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castlake.catalogue import API_REQUESTS, SOURCE_TABLES
+from castlake.catalogue import API_REQUESTS, FILM_SCORES, SOURCE_TABLES
+from castlake.execution import small_frame
 from castlake.ingest.service import IngestService
-from castlake.plans.mart import DEFAULT_TITLE
+from castlake.plans.mart import DEFAULT_TITLE, extend_mart
 from castlake.plans.views import MODELS, Models
 from castlake.plans.workflow import load_and_transform
 from castlake.quality.suite import quality_report
 from castlake.replication import backup
 from castlake.replication.database_load import load_database_tables
 from castlake.replication.full_copy import replicate_database, stage_snapshot
+from castlake.replication.resync import resync_destination
 from castlake.replication.seeding import seed_database
 from castlake.session import build_session
-from castlake.sources import Source
+from castlake.sources import ListedSource
 from castlake.sources.database import Database
 from castlake.sources.parquet import ParquetFolder
 from castlake.sources.scratch import scratch_folder
@@ -51,7 +53,7 @@ _ARGUMENTS = {
     "--source": {"required": True, "help": "a folder of <table>.parquet, or a JDBC URL"},
     "--source-options": {"help": "a JSON file of Spark JDBC options, such as user and password"},
     "--connections": {"type": int, "default": 8, "help": "parallel reads per database table"},
-    "--copy": {"nargs": "+", "default": SOURCE_TABLES, "metavar": "TABLE", "help": "what to copy"},
+    "--copy": {"nargs": "+", "metavar": "TABLE", "help": "what to copy, instead of all tables"},
     "--destination": {"required": True, "help": "the JDBC URL of the database to load"},
     "--destination-options": {"help": "as --source-options, for the destination"},
     "--warehouse": {"required": True, "help": "the destination's folder"},
@@ -61,11 +63,14 @@ _ARGUMENTS = {
     "--requests": {"required": True, "help": "a folder of files with insert requests"},
     "--format": {"choices": ("parquet", "json"), "default": "parquet", "help": "of those files"},
     "--interval": {"help": "keep running and look for files this often, such as '30 seconds'"},
+    "--max-requests": {"type": int, "help": "apply a backlog in batches of about this size"},
+    "--extended": {"action": "store_true", "help": "test the mart with cast sizes and mean scores"},
     "--tables": {"required": True, "help": "a folder of <table>.parquet"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
 }
 _SOURCE = ("--source", "--source-options", "--connections")
 _WAREHOUSE = ("--warehouse", "--namespace")
+_REQUESTS = ("--requests", "--format")
 
 
 def named_queries() -> dict[str, Query]:
@@ -93,10 +98,16 @@ def _copy(spark: SparkSession, args: Namespace) -> None:
     replicate_database(_source(spark, args), _warehouse(spark, args), args.copy)
 
 
+def _resync(spark: SparkSession, args: Namespace) -> None:
+    """Catch up with the source and its change logs, keeping the rows that were ingested here."""
+    resync_destination(_source(spark, args), _warehouse(spark, args))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Copy the source into a relational database. Rows it would refuse go to the warehouse."""
     # The load reads each table several times, which a source database should be spared.
-    snapshot = stage_snapshot(_source(spark, args), scratch_folder(spark, "snapshot"))
+    path = scratch_folder(spark, "snapshot")
+    snapshot = stage_snapshot(_source(spark, args), path, SOURCE_TABLES)
     tables = {table: snapshot.read(table) for table in SOURCE_TABLES}
     database = _database(spark, args.destination, args.destination_options, args.connections)
     load_database_tables(tables, database, _warehouse(spark, args)).show()
@@ -127,8 +138,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Apply insert requests as their files arrive, and rebuild the models after new films."""
     warehouse = _warehouse(spark, args)
     requests = read_inbox(spark, args.requests, API_REQUESTS.schema, args.format)
-    rebuild = Models(warehouse, args.title).publish
-    start_ingest(requests, IngestService(warehouse), rebuild, args.interval).awaitTermination()
+    service, rebuild = IngestService(warehouse), Models(warehouse, args.title).publish
+    start_ingest(requests, service, rebuild, args.interval, args.max_requests).awaitTermination()
 
 
 def _retry_links(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +158,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _test(spark: SparkSession, args: Namespace) -> int:
     """Run the declared data tests. The exit status is 1 unless all of them pass."""
-    report = quality_report(spark, _models(spark, args).read)
+    models = _models(spark, args)
+
+    def read(table: str) -> DataFrame:
+        extended = args.extended and table == "film_ratings"
+        return _extended_mart(models) if extended else models.read(table)
+
+    report = quality_report(spark, read)
     report.show(report.count(), truncate=False)
     return 0 if report.where("status != 'pass'").isEmpty() else 1
 
@@ -166,15 +183,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS = {
     "run": (_run, (*_SOURCE, *_WAREHOUSE, "--copy", "--title")),
     "copy": (_copy, (*_SOURCE, *_WAREHOUSE, "--copy")),
+    "resync": (_resync, (*_SOURCE, *_WAREHOUSE)),
     "load": (_load, (*_SOURCE, "--destination", "--destination-options", *_WAREHOUSE)),
     "seed": (_seed, (*_SOURCE, *_WAREHOUSE)),
     "dump": (_dump, (*_SOURCE, "--backup")),
     "restore": (_restore, ("--backup", *_WAREHOUSE)),
-    "ingest": (_ingest, ("--requests", "--format", *_WAREHOUSE)),
-    "stream": (_stream, ("--requests", "--format", *_WAREHOUSE, "--title", "--interval")),
+    "ingest": (_ingest, (*_REQUESTS, *_WAREHOUSE)),
+    "stream": (_stream, (*_REQUESTS, *_WAREHOUSE, "--title", "--interval", "--max-requests")),
     "retry-links": (_retry_links, _WAREHOUSE),
     "compact": (_compact, _WAREHOUSE),
-    "test": (_test, (*_WAREHOUSE, "--title")),
+    "test": (_test, (*_WAREHOUSE, "--title", "--extended")),
     "show": (_show, ("name", *_WAREHOUSE, "--title", "--output")),
     "query": (_query, ("--tables", "--output")),
 }
@@ -202,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(spark: SparkSession, args: Namespace) -> Source:
+def _source(spark: SparkSession, args: Namespace) -> ListedSource:
     if not args.source.startswith("jdbc:"):
         return ParquetFolder(spark, args.source)
     return _database(spark, args.source, args.source_options, args.connections)
@@ -229,6 +247,14 @@ def _models(spark: SparkSession, args: Namespace) -> Models:
     return models if models.are_published() else models.publish()
 
 
+def _extended_mart(models: Models) -> DataFrame:
+    """Where the warehouse holds no users' scores, each film's mean is its own rating."""
+    scores = small_frame(models.spark, [], FILM_SCORES.schema.toDDL())
+    if models.warehouse.exists(FILM_SCORES.name):
+        scores = models.warehouse.read(FILM_SCORES.name)
+    return extend_mart(models.read("film_ratings"), models.read("film_actors"), scores)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

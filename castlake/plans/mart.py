@@ -40,10 +40,15 @@ def actor_count(films: DataFrame, links: DataFrame) -> DataFrame:
 def film_ratings_extended(
     films: DataFrame, links: DataFrame, actors: DataFrame, scores: DataFrame
 ) -> DataFrame:
-    """The mart with cast sizes and users' mean scores. An unscored film keeps its own rating."""
+    """The mart with cast sizes and users' mean scores."""
+    return extend_mart(describe_films(films, links, actors), links, scores)
+
+
+def extend_mart(mart: DataFrame, links: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add ``actor_count``, ``score_count`` and ``average_rating``; unscored, a film's own."""
     mean = F.coalesce("average_rating", F.col("user_rating").cast("double"))
     return (
-        actor_count(describe_films(films, links, actors), links)
+        actor_count(mart, links)
         .join(average_rating(scores), "film_id", "left")
         .fillna({"score_count": 0})
         .withColumn("average_rating", mean)
@@ -59,14 +64,3 @@ def film_credits(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataF
 def specific_movie(films: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
     """The films with exactly this title."""
     return films.where(F.col("title") == F.lit(title))
-
-
-def model_frames(films: DataFrame, links: DataFrame, actors: DataFrame) -> dict[str, DataFrame]:
-    """The three sources and the five models by name, for use without a warehouse or a catalog."""
-    sources = {"films": films, "actors": actors, "film_actors": links}
-    return {
-        **sources,
-        **{f"{name}_view": rows.select("*") for name, rows in sources.items()},
-        "film_ratings": film_ratings(films, links, actors),
-        "specific_movie": specific_movie(films),
-    }

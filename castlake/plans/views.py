@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from castlake.functions.labels import rating_category_sql
 from castlake.functions.sql_text import literal
 from castlake.plans.mart import DEFAULT_TITLE
+from castlake.sources import Source
 from castlake.sources.warehouse import Warehouse
 
 # The warehouse table behind each logical source name.
@@ -67,3 +68,16 @@ class Models:
         if table in self.sources:
             return self.warehouse.read(self.sources[table])
         return self.spark.table(self.warehouse.catalog_name(table))
+
+
+def build_in_place(source: Source, title: str = DEFAULT_TITLE) -> dict[str, DataFrame]:
+    """The sources, and over them the very models that :class:`Models` publishes, by name.
+
+    This needs no warehouse and no catalog, so models can be tested without copying a row.
+    """
+    frames = {name: source.read(table) for name, table in SOURCES.items()}
+    values = {"title": ":title", "rating_category": rating_category_sql()}
+    for model, definition in MODELS.items():
+        query = definition.format(**{name: f"{{{name}}}" for name in frames}, **values)
+        frames[model] = source.spark.sql(query, {"title": title}, **frames)
+    return frames

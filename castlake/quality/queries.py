@@ -7,9 +7,9 @@ from castlake.catalogue import FILMS, SOURCE_TABLES
 from castlake.functions.labels import rating_category
 from castlake.operators import checks
 from castlake.operators.unions import stack_tables, union_all
-from castlake.plans.mart import model_frames
+from castlake.plans.views import build_in_place
 from castlake.quality import profiling, repair, suite
-from castlake.sources.parquet import read_named, read_table, read_tables
+from castlake.sources.parquet import ParquetFolder, read_named, read_table, read_tables
 from castlake.sources.warehouse import Warehouse
 
 # Keys, and columns that are often taken for keys.
@@ -42,8 +42,7 @@ JOIN_COLUMNS = {
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The failures and status of every declared test on the sources and the models."""
-    models = model_frames(*read_tables(spark, folder, "films", "film_actors", "actors"))
-    return suite.quality_report(spark, models.__getitem__)
+    return suite.quality_report(spark, build_in_place(ParquetFolder(spark, folder)).__getitem__)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

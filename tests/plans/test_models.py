@@ -1,9 +1,9 @@
 import pytest
 
 from castlake.plans import documents, mart, stored_mart
-from castlake.plans.views import MODELS, SOURCES, Models
+from castlake.plans.views import MODELS, SOURCES, Models, build_in_place
 from castlake.plans.workflow import load_and_transform
-from castlake.replication.full_copy import INITIALIZED
+from castlake.sources.load_state import is_initialized
 from castlake.sources.parquet import ParquetFolder, read_named, read_table, read_tables
 from tests.odd_catalogue import AWKWARD_TEXT
 from tests.support import at, film, final_plan, rows_of, stopped_at, table
@@ -35,7 +35,7 @@ def test_unused_casts_are_not_listed(tables):
 def test_views_equal_the_frames(spark, warehouse, odd_folder, tables):
     warehouse.replace_all(read_named(spark, odd_folder, *SOURCES))
     models = Models(warehouse).publish()
-    for name, frame in mart.model_frames(*tables).items():
+    for name, frame in build_in_place(ParquetFolder(spark, odd_folder)).items():
         assert models.read(name).dtypes == frame.dtypes
         assert rows_of(models.read(name)) == rows_of(frame)
     assert models.read("film_ratings").collect() == mart.film_ratings(*tables).collect()
@@ -60,7 +60,7 @@ def test_no_model_is_built_after_a_failed_copy(spark, warehouse, odd_folder):
     source = ParquetFolder(spark, odd_folder)
     with stopped_at("actors"):
         load_and_transform(source, warehouse)
-    assert not warehouse.has_mark(INITIALIZED)
+    assert not is_initialized(warehouse)
     assert not any(spark.catalog.tableExists(warehouse.catalog_name(name)) for name in MODELS)
     assert load_and_transform(source, warehouse).are_published()
 

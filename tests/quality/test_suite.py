@@ -3,17 +3,19 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from castlake.catalogue import FILMS
-from castlake.plans.mart import film_ratings_extended, model_frames
+from castlake.plans.mart import film_ratings_extended
+from castlake.plans.views import build_in_place
 from castlake.quality import repair
 from castlake.quality.suite import EqualRowcount, NotNull, Unique, quality_report
 from castlake.sources.parquet import read_table
 from tests.support import film, rows_of, table
 
 
-def test_a_clean_catalogue_lacks_only_the_extended_columns(spark):
+def test_a_clean_catalogue_lacks_only_the_extended_columns(spark, warehouse):
     films = table(spark, "films", [film(1)])
     links, actors = table(spark, "film_actors", [(1, 1)]), table(spark, "actors", [(1, "Ada")])
-    models = model_frames(films, links, actors)
+    warehouse.replace_all({"films": films, "film_actors": links, "actors": actors})
+    models = build_in_place(warehouse)
     report = quality_report(spark, models.__getitem__).collect()
     assert Counter(row.status for row in report) == {"pass": 24, "error": 2}
 

@@ -5,8 +5,8 @@ import pytest
 from castlake.cli import main
 from castlake.sources.embedded import embedded_database
 from castlake.sources.warehouse import Warehouse
-from tests.odd_catalogue import FILMS
-from tests.support import rows_of
+from tests.odd_catalogue import FILMS, write_catalogue
+from tests.support import film, rows_of
 
 
 def test_from_a_source_to_a_tested_mart(spark, odd_folder, tmp_path, capsys):
@@ -23,6 +23,13 @@ def test_from_a_source_to_a_tested_mart(spark, odd_folder, tmp_path, capsys):
     assert "relationships" in printed and "Dunkirk" in printed
 
 
+def test_clean_data_passes_all_tests_of_the_extended_mart(spark, tmp_path):
+    source = write_catalogue(tmp_path, films=[film(1)], actors=[(1, "Ada")], film_actors=[(1, 1)])
+    destination = ["--warehouse", str(tmp_path / "warehouse")]
+    main(["run", "--source", source, *destination], spark)
+    assert main(["test", "--extended", *destination], spark) == 0
+
+
 def test_a_seeded_catalogue_takes_streamed_json_lines(spark, odd_folder, tmp_path):
     destination = ["--warehouse", str(tmp_path / "warehouse")]
     inbox = tmp_path / "inbox"
