@@ -1,13 +1,11 @@
 """Held-out rows, and how a model does on them."""
 
-import logging
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 _HELD_OUT_EVERY = 5
 
 
@@ -19,11 +17,24 @@ class Evaluation(NamedTuple):
     baseline: float | None
     test_rows: int
 
+    def __str__(self) -> str:
+        return "{}: {} against a baseline of {} on {} held-out rows".format(*self)
+
 
 class Predictions(NamedTuple):
     rows: DataFrame
     evaluation: Evaluation
 
+    def reported(self) -> DataFrame:
+        """Print the evaluation to standard error, and attach it to the rows' last column.
+
+        That is the prediction, so wherever it is stored, its comment tells how good it is.
+        """
+        print(self.evaluation, file=sys.stderr)
+        figures = {"comment": str(self.evaluation), **self.evaluation._asdict()}
+        known = {name: value for name, value in figures.items() if value is not None}
+        return self.rows.withMetadata(self.rows.columns[-1], known)
+
 
 def is_held_out(key: str) -> Column:
     """Whether a row is kept from training. It depends on the key alone, so it never changes."""
@@ -31,8 +42,6 @@ def is_held_out(key: str) -> Column:
 
 
 def evaluate(test_rows: DataFrame, measure: str, model: Column, baseline: Column) -> Evaluation:
-    """Compute and log the two aggregates."""
+    """Compute the two aggregates."""
     figures = test_rows.agg(model.cast("double"), baseline.cast("double"), F.count("*")).first()
-    evaluation = Evaluation(measure, *figures)
-    log.info("%s: %s against a baseline of %s on %d held-out rows", *evaluation)
-    return evaluation
+    return Evaluation(measure, *figures)

@@ -2,34 +2,35 @@
 
 Both models are ridge regressions on yes-or-no traits, such as a category or a span of years. Each
 trait has a weight of its own, so no effect needs to be linear, and a missing value is one more
-trait. Spark solves such a model from one pass over the films.
+trait. The weights are a table that is fitted by sweeps of joins and sums, so there may be any
+number of traits.
 """
 
-from collections.abc import Callable, Sequence
+import math
 from decimal import Decimal
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalogue import PRICE
+from castlake.execution import small_frame
 from castlake.functions.labels import rating_category
 from castlake.functions.numbers import floor_to
 from castlake.functions.text import folded
 from castlake.learning.evaluation import Predictions, evaluate, is_held_out
-from castlake.operators.grouping import count_per_key
-from castlake.sources.scratch import materialize
+from castlake.operators.joins import join_summary
+from castlake.sources.scratch import Scratch, materialize
 
-# Only the commonest traits get a weight. This bounds what is collected to solve the model.
-MAX_TRAITS = 1_000
+# Polyak's heavy-ball method. At this step and momentum a sweep about halves what is left to learn.
+_SWEEPS, _STEP, _MOMENTUM = 6, 2.0, 0.25
+# Each trait counts as having this many more films, on which it had no effect.
+_SHRINKAGE = 0.25
 
-_PENALTY = 0.001
 _YEARS_PER_TRAIT = 3
 _PRICE_STEPS_PER_DOUBLING = 4
 
 _PRICE_RANGE = (Decimal("0.01"), Decimal("999.99"))
-# A price more than this many times off its first estimate is taken for a typing error.
+# A price more than this many times off its rough estimate is taken for a typing error.
 _OUTLIER_FACTOR = 3
 
 # What is answered when there is no film to learn from.
@@ -39,20 +40,19 @@ _FALLBACK_PRICE, _FALLBACK_SCORE = 10.0, 3.0
 def estimate_missing_prices(films: DataFrame, categories: DataFrame) -> Predictions:
     """Every film's ``split`` and ``estimated_price``. A price that is not positive is missing.
 
-    The logarithm of the price is fitted twice, the second time without the outliers of the first.
+    The logarithm of the price is fitted.
     """
     price = F.col("price")
-    traits = [_trait("score", F.floor(F.col("user_rating") * 2))]
-    examples = _examples(films, categories, traits, _split(price > 0, "unpriced"))
+    examples = films.withColumn("split", _split(price > 0, "unpriced"))
     training = examples.where(F.col("split") == "train").withColumn("label", F.log(price))
-    fallback = F.log(F.lit(_FALLBACK_PRICE))
-    rough = _fit(training, fallback)(training)
-    plausible = rough.where(F.exp(F.abs(F.col("label") - F.col("fitted"))) < _OUTLIER_FACTOR)
-    predict = _fit(plausible.drop("fitted"), fallback)
+    traits = _traits(films, categories, _trait("score", F.floor(F.col("user_rating") * 2)))
+    fitted = _fit(traits, training, math.log(_FALLBACK_PRICE), math.log(_OUTLIER_FACTOR))
 
     lowest, highest = (F.lit(bound) for bound in _PRICE_RANGE)
     estimate = F.least(F.greatest(F.exp("fitted"), lowest), highest).cast(PRICE)
-    rows = predict(examples).select("film_id", "split", "price", estimate.alias("estimated_price"))
+    rows = examples.join(fitted, "film_id").select(
+        "film_id", "split", "price", estimate.alias("estimated_price")
+    )
     usual_price = training.agg(_median(price)).first()[0]
     evaluation = evaluate(
         rows.where(F.col("split") == "test"),
@@ -69,10 +69,11 @@ def predict_rating_category(films: DataFrame, categories: DataFrame) -> Predicti
     The bands are ordered, so the score itself is fitted, and the fitted score is banded.
     """
     scored = F.isnotnull("user_rating")
-    traits = [_trait("price", F.floor(F.log2("price") * _PRICE_STEPS_PER_DOUBLING))]
-    examples = _examples(films, categories, traits, _split(scored, "unscored"))
+    examples = films.withColumn("split", _split(scored, "unscored"))
     training = examples.where(F.col("split") == "train").withColumn("label", F.col("user_rating"))
-    rows = _fit(training, F.lit(_FALLBACK_SCORE))(examples).select(
+    price_step = _trait("price", F.floor(F.log2("price") * _PRICE_STEPS_PER_DOUBLING))
+    fitted = _fit(_traits(films, categories, price_step), training, _FALLBACK_SCORE)
+    rows = examples.join(fitted, "film_id").select(
         "film_id",
         "split",
         F.when(scored, rating_category()).alias("actual_category"),
@@ -95,48 +96,50 @@ def _split(is_known: Column, otherwise: str) -> Column:
 
 
 def _trait(kind: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(kind), value)
+    return F.xxhash64(F.lit(kind), value)
 
 
 def _median(value: Column) -> Column:
     return F.percentile_approx(value, 0.5)
 
 
-def _examples(
-    films: DataFrame, categories: DataFrame, more_traits: Sequence[Column], split: Column
-) -> DataFrame:
-    """The films with their ``split`` and their traits as a vector of ``features``."""
-    own = [
-        _trait("years", floor_to(F.year("release_date"), _YEARS_PER_TRAIT)),
-        _trait("certificate", folded("rating")),
-        *more_traits,
-    ]
+def _traits(films: DataFrame, categories: DataFrame, other_trait: Column) -> DataFrame:
+    """One row for each ``film_id`` and ``trait`` that it has."""
+    years = _trait("years", floor_to(F.year("release_date"), _YEARS_PER_TRAIT))
+    own = F.array(years, _trait("certificate", folded("rating")), other_trait)
     category = folded("category_name")
     # The category that was entered first says more about a film than those added later.
     main_category = _trait("main category", F.min_by(category, "category_id"))
-    traits = (
-        films.select("film_id", F.explode(F.array(*own)).alias("trait"))
-        .union(categories.select("film_id", _trait("category", category)))
+    return (
+        films.select("film_id", F.explode(own).alias("trait"))
+        .union(categories.select("film_id", _trait("category", category)).distinct())
         .union(categories.groupBy("film_id").agg(main_category))
     )
-    commonest = count_per_key(traits, ["trait"], "films").orderBy(F.desc("films"), "trait")
-    vocabulary = sorted(row.trait for row in commonest.take(MAX_TRAITS)) or ["none"]
-    lists = traits.where(F.col("trait").isin(vocabulary)).groupBy("film_id")
-    described = films.join(lists.agg(F.collect_set("trait").alias("traits")), "film_id", "left")
-    described = described.select(
-        "film_id",
-        "price",
-        "user_rating",
-        split.alias("split"),
-        F.coalesce("traits", F.array()).alias("traits"),
-    )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features")
-    return materialize(vectorizer.transform(described).drop("traits"))
 
 
-def _fit(training: DataFrame, fallback: Column) -> Callable[[DataFrame], DataFrame]:
-    """Learn ``label``, and return the function that adds its estimate as ``fitted``."""
-    if training.isEmpty():
-        return lambda rows: rows.withColumn("fitted", fallback)
-    regression = LinearRegression(solver="normal", regParam=_PENALTY, predictionCol="fitted")
-    return regression.fit(training).transform
+def _fit(
+    traits: DataFrame, training: DataFrame, fallback: float, max_error: float = math.inf
+) -> DataFrame:
+    """Learn the ``label`` of the training films, and give every film its ``fitted`` value.
+
+    In a sweep, each film's error is shared among its traits. Once half of the sweeps have made a
+    rough model, a film that is more than ``max_error`` off has no say.
+    """
+    labels = training.select("film_id", F.col("label").cast("double"))
+    mean = labels.agg(F.coalesce(F.avg("label"), F.lit(fallback))).first()[0]
+    error, weight = F.first("label") - mean - F.sum("weight"), F.first("weight")
+    pull = (F.sum("error") - _SHRINKAGE * weight) / (F.sum("traits") + _SHRINKAGE)
+    step = _STEP * pull + _MOMENTUM * F.first("step")
+
+    with Scratch(traits.sparkSession) as scratch:
+        traits = scratch.materialize(traits.join(labels, "film_id", "left"))
+        weights = small_frame(traits.sparkSession, [], "trait bigint, weight double, step double")
+        for sweep in range(_SWEEPS):
+            limit = max_error if 2 * sweep >= _SWEEPS else math.inf
+            heeded = F.when(F.abs(error) <= limit, error).otherwise(0).alias("error")
+            weighed = traits.dropna().join(weights, "trait", "left").fillna(0)
+            errors = weighed.groupBy("film_id").agg(heeded, F.count("*").alias("traits"))
+            blamed = join_summary(weighed, errors, ["film_id"]).groupBy("trait")
+            weights = scratch.materialize(blamed.agg(weight + step, step).toDF(*weights.columns))
+        fitted = (F.zeroifnull(F.sum("weight")) + mean).alias("fitted")
+        return materialize(traits.join(weights, "trait", "left").groupBy("film_id").agg(fitted))

@@ -1,4 +1,4 @@
-"""The learnt models, run over a folder of catalogue tables. Their test figures are logged."""
+"""The learnt models, run over a folder of catalogue tables. Each reports its test figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +11,19 @@ from castlake.sources.warehouse import Warehouse
 
 def estimate_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed price for every film, meant for those whose price is missing or not positive."""
-    return films.estimate_missing_prices(*read_tables(spark, folder, "films", "film_category")).rows
+    tables = read_tables(spark, folder, "films", "film_category")
+    return films.estimate_missing_prices(*tables).reported()
 
 
 def predict_rating_category(spark: SparkSession, folder: str) -> DataFrame:
     """A likely score band for every film, so that the unscored need not all count as poor."""
-    return films.predict_rating_category(*read_tables(spark, folder, "films", "film_category")).rows
+    tables = read_tables(spark, folder, "films", "film_category")
+    return films.predict_rating_category(*tables).reported()
 
 
 def predict_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each held-out score beside the one predicted for its user and film."""
-    return scores.predict_scores(read_table(spark, folder, "film_scores")).rows
+    return scores.predict_scores(read_table(spark, folder, "film_scores")).reported()
 
 
 def recommend_films(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,27 @@ def test_prices(spark, folder):
     assert rows_of(again.drop("price")) == rows_of(rows.drop("price"))
 
 
+def test_thousands_of_categories_each_set_their_price(spark):
+    keys, kinds = spark.range(1, 30_006), 6001
+    catalogue = keys.selectExpr(
+        "id AS film_id",
+        "DATE '2020-01-01' AS release_date",
+        "'ALL' AS rating",
+        "4.0 AS user_rating",
+        f"CAST(1 + pmod(hash(id % {kinds}), 40) AS DECIMAL(5, 2)) AS price",
+    )
+    name = f"concat('kind ', id % {kinds}) AS category_name"
+    categories = keys.selectExpr("id AS category_id", "id AS film_id", name)
+    _, evaluation = films.estimate_missing_prices(catalogue, categories)
+    assert evaluation.model < 0.5 and evaluation.baseline >= 9
+
+
+def test_a_query_reports_its_error_beside_the_baseline(spark, odd_folder, capsys):
+    figures = queries.predict_scores(spark, odd_folder).schema["predicted_score"].metadata
+    assert f"{figures['model']} against a baseline of {figures['baseline']}" in figures["comment"]
+    assert figures["comment"] in capsys.readouterr().err
+
+
 def test_bands(spark, folder):
     catalogue, categories = read_tables(spark, folder, "films", "film_category")
     rows, evaluation = films.predict_rating_category(catalogue, categories)
