@@ -1,46 +1,31 @@
 """Tell which like-named actor rows are one person and which are namesakes.
 
-Names only propose pairs. Whether two careers are one is learnt from the catalogue itself, without
-labels: the two halves of one actor's films show how a person resembles themselves, in co-stars and
-in years, and halves of unrelated actors show how strangers do.
+Names only propose pairs, and :mod:`castlake.matching.careers` weighs them. Every actor is compared
+with every other whose name is equal or one edit away. The holders of a common name are dealt into
+blocks, and each pair of blocks is one task, which returns a row per actor rather than per pair.
 """
 
-import logging
-import math
+from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.functions.numbers import ratio
+from castlake.execution import small_frame
 from castlake.functions.text import clean_name
-from castlake.matching.near_duplicates import MIN_NAME_LENGTH
+from castlake.matching.careers import WHOLE, Evidence, careers_of, learn_evidence, log_odds
 from castlake.operators.components import connected_components
-from castlake.operators.grouping import count_per_key, top_per_key
 from castlake.operators.joins import join_summary
-from castlake.operators.ordering import SlicedWindow, previous
 from castlake.operators.similarity import one_edit_apart
 from castlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The chance that two rows are one person before their careers are looked at.
 EQUAL_NAME_PRIOR = 0.5
 NEAR_NAME_PRIOR = 0.25
 
-# A circle of co-stars is represented by its members with the lowest hashes. Such a sketch gives an
-# unbiased estimate of two circles' overlap, at a fixed cost per link.
-_SKETCH_SIZE = 32
-
-# An actor or a film that holds more than this share of all links, and more than this many, is
-# shared by so many that sharing it says nothing.
-_UBIQUITOUS_SHARE, _UBIQUITOUS_LINKS = 0.01, 100
-
-_FEATURES = ["circle_overlap", "years_apart"]
-# Finite, because Spark scales a bound by its feature's spread, which may be zero.
-_MAX_WEIGHT = 100
+_BLOCK_ACTORS = 500
+_SCORED = "actor_id bigint, other_id bigint, match_probability double, matched_id bigint"
 
 
 def resolve_actor_identities(
@@ -48,175 +33,94 @@ def resolve_actor_identities(
 ) -> DataFrame:
     """Every actor with its ``person_id``, the lowest key among the rows of the same person.
 
-    ``verdict`` is ``duplicate`` if there are other such rows, ``namesake`` if there are like-named
-    rows but none reaches the ``threshold``, and else ``unique``. ``closest_actor_id`` and
-    ``match_probability`` tell which like-named row came nearest, and how near.
+    ``verdict`` is ``duplicate`` if there are other such rows, and ``namesake`` if like-named rows
+    were compared but none is above the ``threshold``. It is ``undecided`` if there are like-named
+    rows but no two careers to compare, and else ``unique``. ``closest_actor_id`` and
+    ``match_probability`` tell which of the compared rows came nearest, and how near.
     """
-    named = materialize(_name_families(actors))
-    careers = materialize(_careers(films, links, named))
-    same_person = _learn_evidence(careers)
-
-    profiles = named.join(careers.drop("a", "b"), "actor_id", "left")
-    sides = profiles.select("actor_id", F.struct("name", "circle", "year"))
-    pairs = (
-        _candidate_pairs(profiles)
-        .join(sides.toDF("actor_id", "a"), "actor_id")
-        .join(sides.toDF("other_id", "b"), "other_id")
-    )
-    prior = F.when(F.col("a.name") == F.col("b.name"), _log_odds(EQUAL_NAME_PRIOR)).otherwise(
-        _log_odds(NEAR_NAME_PRIOR)
-    )
-    has_careers = F.isnotnull("a.circle") & F.isnotnull("b.circle")
-    odds = prior + F.when(has_careers, same_person).otherwise(0)
-    probability = (1 / (1 + F.exp(-odds))).alias("match_probability")
-    scored = materialize(_compare(pairs).select("actor_id", "other_id", probability))
-    return _verdicts(actors, scored, threshold)
-
-
-def _name_families(actors: DataFrame) -> DataFrame:
-    """The actors whose name another shares or nearly shares, with their ``name`` and ``family``."""
     surname_last = F.regexp_replace("actor_name", r"\A([^,]+),([^,]+)\z", "$2 $1")
     name = clean_name(F.regexp_replace(surname_last, r"\s", " ")).alias("name")
     named = actors.select("actor_id", name).dropna()
-    names = materialize(
-        named.groupBy("name").agg(F.min("actor_id").alias("node"), F.count("*").alias("actors"))
-    )
-    slips = one_edit_apart(names.where(F.length("name") >= MIN_NAME_LENGTH), "node", "name")
-    families = (
-        names.join(connected_components(slips.select("a.node", "b.node")), "node", "left")
-        .where(F.isnotnull("component") | (F.col("actors") > 1))
-        .select("name", F.coalesce("component", "node").alias("family"))
-    )
-    return join_summary(named, families, ["name"])
-
-
-def _careers(films: DataFrame, links: DataFrame, named: DataFrame) -> DataFrame:
-    """The ``circle`` and mean ``year`` of each named actor, and of two halves ``a`` and ``b``."""
-    telling = _telling_links(links)
-    members = telling.select("film_id", F.xxhash64("actor_id").alias("costar"))
-    # One more than a sketch holds, since the actor's own entry is taken out below.
-    casts = _sketches(members, ["film_id"], _SKETCH_SIZE + 1)
-
-    half = ["actor_id", "is_first"]
-    credits = telling.join(named, "actor_id", "left_semi").withColumn(
-        "is_first", F.xxhash64("actor_id", "film_id") < 0
-    )
-    costars = (
-        join_summary(credits, casts, ["film_id"])
-        .hint("rebalance")
-        .select(*half, F.explode("circle").alias("costar"))
-        .where(F.col("costar") != F.xxhash64("actor_id"))
-        .distinct()
-    )
-    year = F.year("release_date")
-    years = credits.join(films, "film_id").groupBy(*half)
-    halves = _sketches(costars, half, _SKETCH_SIZE).join(
-        years.agg(F.sum(year).alias("years"), F.count(year).alias("dated")), half, "left"
-    )
-    career = F.struct("circle", ratio(F.col("years"), F.col("dated")).alias("year"))
-    return halves.groupBy("actor_id").agg(
-        _lowest(F.flatten(F.collect_list("circle"))).alias("circle"),
-        ratio(F.sum("years"), F.sum("dated")).alias("year"),
-        F.max(F.when(F.col("is_first"), career)).alias("a"),
-        F.max(F.when(~F.col("is_first"), career)).alias("b"),
-    )
-
-
-def _telling_links(links: DataFrame) -> DataFrame:
-    most = max(_UBIQUITOUS_LINKS, _UBIQUITOUS_SHARE * links.count())
-    telling = links
-    for key in ("actor_id", "film_id"):
-        # There are fewer than 1 / _UBIQUITOUS_SHARE of them.
-        ubiquitous = F.broadcast(count_per_key(links, [key], "links").where(F.col("links") > most))
-        telling = telling.join(ubiquitous, key, "left_anti")
-    return telling
-
-
-def _sketches(costars: DataFrame, keys: list[str], size: int) -> DataFrame:
-    lowest = top_per_key(costars, keys, ["costar"], size)
-    return lowest.groupBy(*keys).agg(F.collect_list("costar").alias("circle"))
-
+    alike = materialize(_like_names(named))
+    doubtful = materialize(named.join(alike, "name", "left_semi"))
+    careers = materialize(careers_of(doubtful, films, links))
 
-def _lowest(hashes: Column) -> Column:
-    """The sketch of a union of circles, given the members of their sketches."""
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SIZE)
+    scored = small_frame(actors.sparkSession, [], _SCORED)
+    if evidence := learn_evidence(careers):
+        profiles = doubtful.join(careers.where(F.col("part") == WHOLE), "actor_id")
+        tiles = _with_tiles(profiles, alike).groupBy("tile")
+        scored = materialize(tiles.applyInArrow(_scorer(evidence, threshold), _SCORED))
+    return _verdicts(actors, doubtful, scored)
 
 
-def _candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pair each actor with the first of its family, and the first there who shares each co-star.
+def _like_names(named: DataFrame) -> DataFrame:
+    """Each ``name`` as ``a``, with each name ``b`` whose holders must be compared with its own.
 
-    That is a bounded number of pairs per actor, however common the name. Rows of one person that
-    are not paired directly are joined through the rows that they are paired with.
+    Both are structs with the name's number of ``actors`` and the lowest of their keys, ``node``.
     """
-    shared = F.explode(F.array_append(F.coalesce("circle", F.array()), F.lit(None)))
-    blocks = profiles.select("actor_id", "family", shared.alias("costar")).select(
-        "actor_id", F.struct("family", "costar").alias("block")
-    )
-    firsts = blocks.groupBy("block").agg(F.min("actor_id").alias("other_id"))
-    pairs = join_summary(blocks, firsts, ["block"]).select("actor_id", "other_id")
-    return pairs.where(F.col("actor_id") != F.col("other_id")).distinct()
-
-
-def _compare(pairs: DataFrame) -> DataFrame:
-    """Add the features of the careers in the structs ``a`` and ``b``."""
-    sample = _lowest(F.concat("a.circle", "b.circle"))
-    shared = F.array_intersect(sample, F.array_intersect("a.circle", "b.circle"))
-    years_apart = F.log1p(F.abs(F.col("a.year") - F.col("b.year")))
-    return pairs.withColumns(
-        {"circle_overlap": F.sqrt(F.size(shared) / F.size(sample)), "years_apart": years_apart}
+    names = materialize(
+        named.groupBy("name").agg(F.min("actor_id").alias("node"), F.count("*").alias("actors"))
     )
+    slips = one_edit_apart(names, "node", "name").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    shared = names.where("actors > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    return slips.union(shared).select("a.name", "a", "b")
 
 
-def _learn_evidence(careers: DataFrame) -> Column:
-    """How much a pair's features raise the log odds of its being one person."""
-    halves = careers.dropna(subset=["a", "b"]).select("a", "b", F.xxhash64("actor_id").alias("lot"))
-    shuffled = SlicedWindow(halves, [], ["lot"]).apply(halves, stranger=previous(F.col("b")))
-    both = shuffled.where(F.isnotnull("stranger")).selectExpr(
-        "a", "stack(2, b, 1, stranger, 0) AS (b, label)"
-    )
-    examples = materialize(_compare(both).select(*_FEATURES, "label").dropna())
-    same_share, usual_gap = examples.agg(F.avg("label"), F.avg("years_apart")).first()
-    if same_share in (None, 0, 1):
-        log.warning("too few careers to learn from; actors are judged by their names alone")
-        return F.lit(0.0)
-
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-    # However few the examples, shared co-stars never count against a pair, nor years apart for it.
-    model = LogisticRegression(
-        regParam=0.01,
-        tol=1e-4,
-        lowerBoundsOnCoefficients=Matrices.dense(1, 2, [0, -_MAX_WEIGHT]),
-        upperBoundsOnCoefficients=Matrices.dense(1, 2, [_MAX_WEIGHT, 0]),
-    ).fit(vectors)
-    overlap_weight, gap_weight = model.coefficients.toArray().tolist()
-    log.info("weights: %.2f for shared co-stars, %.2f for years apart", overlap_weight, gap_weight)
+def _with_tiles(profiles: DataFrame, alike: DataFrame) -> DataFrame:
+    """Each profile once for every ``tile``: its own block of actors together with another."""
+    ours, theirs = (F.ceil(F.col(side).actors / _BLOCK_ACTORS) for side in ("a", "b"))
+    own = F.array("a.node", F.pmod(F.xxhash64("actor_id"), ours))
+    tile = F.flatten(F.sort_array(F.array(own, F.array("b.node", "block")))).alias("tile")
     return (
-        F.col("circle_overlap") * overlap_weight
-        + F.coalesce("years_apart", F.lit(usual_gap)) * gap_weight
-        + (model.intercept - _log_odds(same_share))
+        profiles.join(alike, "name")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), theirs - 1)))
+        .select(tile, "actor_id", "a.node", "circle", "year")
     )
 
 
-def _verdicts(actors: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
-    matches = scored.where(F.col("match_probability") > threshold).select("actor_id", "other_id")
+def _scorer(evidence: Evidence, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """For each actor of a tile: the closest other, and the lowest that matches lead to."""
+    priors = log_odds(EQUAL_NAME_PRIOR), log_odds(NEAR_NAME_PRIOR)
+
+    def score(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("actor_id")
+        ids, names = tile["actor_id"].to_numpy(), tile["node"].to_numpy()
+        odds = np.where(names[:, None] == names, *priors) + evidence.between(tile)
+        chances = 1 / (1 + np.exp(-odds))
+        np.fill_diagonal(chances, -1)
+        before, lowest = None, np.arange(len(ids))
+        while not np.array_equal(before, lowest):
+            reached = np.where(chances > threshold, lowest, lowest[:, None]).min(axis=1)
+            before, lowest = lowest, reached[reached]
+        found = {
+            "actor_id": ids,
+            "other_id": ids[chances.argmax(axis=1)],
+            "match_probability": chances.max(axis=1),
+            "matched_id": ids[lowest],
+        }
+        return pa.table(found).filter(found["other_id"] != ids)
+
+    return score
+
+
+def _verdicts(actors: DataFrame, doubtful: DataFrame, scored: DataFrame) -> DataFrame:
+    matches = scored.select("actor_id", "matched_id")
     labelled = connected_components(matches).toDF("actor_id", "label")
     people = labelled.groupBy("label").agg(F.min("actor_id").alias("person_id"))
-    closest = (
-        scored.union(scored.select("other_id", "actor_id", "match_probability"))
-        .groupBy("actor_id")
-        .agg(
-            F.expr("min_by(other_id, (-match_probability, other_id))").alias("closest_actor_id"),
-            F.max("match_probability").alias("match_probability"),
-        )
+    closest = scored.groupBy("actor_id").agg(
+        F.expr("min_by(other_id, (-match_probability, other_id))").alias("closest_actor_id"),
+        F.max("match_probability").alias("match_probability"),
     )
     verdict = (
         F.when(F.isnotnull("person_id"), "duplicate")
         .when(F.isnotnull("closest_actor_id"), "namesake")
+        .when(F.isnotnull("name"), "undecided")
         .otherwise("unique")
     )
     return (
         actors.join(join_summary(labelled, people, ["label"]), "actor_id", "left")
         .join(closest, "actor_id", "left")
+        .join(doubtful, "actor_id", "left")
         .select(
             "actor_id",
             "actor_name",
@@ -226,7 +130,3 @@ def _verdicts(actors: DataFrame, scored: DataFrame, threshold: float) -> DataFra
             "match_probability",
         )
     )
-
-
-def _log_odds(probability: float) -> float:
-    return math.log(probability / (1 - probability))

@@ -4,10 +4,12 @@ import random
 import string
 from collections import defaultdict
 
+import pytest
+
 from castlake.matching import duplicates, identities, queries
 from castlake.sources.parquet import read_tables
 from tests.odd_catalogue import ACTORS, HUGE
-from tests.support import film, rows_of, table
+from tests.support import data_folder, duck, film, rows_of, table
 
 
 def test_merging_again_moves_nothing(spark, warehouse, odd_folder):
@@ -24,7 +26,8 @@ def test_merging_again_moves_nothing(spark, warehouse, odd_folder):
     assert again == [(*link, 1, 0) for link in rows_of(merged)]
 
 
-def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
+@pytest.mark.parametrize("unrelated", [0, 60_000, 600_000])
+def test_planted_doubles_are_joined_and_namesakes_are_not(spark, unrelated):
     chance = random.Random(9)
 
     def word():
@@ -51,10 +54,12 @@ def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
                 links.append((key, double if miscredited else actor))
     # A crowd scene with everyone in it must not make strangers look alike.
     links += [(len(films), actor) for actor in names]
+    names[2000], names[2001], names[2002] = "Jo", "Joe", names[0]
+    others = spark.range(unrelated).selectExpr("10000 + id DIV 6", "10000 + id % 7001")
 
     resolved = identities.resolve_actor_identities(
         table(spark, "films", films),
-        table(spark, "film_actors", links),
+        table(spark, "film_actors", links).union(others),
         table(spark, "actors", names.items()),
     )
     rows = {row.actor_id: row for row in resolved.collect()}
@@ -62,10 +67,39 @@ def test_planted_doubles_are_joined_and_namesakes_are_not(spark):
     assert sum(rows[double].person_id == original for original, double in doubles) >= 36
     for one, other in namesakes:
         assert (rows[one].verdict, rows[one].closest_actor_id) == ("namesake", other)
+    for without_films in (2000, 2001, 2002):
+        assert rows.pop(without_films)[2:] == (without_films, "undecided", None, None)
     planted = {key for pair in doubles + namesakes for key in pair}
     assert all(row.verdict == "unique" for key, row in rows.items() if key not in planted)
 
 
+def test_the_holders_of_a_common_name_find_their_own_doubles_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(identities, "_BLOCK_ACTORS", 10)
+    films, links = [], []
+    for key in range(30 * 16):
+        troupe = key // 16
+        films.append(film(key))
+        links += [(key, troupe + 30 * (key % 2)), *((key, 100 + 3 * troupe + n) for n in range(3))]
+    actors = table(spark, "actors", [(key, "Common Name") for key in range(60)])
+    tables = table(spark, "films", films), table(spark, "film_actors", links), actors
+    found = identities.resolve_actor_identities(*tables)
+    expected = [(key, key % 30, (key + 30) % 60) for key in range(60)]
+    assert rows_of(found, "actor_id", "person_id", "closest_actor_id") == expected
+
+
+def test_verdicts_from_careers_agree_with_the_editors(spark):
+    folder = data_folder("sf0.1")
+    decided = queries.resolve_actor_identities(spark, folder).where("verdict != 'undecided'")
+    rows = {row.actor_id: row for row in decided.collect()}
+    opinions = duck(folder).execute("SELECT actor_id_a, actor_id_b, same_person FROM actor_reviews")
+    agreed = [
+        (rows[one].person_id == rows[other].person_id) == same
+        for one, other, same in opinions.fetchall()
+        if same is not None and one in rows and other in rows
+    ]
+    assert len(agreed) > 400 and sum(agreed) / len(agreed) > 0.9
+
+
 def test_identities_of_odd_rows_are_consistent(spark, odd_folder):
     rows = queries.resolve_actor_identities(spark, odd_folder).collect()
     assert sorted(row[:2] for row in rows) == ACTORS
