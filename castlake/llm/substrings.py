@@ -26,10 +26,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from castlake.llm.arrays import HashSet, flat, list_lengths, ranges, run_starts, text_pieces
-from castlake.llm.batches import arrow_schema, grouped, other_columns, text_column
+from castlake.llm.batches import grouped, other_columns, text_column
 from castlake.llm.spans import SPAN_FIELDS, covered_words, cut_spans
 from castlake.llm.words import VERBATIM, Words
 from castlake.session import shuffle_partitions
@@ -98,7 +99,8 @@ def _with_repeats(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         doc_id.alias("doc_id"),
         F.struct("*").withField("text", text_column()).alias("row"),
     )
-    search = _AnchorSearch(window, count, arrow_schema(_REPEATS))
+    result = StructType([sharded.schema["row"], *StructType.fromDDL(_REPEATS)]).toNullable()
+    search = _AnchorSearch(window, count, to_arrow_schema(result))
 
     def with_texts(answers: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
         together = grouped(sharded, "shard").cogroup(answers.groupBy("shard"))
@@ -108,7 +110,6 @@ def _with_repeats(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     hits = blocks.groupBy("bucket").applyInArrow(_probe_anchors, _HITS)
     extensions = with_texts(hits, search.extend, _EXTENSIONS)
     origins = extensions.groupBy("bucket").applyInArrow(_find_origins, _ORIGINS)
-    result = StructType([sharded.schema["row"], *StructType.fromDDL(_REPEATS)]).toNullable()
     return with_texts(origins, search.chain, result)
 
 
@@ -171,8 +172,8 @@ class _AnchorSearch:
             starts, origin = starts[hit[later]], origin_ids[entry[later]]
             heads, ends = words.chain(starts, starts + self.window)
             spans = words.spans(starts[heads], ends, origin_id=np.minimum.reduceat(origin, heads))
-            found.append(pa.table({"n_words": words.counts, "repeats": spans}).cast(self.result))
-        return pa.concat_tables(found).add_column(0, "row", shard["row"])
+            found.append(pa.table({"n_words": words.counts, "repeats": spans}))
+        return pa.concat_tables(found).add_column(0, "row", shard["row"]).cast(self.result)
 
     def _rolling_blocks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where blocks start, and their keys: the bucket above 32 bits, 31 bits of hash below."""

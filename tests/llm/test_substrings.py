@@ -69,3 +69,15 @@ def test_removal_leaves_all_else_as_it_is(spark):
 
 def test_an_empty_table(spark):
     assert find_repeats(corpus.texts_frame(spark, [])).collect() == []
+
+
+def test_extra_columns_of_any_type_pass_through(spark, configure):
+    configure({"spark.sql.session.timeZone": "America/New_York"})
+    docs = corpus.texts_frame(spark, [(1, "a b"), (2, None)]).selectExpr(
+        "*",
+        "TIMESTAMP '2025-03-09 03:30:00' AS seen",
+        "map('k', array(doc_id, NULL)) AS tags",
+        "named_struct('price', 1.50, 'raw', X'00FF') AS facts",
+        "NULL AS untyped",
+    )
+    assert rows_of(remove_repeats(docs, window=2)) == rows_of(docs)
