@@ -46,7 +46,8 @@ def test_each_stage_takes_its_planted_cases_and_nothing_else(spark, tmp_path):
         if name == "substring_dedup":
             texts[40] = f"{own} "
         kept = docs.collect()
-        assert docs.dtypes == columns and len(kept) == len(texts)
+        # The repeated row stays until the stage that looks for copies.
+        assert docs.dtypes == columns and len(kept) == len(texts) + (name == "language_id")
         assert {row.doc_id: row.text for row in kept} == texts
         assert {(row.lang, row.score, row.n_words) for row in kept} == {("xx", "theirs", "theirs")}
 
