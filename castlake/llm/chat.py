@@ -117,11 +117,12 @@ def format_chats(
     rows = turns.select("conv_id", part, "turn", role, text)
     # A key that is never null lets the join use the partitioning of the grouping.
     key = F.concat_ws(":", text_column("part"), F.lit(""), text_column("conv_id")).alias("key")
-    names = (F.first(name).alias(name) for name in ("conv_id", "part"))
+    # As one value, neither field is pruned, so that all readers of the parts share their shuffle.
+    name = F.first(F.struct("conv_id", "part")).alias("name")
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     alone = F.min("part").eqNullSafe(F.max("part")) & F.count("part").isin(0, F.count("*"))
     firsts = rows.groupBy("conv_id").agg(alone.alias("whole"), F.min("part").alias("part"))
-    parts = rows.groupBy(key).agg(*names, in_order).join(firsts.select(key, "whole"), "key", "left")
+    parts = rows.groupBy(key).agg(name, in_order).join(firsts.select(key, "whole"), "key", "left")
     result = pa.struct(arrow_schema(_FORMATTED))
 
     def assemble(turns: pa.Array, opens: pa.Array) -> pa.Array:
@@ -129,7 +130,7 @@ def format_chats(
 
     formatted = F.arrow_udf(assemble, StructType.fromDDL(_FORMATTED))("turns", F.isnotnull("whole"))
     whole = F.coalesce("whole", F.lit(False)).alias("whole")
-    return parts.select("conv_id", "part", whole, F.inline(F.array(formatted)))
+    return parts.select("name.*", whole, F.inline(F.array(formatted)))
 
 
 def parse_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -74,6 +74,13 @@ def test_whole_conversations_are_grouped_in_one_shuffle(spark, configure):
     assert rows_of(formatted, "conv_id", "whole") == [(1, True), (2, True)]
 
 
+def test_the_digests_of_whole_and_cut_conversations_share_that_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    turns = frame(spark, [(1, 1, "user", "a"), (2, 1, "user", "b"), (2, 9, "user", "c")])
+    digests = digest_chats(format_chats(turns, part_turns=4))
+    assert final_plan(digests).count("partial_collect_list") == 1
+
+
 def test_an_empty_table(spark):
     assert digest_chats(format_chats(frame(spark, []))).collect() == []
 
