@@ -39,6 +39,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a scan of a few splits over all cores, ahead of costly work. A large one stays as is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of a few status rows, which Spark can read without starting Python workers."""
     struct = StructType.fromDDL(schema)

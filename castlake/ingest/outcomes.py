@@ -69,7 +69,7 @@ class ValidatedBatch:
         rows = requests = self._rows.where(_is_passing(entity))
 
         def stored_keys(table: str, named: DataFrame) -> DataFrame:
-            return narrow_to(stored.read(table).select(named.columns), named)
+            return narrow_to(stored.read(table).select(named.columns), named, self.passing[entity])
 
         for column, parent, parent_column in spec.foreign_keys:
             parents = stored_keys(parent, requests.select(F.col(column).alias(parent_column)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.catalogue import FILMS
+from castlake.execution import spread
 from castlake.ingest import monitoring, retention, screening
 from castlake.ingest.screening import ENTITIES, is_entity
 from castlake.ingest.service import IngestService
@@ -13,19 +14,17 @@ from castlake.sources.warehouse import Warehouse
 
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each request is a JSON object with the keys that its entity needs."""
-    requests = read_table(spark, folder, "api_requests").select("seq", "entity", "payload")
-    return screening.parse_records(requests).drop("payload").distinct()
+    return screening.parse_records(_requests(spark, folder)).drop("payload").distinct()
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: each request's typed values, or the reason and field that would reject it."""
-    requests = read_table(spark, folder, "api_requests").select("seq", "entity", "payload")
-    return screening.validate_records(requests).drop("payload").distinct()
+    return screening.validate_records(_requests(spark, folder)).drop("payload").distinct()
 
 
 def caller_fault_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Which callers send which kinds of invalid request, and in which field."""
-    validated = screening.validate_records(read_table(spark, folder, "api_requests"))
+    validated = screening.validate_records(_requests(spark, folder, "caller"))
     verdicts = validated.select("seq", "caller", "entity", *VERDICT).distinct()
     return monitoring.caller_fault_summary(verdicts)
 
@@ -70,7 +69,7 @@ def audit_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON keys and types that callers really send, ignored ones included."""
-    return monitoring.payload_key_drift(read_table(spark, folder, "api_requests"))
+    return monitoring.payload_key_drift(_requests(spark, folder, "received_at"))
 
 
 def repeated_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +83,11 @@ def purge_history(spark: SparkSession, folder: str, retention_days: int = 90) ->
     return retention.purge_history(warehouse, retention_days)
 
 
+def _requests(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
+    requests = read_table(spark, folder, "api_requests")
+    return spread(requests.select("seq", "entity", "payload", *more_columns), "seq")
+
+
 def _ingest_entity(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     outcomes = _apply_log(spark, folder, entity).outcomes()
     return outcomes.select("seq", "reason", *ENTITIES[entity].columns)

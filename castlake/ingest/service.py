@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.execution import concurrently
+from castlake.execution import concurrently, spread
 from castlake.ingest import journal
 from castlake.ingest.journal import JOURNALS, OUTCOMES, RETRIES
 from castlake.ingest.outcomes import ValidatedBatch
@@ -38,7 +38,7 @@ class IngestService:
         if self.warehouse.has_batch(OUTCOMES, batch):
             return
         for_others = is_entity(*(entity for entity in ENTITIES if entity not in self._entities))
-        new = self._not_yet_decided(requests.where(~for_others.eqNullSafe(True)))
+        new = self._not_yet_decided(spread(requests.where(~for_others.eqNullSafe(True)), "seq"))
         with Scratch(self.warehouse.spark) as scratch:
             validated = ValidatedBatch(new, self._entities, scratch)
             if validated.highest_seq is None and self.warehouse.exists(OUTCOMES):

@@ -33,18 +33,19 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> DataFrame:
     """At least those ``rows`` that a join with ``wanted``, a frame of integer keys, would use.
 
     A few keys become a filter, by which the scan skips folders, files and pages. More are
     broadcast. Either way the join that follows shuffles only what it needs, not the whole table.
+    A caller who knows the ``count`` of wanted rows saves looking at them.
     """
-    listed = wanted.take(MAX_LISTED_KEYS + 1)
-    if len(listed) <= MAX_LISTED_KEYS:
+    listed = None if (count or 0) > MAX_LISTED_KEYS else wanted.take(MAX_LISTED_KEYS + 1)
+    if listed is not None and len(listed) <= MAX_LISTED_KEYS:
         for column in wanted.columns:
             keys = {f"{row[column]:d}L" for row in listed if row[column] is not None}
             rows = rows.where(f"{identifier(column)} IN ({', '.join(sorted(keys)) or 'NULL'})")
-    elif wanted.count() <= MAX_BROADCAST_KEYS:
+    elif (count or wanted.count()) <= MAX_BROADCAST_KEYS:
         rows = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
     return rows
 
