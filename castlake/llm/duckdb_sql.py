@@ -26,7 +26,8 @@ docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 sized AS (FROM docs, (SELECT DISTINCT size FROM items)),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(d.start, d.start + size)) AS word
-    FROM ({_windows("sized", "doc_id")}) d JOIN ({_windows("items", "item_id")}) USING (size, phrase)
+    FROM ({_windows("sized", "doc_id")}) d
+    JOIN ({_windows("items", "item_id")}) USING (size, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit,
     count(DISTINCT item) AS n_items,

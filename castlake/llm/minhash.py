@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from castlake.llm.arrays import GOLDEN, as_lists, number_distinct, offsets_of, scramble, sum_runs
 from castlake.llm.batches import text_column, text_function
 from castlake.llm.linking import bucket_leaders, clusters_of, confirmed_links
-from castlake.llm.steps import Save, saved_steps
+from castlake.llm.steps import saved_steps
 from castlake.llm.words import CASELESS, Words
 from castlake.operators.components import connected_components
 from castlake.operators.joins import join_summary

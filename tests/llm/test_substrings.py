@@ -28,7 +28,9 @@ def crowded_corpus(window):
     return [*enumerate(texts), *odd]
 
 
-@pytest.mark.parametrize("window, shard_bytes", [(13, 8 << 20), (13, 40_000), (4, 10**6), (1, 10**6)])
+@pytest.mark.parametrize(
+    "window, shard_bytes", [(13, 8 << 20), (13, 40_000), (4, 10**6), (1, 10**6)]
+)
 def test_repeats_are_those_of_brute_force(spark, window, shard_bytes):
     rows, origins = crowded_corpus(window), {}
     for doc_id, text in sorted(row for row in rows if row[0] is not None):
@@ -41,7 +43,8 @@ def test_repeats_are_those_of_brute_force(spark, window, shard_bytes):
     for row in found:
         words, own = corpus.verbatim_words(row.text), math.inf if row.doc_id is None else row.doc_id
         first = [origins.get(each, math.inf) for each in corpus.windows(words, window)]
-        hit = {at + step for at, origin in enumerate(first) if origin < own for step in range(window)}
+        starts = [at for at, origin in enumerate(first) if origin < own]
+        hit = {at + step for at in starts for step in range(window)}
         assert (row.n_words, corpus.covered(row.repeats)) == (len(words), sorted(hit))
         assert row["shard"] == row["a.b"] == "theirs"
         for span in row.repeats:
