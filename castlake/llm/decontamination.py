@@ -124,12 +124,10 @@ def _merge_scans(docs: DataFrame, first: Column, others: list[Column]) -> DataFr
     """Run each scan in tasks of its own, and bring the few hits of the others to the first."""
     digest = F.sha2(text_column(), 256).alias("digest")
     scans = (docs.select(digest, F.inline(F.array(scan))) for scan in others)
-    more = (
-        reduce(DataFrame.union, scans)
-        .where(F.size("leaks") > 0)
-        .groupBy("digest")
-        .agg(*(F.collect_set(name).alias(f"more_{name}") for name in ("leaks", "item_ids")))
-    )
+    hits = reduce(DataFrame.union, scans).where(F.size("leaks") > 0)
+    # Sorted, so that a task that is run again gives the very same rows.
+    sets = (F.sort_array(F.collect_set(name)) for name in ("leaks", "item_ids"))
+    more = hits.groupBy("digest").agg(*sets).toDF("digest", "more_leaks", "more_item_ids")
     scanned = docs.select(F.struct("*").alias("row"), digest, F.inline(F.array(first)))
 
     def gathered(name: str) -> Column:
