@@ -25,6 +25,8 @@ from castlake.sources.scratch import Scratch, materialize
 _SWEEPS, _STEP, _MOMENTUM = 6, 2.0, 0.25
 # Each trait counts as having this many more films, on which it had no effect.
 _SHRINKAGE = 0.25
+# Weights are multiples of this. Their sums are exact, so a task that is run again gets the same.
+_WEIGHT_UNIT = 2.0**-20
 
 _YEARS_PER_TRAIT = 3
 _PRICE_STEPS_PER_DOUBLING = 4
@@ -129,7 +131,7 @@ def _fit(
     mean = labels.agg(F.coalesce(F.avg("label"), F.lit(fallback))).first()[0]
     error, weight = F.first("label") - mean - F.sum("weight"), F.first("weight")
     pull = (F.sum("error") - _SHRINKAGE * weight) / (F.sum("traits") + _SHRINKAGE)
-    step = _STEP * pull + _MOMENTUM * F.first("step")
+    step = F.rint((_STEP * pull + _MOMENTUM * F.first("step")) / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
     with Scratch(traits.sparkSession) as scratch:
         traits = scratch.materialize(traits.join(labels, "film_id", "left"))
