@@ -24,6 +24,8 @@ from castlake.session import shuffle_partitions
 MIN_SLICE_ROWS = 5_000
 # Bounds the sample, the cuts in the plan and the summaries that are broadcast.
 MAX_SLICES = 20_000
+# Up to this many marks are constants of a plan.
+MAX_LISTED_MARKS = 20_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
 
@@ -148,19 +150,7 @@ class SlicedWindow:
             return rows.withColumn(name, F.lit(0))
         position_type = self._positions.schema[0].dataType
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), ArrayType(position_type)))
-        steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-
-        def cuts_passed(position: Column) -> Column:
-            """A binary search. Unrolled into columns, it takes the optimizer exponential time."""
-
-            def advance(passed: Column, step: Column) -> Column:
-                reached = F.try_element_at(cuts, passed + step) <= position
-                return F.when(reached, passed + step).otherwise(passed)
-
-            return F.aggregate(steps, F.lit(0), advance)
-
-        # As a lambda's argument, the position is computed once rather than in every step.
-        found = F.transform(F.array(F.expr(self._position)), cuts_passed)[0]
+        found = _passed(cuts, len(self._cuts), F.expr(self._position))
         return rows.withColumn(name, F.when(self._is_cut(), found).otherwise(0))
 
     def _sliced(self, rows: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
@@ -187,6 +177,23 @@ class SlicedWindow:
         )
 
 
+def with_last_mark(
+    rows: DataFrame, order: str, name: str, mark: Column, marked: DataFrame | None = None
+) -> DataFrame:
+    """Add the last non-null ``mark``, a small integer, up to each row of a table in ``order``.
+
+    ``order`` is a unique integer. Few marks are looked up in the scan, without a shuffle; more take
+    a :class:`SlicedWindow`. They are read from ``marked``, if that holds all rows that have one.
+    """
+    marks = (rows if marked is None else marked).select(order, mark.alias(name)).dropna()
+    listed = marks.limit(MAX_LISTED_MARKS + 1).toArrow().sort_by(order).to_pydict()
+    if (count := len(listed[order])) > MAX_LISTED_MARKS:
+        return SlicedWindow(rows, [], [order]).apply(rows, **{name: fill_forward(mark)})
+    places = F.from_json(F.lit(json.dumps(listed[order])), "array<bigint>")
+    values = F.from_json(F.lit(json.dumps(listed[name])), ArrayType(marks.schema[name].dataType))
+    return rows.withColumn(name, F.get(values, _passed(places, count, F.col(order)) - 1))
+
+
 def consecutive_parts(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Split a log into at most ``parts`` stretches of its non-null ``order``, of similar size."""
     fractions = [part / parts for part in range(1, parts)]
@@ -198,6 +205,24 @@ def consecutive_parts(rows: DataFrame, order: str, parts: int) -> list[DataFrame
     return [*stretches, rest]
 
 
+def _passed(ascending: Column, count: int, position: Column) -> Column:
+    """How many of the ``count`` elements of an array are at or before ``position``.
+
+    This is a binary search. Unrolled into columns, it takes the optimizer exponential time.
+    """
+    steps = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
+
+    def search(wanted: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            reached = F.try_element_at(ascending, passed + step) <= wanted
+            return F.when(reached, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As a lambda's argument, the position is computed once rather than in every step.
+    return F.transform(F.array(position), search)[0]
+
+
 def _sample_cuts(positions: DataFrame, total: int) -> list[dict]:
     """Evenly spaced positions within the groups that are larger than a slice."""
     wanted = shuffle_partitions(positions.sparkSession) * _SLICES_PER_PARTITION

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_SPECS
-from castlake.execution import concurrently, small_frame
+from castlake.execution import concurrently, small_frame, spread
 from castlake.functions import copy_text
 from castlake.functions.labels import map_codes
 from castlake.functions.parsing import PLAIN_NUMBER
 from castlake.operators import constraints
 from castlake.operators.checks import status_of
 from castlake.operators.constraints import Rule
-from castlake.operators.ordering import SlicedWindow, fill_forward, row_number
+from castlake.operators.ordering import SlicedWindow, row_number, with_last_mark
 from castlake.operators.unions import stack_tables
 from castlake.replication.refill import refilling
 from castlake.schema import TableSpec
@@ -91,16 +91,31 @@ def read_backup_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(in_order.apply(lines, line_no=row_number()).select("line_no", "line_text"))
 
 
-def block_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+def outline_of(lines: DataFrame) -> DataFrame:
+    """The lines that start or end a block, or set a key counter."""
+    line = F.col("line_text")
+    frames_a_block = line.startswith(_ANY_BLOCK) | (line == _END_OF_BLOCK)
+    return lines.where(frames_a_block | line.startswith(_SET_COUNTER))
+
+
+def block_lines(
+    lines: DataFrame, tables: Sequence[str], outline: DataFrame | None = None
+) -> DataFrame:
     """The lines inside the blocks of these tables, each with its ``table_name``.
 
-    A block ends at its end line, at the start of any other block, or with the input.
+    A block ends at its end line, at the start of any other block, or with the input. A caller who
+    has kept the backup's ``outline`` saves a pass over the lines.
     """
-    line = F.col("line_text")
+    line, names = F.col("line_text"), F.lit(list(tables))
     opened = F.regexp_extract(line, rf"\A\Q{_CATALOGUE_BLOCK}\E([^ ]+) ", 1)
-    boundary = F.when(line.startswith(_ANY_BLOCK), opened).when(line == _END_OF_BLOCK, "")
-    tagged = SlicedWindow(lines, [], ["line_no"]).apply(lines, table_name=fill_forward(boundary))
-    return tagged.where(boundary.isNull() & F.col("table_name").isin(*tables))
+    # Tables are numbered from 1, and 0 stands for the lines that belong to none of them.
+    number = F.array_position(names, opened).cast("int")
+    boundary = F.when(line.startswith(_ANY_BLOCK), number).when(line == _END_OF_BLOCK, 0)
+    return (
+        with_last_mark(lines, "line_no", "table_no", boundary, outline)
+        .where(boundary.isNull() & (F.col("table_no") > 0))
+        .select(*lines.columns, F.get(names, F.col("table_no") - 1).alias("table_name"))
+    )
 
 
 def key_counters(lines: DataFrame, specs: Sequence[TableSpec] = SOURCE_SPECS) -> DataFrame:
@@ -147,12 +162,15 @@ def restore_dump(
     Lines with too few or too many fields, or with an unreadable one, go to the table
     :data:`BAD_LINES`. With ``keep_line_no``, each row also tells which line it came from. The key
     counters are restored too, so the keys of deleted rows are not handed out again.
+
+    One pass over the lines finds the blocks and counters, and a second decodes the rows.
     """
     serials = {spec.name: spec.serial for spec in specs}
-    found = key_counters(lines, specs).collect()
-    counters = {table: KeyCounter(serials[table], last) for table, last in found}
     with Scratch(warehouse.spark) as scratch:
-        inside = block_lines(lines, [spec.name for spec in specs])
+        outline = scratch.materialize(outline_of(lines))
+        found = key_counters(outline, specs).collect()
+        counters = {table: KeyCounter(serials[table], last) for table, last in found}
+        inside = block_lines(spread(lines, "line_no"), list(serials), outline)
         decoded = scratch.materialize(_decode(inside, specs))
         trace = ["line_no"] if keep_line_no else []
         loads = {

@@ -2,12 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from castlake.catalogue import SOURCE_TABLES
+from castlake.execution import small_frame
 from castlake.ingest.service import IngestService
+from castlake.operators import ordering
 from castlake.replication import backup
 from castlake.replication.full_copy import catalogue_rows
 from castlake.sources.parquet import ParquetFolder, read_named, read_table
 from tests.odd_catalogue import HUGE, film_body
-from tests.support import at, rows_of, stopped_at, table
+from tests.support import at, final_plan, rows_of, stopped_at, table
 
 
 @pytest.fixture
@@ -15,6 +17,15 @@ def tables(spark, odd_folder):
     return read_named(spark, odd_folder, *SOURCE_TABLES)
 
 
+def counting_reads(rows, reads):
+    def count_reads(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count_reads, rows.schema)
+
+
 def test_a_backup_restores_to_the_same_rows(spark, warehouse, odd_folder, tables, tmp_path):
     path = tmp_path / "backup"
     backup.dump_database({name: rows.repartition(3) for name, rows in tables.items()}, str(path))
@@ -36,15 +47,9 @@ def test_a_backup_restores_to_the_same_rows(spark, warehouse, odd_folder, tables
 
 def test_a_dump_reads_each_row_once_and_takes_empty_tables(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
-
-    def count_reads(batches):
-        for batch in batches:
-            reads.add(len(batch))
-            yield batch
-
     tables = {name: table(spark, name) for name in SOURCE_TABLES}
     actors = table(spark, "actors", [(4, "Ada"), (9, "Bo")])
-    tables["actors"] = actors.mapInArrow(count_reads, actors.schema)
+    tables["actors"] = counting_reads(actors, reads)
     backup.dump_database(tables, str(tmp_path))
     assert reads.value == 2
     counters = (tmp_path / "sequences.sql").read_text()
@@ -66,6 +71,27 @@ def test_lines_of_a_file_read_in_splits_keep_their_order(spark, tmp_path, config
     assert rows_of(backup.read_backup_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
 
 
+def test_few_blocks_need_no_shuffle_and_many_give_the_same_lines(spark, odd_folder, monkeypatch):
+    lines = read_table(spark, odd_folder, "dump_lines")
+    looked_up = backup.block_lines(lines, SOURCE_TABLES)
+    monkeypatch.setattr(ordering, "MAX_LISTED_MARKS", 2)
+    windowed = backup.block_lines(lines, SOURCE_TABLES)
+    assert "Exchange" not in final_plan(looked_up) and "Window" in final_plan(windowed)
+    assert rows_of(looked_up) == rows_of(windowed) != []
+
+
+@pytest.mark.parametrize("texts", [[], ["-- no block", "1\tAda"]])
+def test_a_backup_without_blocks_has_no_rows(spark, texts):
+    lines = small_frame(spark, enumerate(texts), "line_no bigint, line_text string")
+    assert backup.block_lines(lines, SOURCE_TABLES).collect() == []
+
+
+def test_a_restore_reads_each_line_twice(spark, warehouse, odd_folder):
+    lines, reads = read_table(spark, odd_folder, "dump_lines"), spark.sparkContext.accumulator(0)
+    backup.restore_dump(counting_reads(lines, reads), warehouse)
+    assert reads.value == 2 * lines.count()
+
+
 def test_bad_lines_are_set_aside_once_even_after_a_stop(spark, warehouse, odd_folder):
     lines = read_table(spark, odd_folder, "dump_lines")
     backup.restore_dump(lines, warehouse)
