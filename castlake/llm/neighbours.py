@@ -5,6 +5,10 @@ which cuts each curve into blocks of equal size however skewed the keys are. A q
 blocks within a window around its own key. Their best rows are merged over all curves and reranked
 by the exact inner product.
 
+Each curve moves a copy of the vectors, so the curves are searched a few at a time, and a pass frees
+its shuffle before the next begins. A query takes along the score of its worst neighbour so far,
+which leaves the later passes few pairs to rerank and merge.
+
 How wide the window must be depends on the data, so it is measured: brute force finds the true
 neighbours of a bounded sample of the queries. Half of the sample sets the window. The other half
 checks the recall of the finished search, which is repeated with a wider window if it falls short.
@@ -42,13 +46,16 @@ class CurveIndex:
     """How to search.
 
     Attributes:
-        curves: How many orderings to use. Each moves a copy of the vectors.
+        curves: How many orderings to use.
+        curves_per_pass: How many are searched at once, and so how many copies of the vectors lie
+            in a shuffle. It does not alter the result.
         min_recall: The share of true neighbours that the search must be measured to find.
         fit_rows: The sample of vectors that centres the curves. Every row is indexed.
         probe_queries: The sample of queries that is also answered by brute force.
     """
 
     curves: int = 8
+    curves_per_pass: int = 2
     min_recall: float = 0.95
     fit_rows: int = 4096
     probe_queries: int = 256
@@ -76,7 +83,7 @@ def nearest_neighbours(
     component, take no part. Of rows with the same id, the least vector counts. Shorter vectors are
     padded with zeros.
     """
-    if k < 1 or not 0 < index.min_recall <= 1:
+    if min(k, index.curves, index.curves_per_pass) < 1 or not 0 < index.min_recall <= 1:
         raise ValueError(f"cannot search for {k} neighbours with {index}")
     with saved_steps(vectors.sparkSession) as save:
         vectors, queries = save(_usable(vectors)), save(_usable(queries))
@@ -87,8 +94,12 @@ def nearest_neighbours(
         ranks = _curve_ranks(vectors, queries, index, save)
         tuning = F.col("query_id").isin(probes["id"].to_pylist()[1::2])
         window = max(k + 1, _window_for(truth.where(tuning), ranks, index.min_recall))
+        found = truth.limit(0)
         while True:
-            found = save(_search(vectors, queries, ranks, window, k))
+            members, askers = map(save, _with_stops(vectors, queries, ranks, window))
+            for first in range(0, index.curves, index.curves_per_pass):
+                curves = range(first, first + index.curves_per_pass)
+                found = save(_improve(found, members, askers, curves, k))
             recall = _recall(found, truth.where(~tuning))
             if recall >= index.min_recall:
                 return Search(materialize(found), window, recall)
@@ -156,30 +167,59 @@ def _window_for(truth: DataFrame, ranks: DataFrame, recall: float) -> int:
     return math.ceil(distances.agg(F.percentile("distance", recall)).first()[0] or 0)
 
 
-def _search(
-    vectors: DataFrame, queries: DataFrame, ranks: DataFrame, window: int, k: int
-) -> DataFrame:
-    """Compare each query with the blocks in its windows.
+def _with_stops(
+    vectors: DataFrame, queries: DataFrame, ranks: DataFrame, window: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add to both sides their ``stops``: for each curve, the ranges of blocks and lots to go to.
 
     Where many queries crowd around one block, they are dealt into lots that each get a copy of it.
+    All this is worked out on the ranks alone, so that a pass shuffles the vectors only once.
     """
     block_rows = min(max(window // 2, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
 
     def block_at(shift: int) -> Column:
         return F.greatest(F.floor((F.col("place") + shift) / block_rows), F.lit(0))
 
-    lot = F.floor(F.col("turn") / _LOT_QUERIES).alias("lot")
-    blocks = F.explode(F.sequence(block_at(-window), block_at(window))).alias("block")
-    visits = ranks.where("NOT indexed").select("id", "curve", blocks, lot)
-    members = ranks.where("indexed").select("id", "curve", block_at(0).alias("block"))
-    members = members.join(visits.drop("id").distinct(), ["curve", "block"])
+    def attach(rows: DataFrame, placed: DataFrame, blocks: Column, lots: Column) -> DataFrame:
+        stop = F.struct("curve", blocks.alias("blocks"), lots.alias("lots"))
+        stops = F.sort_array(F.collect_list(stop)).alias("stops")
+        return rows.join(placed.groupBy("id").agg(stops), "id")
+
+    reach = F.array(block_at(-window), block_at(window))
+    lot, asked = F.floor(F.col("turn") / _LOT_QUERIES), ranks.where("NOT indexed")
+    visited = (
+        asked.withColumn("block", _each_in(reach))
+        .groupBy("curve", "block")
+        .agg(F.array(F.min(lot), F.max(lot)).alias("lots"))
+    )
+    held = ranks.where("indexed").withColumn("block", block_at(0)).join(visited, ["curve", "block"])
+    return (
+        attach(vectors, held, F.array("block", "block"), F.col("lots")),
+        attach(queries, asked, reach, F.array(lot, lot)),
+    )
+
+
+def _improve(
+    found: DataFrame, members: DataFrame, askers: DataFrame, curves: range, k: int
+) -> DataFrame:
+    """Compare the queries with their blocks on some curves, and merge the best into ``found``."""
+
+    def by_task(rows: DataFrame) -> GroupedData:
+        stops = rows.select("*", F.inline("stops")).where(F.col("curve").isin(*curves))
+        dealt = stops.withColumn("block", _each_in(stops.blocks))
+        dealt = dealt.withColumn("lot", _each_in(stops.lots))
+        return grouped(dealt.drop("stops", "blocks", "lots"), "curve", "block", "lot")
+
+    def compare(asked: pa.Table, block: pa.Table) -> pa.Table:
+        return _best_pairs(asked, block, k, asked["bar"].fill_null(-math.inf).to_numpy())
+
+    bars = found.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS bar")
+    meetings = by_task(askers.join(bars, "id", "left")).cogroup(by_task(members))
+    return _ranked(found.drop("rank").union(meetings.applyInArrow(compare, _PAIRS)), k)
 
-    def by_task(assigned: DataFrame, rows: DataFrame) -> GroupedData:
-        return grouped(assigned.join(rows, "id"), "curve", "block", "lot")
 
-    pairs = by_task(visits, queries).cogroup(by_task(members, vectors))
-    found = pairs.applyInArrow(lambda asked, block: _best_pairs(asked, block, k), _PAIRS)
-    return _ranked(found, k)
+def _each_in(bounds: Column) -> Column:
+    return F.explode(F.sequence(bounds[0], bounds[1]))
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -201,8 +241,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _best_pairs(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
-    """The exact best ``k`` rows for each query.
+def _best_pairs(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, bars: np.ndarray | float = -math.inf
+) -> pa.Table:
+    """The exact best ``k`` rows for each query, without those that score clearly below its bar.
 
     A matrix product draws up the short list. Its rounding depends on where a row stands, so the
     list is scored again in the order of the components, which gives a pair one score everywhere.
@@ -214,15 +256,17 @@ def _best_pairs(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> p
     ids, columns = ids[contenders], matrix[contenders].T.copy()
     longest = np.linalg.norm(columns, axis=0).max(initial=0)
     slack = _ROUNDING * longest * np.linalg.norm(asked, axis=1)
+    bars, last = np.full(len(asked), bars), max(len(ids) - k, 0)
 
     best = [(ids[:0], ids[:0], np.zeros(0))]
     for start in range(0, len(asked) if len(ids) else 0, _STEP_QUERIES):
         step = slice(start, start + _STEP_QUERIES)
         others = query_ids[step, None] != ids
         rough = np.where(others, asked[step] @ columns, -np.inf)
-        last = max(len(ids) - k, 0)
-        bar = np.partition(rough, last, axis=1)[:, last] - slack[step]
-        query, row = np.nonzero(others & ~(rough < bar[:, None]))
+        bar = bars[step]
+        too_low = np.count_nonzero(rough > bar[:, None], axis=1) > k
+        bar[too_low] = np.partition(rough[too_low], last, axis=1)[:, last]
+        query, row = np.nonzero(others & ~(rough < (bar - slack[step])[:, None]))
         scores = sum(ours[query] * theirs[row] for ours, theirs in zip(asked[step].T, columns))
         top = np.lexsort((ids[row], -scores, query))[ranges(0, np.bincount(query)) < k]
         best.append((query_ids[step][query[top]], ids[row[top]], scores[top]))

@@ -8,7 +8,7 @@ import pytest
 from castlake.execution import small_frame
 from castlake.llm import neighbours
 from castlake.llm.hilbert import hilbert_keys
-from castlake.llm.neighbours import nearest_neighbours
+from castlake.llm.neighbours import CurveIndex, nearest_neighbours
 from tests.llm import corpus
 from tests.support import rows_of
 
@@ -48,6 +48,20 @@ def test_recall_on_clusters_of_unequal_norms_with_a_hot_vector(spark, tiny_slice
     assert search.window < 600
 
 
+def test_searching_in_passes_finds_what_one_pass_finds(spark):
+    # Small integers make for many tied scores, also at the last rank.
+    matrix = np.random.default_rng(1).integers(-2, 3, (3000, 6)).astype(float)
+    vectors = frame(spark, enumerate(matrix.tolist()))
+
+    def search(curves_per_pass):
+        index = CurveIndex(curves=3, curves_per_pass=curves_per_pass, min_recall=0.7)
+        return nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 5, index).neighbours
+
+    at_once = rows_of(search(3))
+    assert len(at_once) == 300 * 5
+    assert rows_of(search(2)) == at_once
+
+
 def test_odd_vectors_and_fewer_rows_than_asked_for(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (3, [2.0]), (4, [-1.0, 0.0, 5.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
