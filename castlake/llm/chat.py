@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +34,9 @@ from castlake.llm.arrays import (
     utf8_bytes,
 )
 from castlake.llm.batches import arrow_schema, text_column, text_function, with_fields
+from castlake.operators.ordering import SlicedWindow, running_sum
+from castlake.session import shuffle_partitions
+from castlake.sources.scratch import materialize
 
 _FORMATTED = "text string, loss_spans array<struct<start int, end int>>"
 _PARSED = "turns array<struct<role string, text string>>, loss_text string"
@@ -42,6 +45,8 @@ _DIGESTS = (
     "formatted_chars bigint"
 )
 _DIGEST_BATCH_ROWS = 10_000
+# Shared or missing turn numbers may fill a part to this multiple of its length.
+_MAX_FILL = 4
 
 
 @dataclass(frozen=True)
@@ -110,11 +115,13 @@ def format_chats(
 
     Null roles and texts are empty, and long texts stay whole. Repeated rows all stay. Rows with the
     same turn go by role and text; those without one come last, in a null part. The rows without an
-    id are one conversation. Other columns are not read.
+    id are one conversation. Where such rows would overfill a part, the turns of their conversation
+    are first numbered from 0 in that order. Other columns are not read.
     """
     role, text = (F.coalesce(text_column(name), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.col("turn") / part_turns).cast("bigint").alias("part")
-    rows = turns.select("conv_id", part, "turn", role, text)
+    rows = _uncrowded(turns.select("conv_id", "turn", role, text), part, part_turns)
+    rows = rows.select("*", part)
     # A key that is never null lets the join use the partitioning of the grouping.
     key = F.concat_ws(":", text_column("part"), F.lit(""), text_column("conv_id")).alias("key")
     # As one value, neither field is pruned, so that all readers of the parts share their shuffle.
@@ -185,6 +192,30 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
     return digests_of(formatted.where("whole")).union(digests_of(in_order))
 
 
+def _uncrowded(rows: DataFrame, part: Column, part_turns: int) -> DataFrame:
+    """Give each row a ``turn`` of its own, in the conversations that have an overfull part."""
+    overfull = rows.groupBy("conv_id", part).count().where(F.col("count") > _MAX_FILL * part_turns)
+    if overfull.isEmpty():
+        return rows
+    crowded = materialize(overfull.select(F.col("conv_id").alias("crowded_id")).distinct())
+    same = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    numbers = {"unnumbered": F.isnull("turn"), "turn": F.zeroifnull("turn")}
+    order = [*numbers, "role", "text"]
+    crowds = rows.join(crowded, same, "left_semi").withColumns(numbers)
+    # Equal rows have no order to cut them by, so they are ranked as one and dealt out afterwards.
+    runs = materialize(crowds.groupBy("conv_id", *order).agg(F.count("*").alias("copies")))
+    ranked = SlicedWindow(runs, ["conv_id"], order).apply(runs, end=running_sum(runs.copies))
+    end, first = F.col("end"), F.col("first")
+    firsts = F.sequence(end - F.col("copies"), end - 1, F.lit(part_turns))
+    turns = F.sequence(first, F.least(first + part_turns, end) - 1)
+    renumbered = (
+        ranked.withColumn("first", F.explode(firsts))
+        .repartition(shuffle_partitions(rows.sparkSession), "conv_id", "first")
+        .select("conv_id", F.explode(turns).alias("turn"), "role", "text")
+    )
+    return rows.join(crowded, same, "left_anti").unionByName(renumbered)
+
+
 def _assemble(parts: pa.ListArray, opens: pa.Array, template: ChatTemplate) -> pa.StructArray:
     turns, counts = parts.flatten(), list_lengths(parts)
     part_of, bounds = owners_of(counts), offsets_of(counts)

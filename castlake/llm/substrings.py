@@ -12,6 +12,7 @@ window lies in the earlier text, it holds one whole anchor, so no repeat is miss
 The texts are shuffled once, into shards of a fixed size, and all three steps read that shuffle.
 Between the steps only hashes move, as one array per shard and hash bucket. A shard merges the
 occurrences of a hash before sending it, so neither copies nor boilerplate make a bucket hot.
+Rows with the same id and text share a shard. Where they would overfill it, one is searched for all.
 
 Extensions are compared by a 64-bit hash within a bucket that a second hash picks. Buckets have a
 fixed size, so the chance of a false match is below 1e-12 per window for a corpus of any size.
@@ -34,6 +35,7 @@ from castlake.llm.batches import grouped, other_columns, text_column
 from castlake.llm.spans import SPAN_FIELDS, covered_words, cut_spans
 from castlake.llm.words import VERBATIM, Words
 from castlake.session import shuffle_partitions
+from castlake.sources.scratch import materialize
 
 _BLOCKS = "bucket int, shard int, blocks array<int>"
 _HITS = "shard int, blocks array<int>"
@@ -42,6 +44,9 @@ _ORIGINS = "shard int, windows array<bigint>, doc_ids array<bigint>"
 _REPEATS = f"n_words bigint, repeats array<struct<{SPAN_FIELDS}, origin_id bigint>>"
 
 _SHARD_BYTES = 8 << 20
+# What a row weighs in a shard besides its text, which bounds the number of rows in it.
+_ROW_BYTES = 32
+_IDENTITY = ["doc_id", "lot"]
 _LAST_ID = (1 << 63) - 1
 # The top bit of a block's 32 says that it is an anchor; the others are its hash within a bucket.
 _ANCHOR = np.uint32(1 << 31)
@@ -91,14 +96,37 @@ def _with_repeats(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """Each ``row`` as a struct, with ``n_words`` and ``repeats``."""
     if window < 1:
         raise ValueError("a window needs at least one word")
-    size = docs.agg(F.sum(F.octet_length(text_column()))).first()[0] or 0
+    rows = _identified(docs.select(F.struct("*").withField("text", text_column()).alias("row")))
+    load = F.zeroifnull(F.octet_length("row.text")) + _ROW_BYTES
+    loads = rows.groupBy(_IDENTITY).agg(F.max(load).alias("each"), F.sum(load).alias("total"))
+    crowded = loads.total - loads.each > shard_bytes
+    searched = F.when(crowded, loads.each).otherwise(loads.total)
+    size, any_crowd = loads.agg(F.zeroifnull(F.sum(searched)), F.bool_or(crowded)).first()
     count = max(math.ceil(size / shard_bytes), shuffle_partitions(docs.sparkSession))
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    sharded = docs.select(
-        F.pmod(F.xxhash64(doc_id, text_column()), F.lit(count)).cast("int").alias("shard"),
-        doc_id.alias("doc_id"),
-        F.struct("*").withField("text", text_column()).alias("row"),
-    )
+    if not any_crowd:
+        return _search(rows, window, count)
+
+    crowds = materialize(loads.where(crowded).select(_IDENTITY))
+    copies, others = _split(rows, crowds)
+    stand_ins = copies.groupBy(_IDENTITY).agg(F.any_value("row").alias("row"))
+    found = _identified(_search(others.unionByName(stand_ins), window, count))
+    answers, rest = _split(found, crowds)
+    return rest.unionByName(copies.join(answers.drop("row"), _IDENTITY)).drop(*_IDENTITY)
+
+
+def _identified(rows: DataFrame) -> DataFrame:
+    """Add each ``row``'s never-null ``doc_id``, and as its ``lot`` a hash of that and its text."""
+    doc_id = F.coalesce(F.col("row.doc_id").cast("bigint"), F.lit(_LAST_ID))
+    return rows.withColumns({"doc_id": doc_id, "lot": F.xxhash64(doc_id, "row.text")})
+
+
+def _split(rows: DataFrame, crowds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.join(crowds, _IDENTITY, "left_semi"), rows.join(crowds, _IDENTITY, "left_anti")
+
+
+def _search(rows: DataFrame, window: int, count: int) -> DataFrame:
+    """Deal the rows into ``count`` shards, and probe, extend and chain."""
+    sharded = rows.select(F.pmod("lot", F.lit(count)).cast("int").alias("shard"), "doc_id", "row")
     result = StructType([sharded.schema["row"], *StructType.fromDDL(_REPEATS)]).toNullable()
     search = _AnchorSearch(window, count, to_arrow_schema(result))
 

@@ -66,6 +66,25 @@ def test_hostile_turns_come_back_exactly_from_one_part_or_many(spark, template):
     assert rows_of(digest_chats(formatted, template)) == in_order(expected)
 
 
+def test_shared_and_missing_turn_numbers_overfill_no_part(spark, tiny_slices):
+    chats = {
+        1: [(0, "user", "first"), *[(3, "assistant", "again")] * 200, (2**40, "user", "last")],
+        2: [(-5, "system", "first"), *((None, "user", f"é\x00\"{n:03}") for n in range(150))],
+        3: [(90, "user", "left as it is")],
+        None: [(7, role, f"{n // 3:02}") for role in ("assistant", "user") for n in range(60)],
+    }
+    rows = [(conv_id, *turn) for conv_id, chat in chats.items() for turn in chat]
+    random.Random(0).shuffle(rows)
+    formatted = parse_chats(format_chats(frame(spark, rows), part_turns=8))
+    parts = formatted.orderBy("part").collect()
+    assert max(len(part.turns) for part in parts) == 8
+    assert [(part.conv_id, part.part) for part in parts if part.whole] == [(3, 11)]
+    for conv_id, chat in chats.items():
+        own = [part for part in parts if part.conv_id == conv_id]
+        assert [tuple(turn) for part in own for turn in part.turns] == [turn[1:] for turn in chat]
+        assert "".join(part.text for part in own).rfind("<s>") == 0
+
+
 def test_whole_conversations_are_grouped_in_one_shuffle(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     formatted = format_chats(frame(spark, [(1, 1, "user", "a"), (2, None, "user", "b")]))

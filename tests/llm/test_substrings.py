@@ -4,9 +4,10 @@ import random
 import pytest
 
 from castlake.execution import small_frame
+from castlake.llm import substrings
 from castlake.llm.substrings import find_repeats, remove_repeats
 from tests.llm import corpus
-from tests.support import final_plan, rows_of
+from tests.support import final_plan, in_order, rows_of
 
 
 def crowded_corpus(window):
@@ -70,6 +71,33 @@ def test_removal_leaves_all_else_as_it_is(spark):
     assert final_plan(kept).count("ReusedExchange") == 2
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_a_crowd_of_one_id_and_text_is_searched_once(
+    spark, configure, monkeypatch, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    search, searched = substrings._search, []
+
+    def counting_search(rows, *settings):
+        searched.append(rows.count())
+        return search(rows, *settings)
+
+    monkeypatch.setattr(substrings, "_search", counting_search)
+    # Id, text, and what is left of the text.
+    single = [(1, "a b c", "a b c"), (5, "own w x y", "own w x y"), (9, "w x y end", " end")]
+    crowded = [(5, "a b c w x y", " w x y"), (None, "start w x y", "start "), (None, None, None)]
+    cases = list(enumerate(single + crowded * 400))
+    rows = [(doc_id, text, line) for line, (doc_id, text, _) in cases]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, line int")
+    docs = corpus.with_clashes(docs, "lot", "each", "total").selectExpr("*", "NULL AS untyped")
+
+    kept = remove_repeats(docs, window=3, shard_bytes=2000)
+    assert searched == [6]
+    assert kept.dtypes == docs.dtypes
+    expected = [(doc_id, left, line) for line, (doc_id, _, left) in cases]
+    assert rows_of(kept, "doc_id", "text", "line") == in_order(expected)
+
+
 def test_an_empty_table(spark):
     assert find_repeats(corpus.texts_frame(spark, [])).collect() == []
 
