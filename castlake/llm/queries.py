@@ -78,7 +78,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class under links of 85% similarity in three-word shingles."""
     (docs,) = _read(spark, folder, "documents")
-    return near_duplicate_classes(docs, MinHash(shingle_words=3, threshold=0.85)).drop("row_key")
+    classes = near_duplicate_classes(docs, MinHash(shingle_words=3, threshold=0.85))
+    # The report goes by id, so all rows that bear a class's smallest id count as kept.
+    kept = F.coalesce(classes.doc_id == classes.component_id, classes.kept).alias("kept")
+    return classes.select("doc_id", "n_shingles", "component_id", kept)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

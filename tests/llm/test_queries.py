@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,6 +30,14 @@ def test_exact_reports_match_their_sql(spark, name):
     assert_matches_sql(getattr(queries, name)(spark, folder), sql, folder)
 
 
+def test_all_rows_with_the_smallest_id_of_their_class_are_reported_as_kept(spark, tmp_path):
+    docs = {"doc_id": [1, 1, 2, None, None], "text": ["a b c", "A b c", "a b c", "a b c", "x"]}
+    pq.write_table(pa.table(docs), tmp_path / "documents.parquet")
+    found = queries.near_duplicate_documents(spark, str(tmp_path)).drop("n_shingles").collect()
+    expected = {(1, 1, True): 2, (2, 1, False): 1, (None, 1, False): 1, (None, None, True): 1}
+    assert Counter(map(tuple, found)) == expected
+
+
 def test_languages_of_held_out_documents(spark):
     found = by_id(queries.document_languages, spark)
     held_out = [doc for doc in sample("documents") if zlib.crc32(b"%d" % doc["doc_id"]) % 4 == 2]
