@@ -34,8 +34,8 @@ from castlake.llm.arrays import (
     utf8_bytes,
 )
 from castlake.llm.batches import arrow_schema, text_column, text_function, with_fields
+from castlake.llm.steps import deal_range
 from castlake.operators.ordering import SlicedWindow, running_sum
-from castlake.session import shuffle_partitions
 from castlake.sources.scratch import materialize
 
 _FORMATTED = "text string, loss_spans array<struct<start int, end int>>"
@@ -205,15 +205,8 @@ def _uncrowded(rows: DataFrame, part: Column, part_turns: int) -> DataFrame:
     # Equal rows have no order to cut them by, so they are ranked as one and dealt out afterwards.
     runs = materialize(crowds.groupBy("conv_id", *order).agg(F.count("*").alias("copies")))
     ranked = SlicedWindow(runs, ["conv_id"], order).apply(runs, end=running_sum(runs.copies))
-    end, first = F.col("end"), F.col("first")
-    firsts = F.sequence(end - F.col("copies"), end - 1, F.lit(part_turns))
-    turns = F.sequence(first, F.least(first + part_turns, end) - 1)
-    renumbered = (
-        ranked.withColumn("first", F.explode(firsts))
-        .repartition(shuffle_partitions(rows.sparkSession), "conv_id", "first")
-        .select("conv_id", F.explode(turns).alias("turn"), "role", "text")
-    )
-    return rows.join(crowded, same, "left_anti").unionByName(renumbered)
+    dealt = deal_range(ranked, "turn", F.col("end") - F.col("copies"), F.col("end"), "conv_id")
+    return rows.join(crowded, same, "left_anti").union(dealt.select(rows.columns))
 
 
 def _assemble(parts: pa.ListArray, opens: pa.Array, template: ChatTemplate) -> pa.StructArray:

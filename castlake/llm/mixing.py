@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from castlake.llm.batches import text_column
+from castlake.llm.steps import deal_range
 from castlake.llm.words import VERBATIM
 from castlake.operators.ordering import SlicedWindow, row_number, running_sum
 from castlake.session import shuffle_partitions
@@ -27,7 +28,8 @@ from castlake.sources.scratch import materialize
 Weighting = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_ROUNDS = 48
-_TICKETS_PER_ROW = 1024
+# Equal rows share a slice of the packing order. Up to this many may be packed one by one.
+_MAX_COPIES = 5_000
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
@@ -108,8 +110,10 @@ class Mix:
         self._docs = docs.select("doc_id", text_column("source"), lot, size, text)
         self._sizes = materialize(self._docs.drop("text"))
         self._order = SlicedWindow(self._sizes, ["source"], ["lot", "size"])
-        totals = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-        self.sources = materialize(_with_targets(recipe.weights(materialize(totals)), recipe))
+        figures = F.sum(_run_size()).alias("source_size"), F.max("copies").alias("copies")
+        totals = materialize(_runs(self._sizes).groupBy("source").agg(*figures))
+        self._crowded = not totals.where(totals.copies > _MAX_COPIES).isEmpty()
+        self.sources = materialize(_with_targets(recipe.weights(totals.drop("copies")), recipe))
         self.draws = materialize(_draws(self.sources, recipe))
 
     def usage(self) -> DataFrame:
@@ -138,9 +142,19 @@ class Mix:
         return drawn.select(*self.draws.columns, doc_ids, text)
 
     def _pack(self, docs: DataFrame) -> DataFrame:
-        """Add each document's ``offset`` in the words of its source."""
-        packed = self._order.apply(docs, self._sizes, offset=running_sum(F.col("size")))
-        return packed.withColumn("offset", F.col("offset") - F.col("size"))
+        """Add each document's ``offset`` in the words of its source.
+
+        No cut can part equal rows, so a crowd of them is packed as one and dealt out afterwards.
+        """
+        if self._crowded:
+            singly = self._sizes.withColumn("copies", F.lit(1))
+            runs = self._order.apply(_runs(docs), singly, end=running_sum(_run_size()))
+            packed = deal_range(runs, "copy", F.lit(0), F.col("copies"), "lot")
+            end = F.col("end") - F.col("copy") * F.col("size")
+        else:
+            packed = self._order.apply(docs, self._sizes, end=running_sum(F.col("size")))
+            end = F.col("end")
+        return packed.select(*docs.columns, (end - F.col("size")).alias("offset"))
 
     def _segments(self, packed: DataFrame) -> DataFrame:
         """Each document once per ``block`` that it lies in, with ``start`` and ``end`` in there."""
@@ -156,6 +170,14 @@ class Mix:
         )
 
 
+def _runs(docs: DataFrame) -> DataFrame:
+    return docs.groupBy(docs.columns).agg(F.count("*").alias("copies"))
+
+
+def _run_size() -> Column:
+    return F.col("size") * F.col("copies")
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Share the volume by weight, with no source above its cap.
 
@@ -207,14 +229,9 @@ def _shard_counts(quotas: DataFrame, recipe: Recipe) -> DataFrame:
     """How many slots ``n`` of each ``shard`` draw a ticket of each ``source``."""
     count, total = quotas.agg(F.count("*"), F.sum("quota")).first()
     urn = SlicedWindow(quotas, [], ["source"], count).apply(quotas, end=running_sum(quotas.quota))
-    end, first = F.col("end"), F.col("first")
-    firsts = F.sequence(end - F.col("quota"), end - 1, F.lit(_TICKETS_PER_ROW))
-    tickets = F.sequence(first, F.least(first + _TICKETS_PER_ROW, end) - 1)
     slot = permute(F.col("ticket"), F.lit(total or 1), F.lit(recipe.seed))
     return materialize(
-        urn.select("source", "end", F.explode(firsts).alias("first"))
-        .repartition(shuffle_partitions(quotas.sparkSession), "first")
-        .select("source", F.explode(tickets).alias("ticket"))
+        deal_range(urn, "ticket", F.col("end") - F.col("quota"), F.col("end"))
         .groupBy("source", _div(slot, recipe.shard_blocks).alias("shard"))
         .agg(F.count("*").alias("n"))
     )

@@ -1,15 +1,18 @@
-"""Working space for operators that take many Spark actions."""
+"""Spark steps that several operators share: saving a result, and dealing out long ranges."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from castlake.session import shuffle_partitions
 from castlake.sources.scratch import Scratch
 
 Save = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STRETCH = 1024
 
 
 @contextmanager
@@ -25,3 +28,15 @@ def saved_steps(spark: SparkSession) -> Iterator[Save]:
             yield scratch.materialize
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def deal_range(rows: DataFrame, name: str, start: Column, end: Column, *keys: str) -> DataFrame:
+    """Each row once for every number ``name`` in ``range(start, end)``, which must not be empty.
+
+    A long range is cut into stretches, which go to the tasks by their first number and ``keys``.
+    """
+    firsts = F.explode(F.sequence(start, end - 1, F.lit(_STRETCH)))
+    tasks, first = shuffle_partitions(rows.sparkSession), F.col(name)
+    stretches = rows.withColumn(name, firsts).repartition(tasks, *keys, name)
+    numbers = F.sequence(first, F.least(first + _STRETCH, end) - 1)
+    return stretches.withColumn(name, F.explode(numbers))

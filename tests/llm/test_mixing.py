@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from castlake.execution import small_frame
+from castlake.llm import mixing, steps
 from castlake.llm.mixing import Mix, Recipe, named_weights, permute, repeating_weights
 from tests.llm import corpus
 from tests.support import final_plan, rows_of
@@ -104,6 +105,19 @@ def test_repeated_rows_count_and_an_unweighted_source_gives_nothing(spark):
     assert rows_of(mix.blocks(), "text") == [("a b c a b c",)] * 2
 
 
+def test_a_crowd_of_equal_rows_is_packed_as_it_would_be_one_by_one(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(mixing, "_MAX_COPIES", 10)
+    monkeypatch.setattr(steps, "_STRETCH", 7)
+    crowds = [(None, "a b c d e", "hot"), (3, None, None)] * 50
+    mix = Mix(frame(spark, [*crowds, *((key, f"{key} x", "hot") for key in range(60))]), RECIPE)
+    assert mix._crowded
+    together = mix._pack(mix._docs)
+    assert together.where("size = 5").select(F.spark_partition_id()).distinct().count() > 1
+    assert sum(len(row.text.split()) for row in mix.blocks().collect()) == 50 * 5 + 60 * 2
+    monkeypatch.setattr(mix, "_crowded", False)
+    assert rows_of(together) == rows_of(mix._pack(mix._docs))
+
+
 def test_an_empty_table(spark):
     mix = Mix(frame(spark, []), RECIPE)
     assert mix.usage().collect() == mix.blocks().collect() == []
