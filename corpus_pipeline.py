@@ -5,6 +5,8 @@ the last return the columns that they were given. Each takes nulls, empty and lo
 rows and extra columns as its operator does, and gives no rows for no rows.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.llm.decontamination import decontaminate
@@ -14,7 +16,8 @@ from castlake.llm.mixing import Mix
 from castlake.llm.queries import SOURCE_MIX
 from castlake.llm.substrings import remove_repeats
 from castlake.sources.parquet import ParquetFolder
-from castlake.sources.scratch import materialize
+from castlake.sources.scratch import Scratch
+from castlake.sources.warehouse import Warehouse
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +61,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to the shared folder and read again."""
+    """Apply all stages to ``documents``, each written to the shared folder and read again.
+
+    A stage's copy of the corpus is removed as soon as the next stage has written its own.
+    """
+    docs, previous = ParquetFolder(spark, sf_dir).read("documents"), nullcontext()
+    for name, stage in STAGES:
+        scratch = Scratch(spark, name)
+        with previous:
+            docs = scratch.materialize(stage(spark, docs, sf_dir))
+        previous = scratch
+    return docs
+
+
+def build(warehouse: Warehouse, sf_dir: str) -> DataFrame:
+    """:func:`run` for a job that may be stopped: each stage is kept as a table of its name.
+
+    A second call goes on after the last stage that was finished for the same folder, whose tables
+    must not have changed in between.
+    """
+    spark, origin = warehouse.spark, {"input": str(sf_dir)}
     docs = ParquetFolder(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if warehouse.notes(name) != origin:
+            warehouse.replace(name, stage(spark, docs, sf_dir), origin)
+        docs = warehouse.read(name)
     return docs

@@ -1,11 +1,16 @@
 """A made-up corpus with one planted case for each stage."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
 from castlake.execution import small_frame
 from castlake.sources.scratch import materialize
 from tests.llm import corpus
+from tests.support import rows_of, stopped_at
 
 
 def write_tables(spark, folder, rows, items):
@@ -60,3 +65,35 @@ def test_each_stage_takes_its_planted_cases_and_nothing_else(spark, tmp_path):
 def test_no_documents_give_no_blocks(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.fixture
+def calls(spark, tmp_path, monkeypatch):
+    """Put in three stages that each drop one of four rows, and list the files that they get."""
+    seen = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            seen.append((doc_id, [Path(urlparse(file).path) for file in docs.inputFiles()]))
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    write_tables(spark, tmp_path, [(doc_id, "a", "xx", "s", 1) for doc_id in range(4)], [])
+    return seen
+
+
+def test_a_run_keeps_only_its_input_and_its_last_stage(spark, tmp_path, calls):
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [(3,)]
+    assert [{file.exists() for file in files} for _, files in calls] == [{True}, {False}, {False}]
+
+
+def test_a_stopped_build_goes_on_unless_its_input_is_another(spark, tmp_path, warehouse, calls):
+    with stopped_at("without_1"):
+        corpus_pipeline.build(warehouse, str(tmp_path))
+    assert rows_of(corpus_pipeline.build(warehouse, str(tmp_path)), "doc_id") == [(3,)]
+    assert [doc_id for doc_id, _ in calls] == [0, 1, 1, 2]
+
+    write_tables(spark, tmp_path / "other", [(9, "a", "xx", "s", 1)], [])
+    assert rows_of(corpus_pipeline.build(warehouse, str(tmp_path / "other")), "doc_id") == [(9,)]
