@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from castlake.functions.numbers import ratio
 from castlake.operators.components import group_components
 from castlake.operators.grouping import count_per_key
-from castlake.operators.joins import join_in_blocks, join_summary
+from castlake.operators.joins import join_counted, join_in_blocks, join_summary
 from castlake.sources.scratch import materialize
 
 
@@ -67,14 +67,14 @@ def costar_pairs(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataF
 def costar_components(films: DataFrame, links: DataFrame, actors: DataFrame) -> DataFrame:
     """Each actor's group of connected actors, named by its lowest key, and that group's size."""
     known = materialize(known_links(films, links, actors))
-    labelled = (
+    labelled = materialize(
         actors.select("actor_id")
         .join(group_components(known, "film_id", "actor_id"), "actor_id", "left")
         .withColumn("component", F.coalesce("component", "actor_id"))
     )
     # A whole cast is in one component, so each film is counted with just one of its actors.
     leads = known.groupBy("film_id").agg(F.min("actor_id").alias("actor_id"))
-    totals = (
+    totals = materialize(
         labelled.join(count_per_key(leads, ["actor_id"], "films"), "actor_id", "left")
         .groupBy("component")
         .agg(
@@ -83,4 +83,4 @@ def costar_components(films: DataFrame, links: DataFrame, actors: DataFrame) ->
             F.coalesce(F.sum("films"), F.lit(0)).alias("film_count"),
         )
     )
-    return join_summary(labelled, totals, ["component"]).drop("component")
+    return join_counted(labelled, totals, "component", "actor_count").drop("component")

@@ -10,6 +10,7 @@ many tasks, and no task holds more than a fixed number of edges at a time. Once
 counted to be within that number, a single last pass ends the search.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -40,8 +41,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that two columns of 64-bit keys tie to another."""
     with Scratch(edges.sparkSession) as scratch:
         edges, passes = scratch.materialize(_without_loops(edges)), []
-        while edges.count() > MAX_EDGES_IN_MEMORY:
-            roots = scratch.materialize(_local_roots(_by_node(edges), len(passes)))
+        if edges.count() > MAX_EDGES_IN_MEMORY:
+            # The copies of an edge connect nothing new, and would all be dealt to one task.
+            edges = scratch.materialize(edges.distinct())
+        while (count := edges.count()) > MAX_EDGES_IN_MEMORY:
+            roots = scratch.materialize(_local_roots(_by_node(edges, count), len(passes)))
             passes.append(roots)
             # A node has one root per chunk of edges that it was in, which makes for short lists.
             seen = roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
@@ -60,10 +64,16 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "other").where("node != other")
 
 
-def _by_node(edges: DataFrame) -> DataFrame:
-    """Each edge from both of its ends, dealt out so that a node's edges mostly stay together."""
+def _by_node(edges: DataFrame, count: int) -> DataFrame:
+    """Each edge from both of its ends, dealt out so that a node's edges mostly stay together.
+
+    Ranges over both ends cut through a hub. Their number follows from the ``count`` of edges,
+    because adaptive execution goes by compressed bytes, of which a hub's edges take very few.
+    """
     both_ways = F.expr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    return edges.select(both_ways).hint("rebalance", "node").sortWithinPartitions("node")
+    tasks = math.ceil(2 * count / MAX_EDGES_IN_MEMORY)
+    dealt = edges.select(both_ways).repartitionByRange(tasks, "node", "other")
+    return dealt.sortWithinPartitions("node")
 
 
 def _local_roots(edges: DataFrame, seed: int) -> DataFrame:

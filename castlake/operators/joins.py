@@ -33,6 +33,18 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def join_counted(rows: DataFrame, summary: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows to a summary of one row per ``key``, which has in ``size`` how many they are.
+
+    Narrow rows of one key compress so well that Spark leaves many millions of them to one task.
+    Here the few hot keys are broadcast, and only the rows of the other keys are shuffled. Both
+    sides are read more than once, so they should be stored.
+    """
+    hot = F.broadcast(summary.where(F.col(size) > LOOKUP_BLOCK_ROWS))
+    others = rows.join(hot, key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(summary, key))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, count: int | None = None) -> DataFrame:
     """At least those ``rows`` that a join with ``wanted``, a frame of integer keys, would use.
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from castlake.network import duckdb_sql, queries, standing
 from castlake.operators import joins
@@ -40,6 +41,28 @@ def test_a_giant_cast_is_not_paired_up(spark, tmp_path):
     assert rows_of(pairs, "actor_id_a", "actor_id_b", "shared_films") == [(5, 6, 2)]
 
 
+def test_a_giant_component_is_not_gathered_in_one_task(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.minPartitionNum": "4",
+        }
+    )
+    size = 30_000
+    folder = write_catalogue(
+        tmp_path,
+        films=[film(1), film(2)],
+        actors=[(key, "Extra") for key in range(-3, size)],
+        film_actors=[*((1, key) for key in range(size)), (2, -1), (2, -2)],
+    )
+    found = queries.costar_components(spark, folder)
+    islands = [(-3, -3, 1, 0), (-2, -2, 2, 1), (-1, -2, 2, 1)]
+    assert rows_of(found) == islands + [(key, 0, size, 1) for key in range(size)]
+    loads = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load for _, load in loads) < size / 2
+
+
 def test_separation_follows_a_chain_and_the_lower_start_wins_a_tie(spark, monkeypatch):
     monkeypatch.setattr(standing, "_LINKS_PER_PART", 5)
     links = table(spark, "film_actors", [(key, key + end) for key in range(12) for end in (0, 1)])

@@ -3,6 +3,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from castlake.execution import small_frame
 from castlake.operators import components
@@ -43,6 +44,21 @@ def test_chains_hubs_and_islands(spark, monkeypatch, configure, limit):
     assert groups_of(found) == brute_force(edges)
 
 
+def test_no_task_gets_a_whole_hub_or_all_copies_of_an_edge(spark, monkeypatch):
+    limit, loads, local_roots = 500, [], components._local_roots
+
+    def count_and_contract(edges, seed):
+        loads.extend(load for _, load in edges.groupBy(F.spark_partition_id()).count().collect())
+        return local_roots(edges, seed)
+
+    monkeypatch.setattr(components, "MAX_EDGES_IN_MEMORY", limit)
+    monkeypatch.setattr(components, "_local_roots", count_and_contract)
+    edges = [(spoke, 0) for spoke in range(1, 3000)] + [(-1, -2)] * 3000
+    found = components.connected_components(small_frame(spark, edges, "a bigint, b bigint"))
+    assert groups_of(found) == {frozenset(range(3000)), frozenset({-1, -2})}
+    assert max(loads) < 2 * limit
+
+
 def test_members_are_connected_through_groups(spark):
     memberships = [("x", 1), ("x", 2), ("y", 2), ("y", 3), ("z", 4), ("w", 5), ("w", 6)]
     rows = small_frame(spark, memberships, "club string, id bigint")

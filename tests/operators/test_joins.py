@@ -30,6 +30,13 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed, small_parti
     assert "skew=true" in final_plan(joined)
 
 
+def test_a_counted_join_keeps_the_rows_of_hot_and_other_keys(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_BLOCK_ROWS", 500)
+    sizes = materialize(count_per_key(skewed, ["key"], "size").where("key != 1"))
+    joined = joins.join_counted(skewed, sizes, "key", "size")
+    assert rows_of(joined) == rows_of(skewed.join(sizes, "key"))
+
+
 def test_a_hot_left_key_is_split_on_the_way_over_a_bridge(spark, small_partitions):
     bridge = spark.range(0, 300_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     left, right = spark.range(-5, 500).toDF("key"), spark.range(900).selectExpr("id", "-id AS name")
