Stop rescanning a whole ingest batch in every step

Symptom: refresh_on_ingest read 27.2 million rows to apply 679,000 requests and build the mart.
Evidence: Each batch's validated requests lay mixed in one scratch table, which was scanned whole 13 times to count them, key the films and actors, and test the links.
Fix: A batch is written once with a folder per entity, without a sort, and counted during that write. Later steps read only their own folder, the counts tell whether a rebuild is due, and the lowest seq is found without a shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 1197 s, shuffle 3.74 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.41 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4066 -> 3872 s, shuffle 22.91 -> 22.91 GB, spill 0.78 -> 0.78 GB, read 20.26 -> 14.11 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1120 -> 1182 s, shuffle 3.69 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.41 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -40,6 +40,12 @@ def highest_seq(warehouse: Warehouse, journal: str = OUTCOMES) -> int | None:
     return warehouse.notes(journal).get(_HIGHEST_SEQ)
 
 
+def passing_entities(warehouse: Warehouse, batch: str) -> list[str] | None:
+    """The entities of which a request passed validation. Only the last batch's are known."""
+    notes = warehouse.notes(OUTCOMES)
+    return notes[_LAST_ENTITIES] if notes.get(_LAST_BATCH) == batch else None
+
+
 def record(
     warehouse: Warehouse,
     journal: str,

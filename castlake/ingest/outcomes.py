@@ -5,7 +5,7 @@ request's rank among the accepted ones, a parent must have a lower ``seq`` than
 equal rows the lowest ``seq`` wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from castlake.execution import concurrently
@@ -17,11 +17,14 @@ from castlake.sources import KeyCounter
 from castlake.sources.scratch import Scratch
 from castlake.sources.warehouse import Notes, Warehouse, counter_notes
 
+_INVALID = "invalid"
+
 
 class ValidatedBatch:
     """Requests that were validated once and written to scratch space, to be read many times.
 
     Copies are dropped after validation, when a payload is left only where it may yet be rejected.
+    Each entity's passing requests are stored apart, so that a later step reads no others.
 
     Attributes:
         passing: How many requests of each entity passed.
@@ -33,11 +36,16 @@ class ValidatedBatch:
         parents = is_entity(*(entity for entity, spec in entities.items() if spec.serial))
         payload = F.when(F.isnotnull("reason") | ~parents, F.col("payload"))
         validated = validate_records(requests, entities).withColumn("payload", payload)
-        self._rows = scratch.materialize(validated.dropDuplicates(["seq"]))
+        counts = [F.count_if(_is_passing(entity)).alias(entity) for entity in entities]
+        # Observed in the stage that writes, where a task that is run again counts only once.
+        seen = Observation()
+        rows = validated.dropDuplicates(["seq"]).observe(seen, F.max("seq").alias("seq"), *counts)
+        part = F.when(F.isnull("reason"), F.col("entity")).otherwise(_INVALID)
+        self._parts = scratch.materialize_parts(rows, part, [*entities, _INVALID])
         self.counters: dict[str, Notes] = {}
-        counts = [F.count_if(_is_passing(entity)) for entity in entities]
-        self.highest_seq, *passing = self._rows.agg(F.max("seq"), *counts).first()
-        self.passing = {entity: count for entity, count in zip(entities, passing) if count}
+        totals = seen.get
+        self.highest_seq = totals["seq"]
+        self.passing = {entity: totals[entity] for entity in entities if totals[entity]}
 
     def decide(self, stored: Warehouse) -> DataFrame:
         """Generate the keys of new parents, and check those of links against all that came before.
@@ -53,10 +61,10 @@ class ValidatedBatch:
 
         arrivals = dict(concurrently(stored.spark, arrivals_of, parents))
         checked = [self._with_keys_checked(entity, stored, arrivals) for entity in links]
-        return union_all([constraints.rejected(self._rows), *arrivals.values(), *checked])
+        return union_all([self._parts[_INVALID], *arrivals.values(), *checked])
 
     def _with_new_keys(self, entity: str, stored: Warehouse) -> DataFrame:
-        spec, rows = self._entities[entity], self._rows.where(_is_passing(entity))
+        spec, rows = self._entities[entity], self._parts[entity]
         last, count = stored.last_key(spec.name, spec.serial), self.passing[entity]
         appends = stored.version(spec.name).appends() + 1
         self.counters[entity] = counter_notes(KeyCounter(spec.serial, last + count), appends)
@@ -66,7 +74,7 @@ class ValidatedBatch:
         self, entity: str, stored: Warehouse, arrivals: dict[str, DataFrame]
     ) -> DataFrame:
         spec = self._entities[entity]
-        rows = requests = self._rows.where(_is_passing(entity))
+        rows = requests = self._parts[entity]
 
         def stored_keys(table: str, named: DataFrame) -> DataFrame:
             return narrow_to(stored.read(table).select(named.columns), named, self.passing[entity])

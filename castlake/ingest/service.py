@@ -38,7 +38,7 @@ class IngestService:
         if self.warehouse.has_batch(OUTCOMES, batch):
             return
         for_others = is_entity(*(entity for entity in ENTITIES if entity not in self._entities))
-        new = self._not_yet_decided(spread(requests.where(~for_others.eqNullSafe(True)), "seq"))
+        new = self._not_yet_decided(requests.where(~for_others.eqNullSafe(True)))
         with Scratch(self.warehouse.spark) as scratch:
             validated = ValidatedBatch(new, self._entities, scratch)
             if validated.highest_seq is None and self.warehouse.exists(OUTCOMES):
@@ -82,6 +82,10 @@ class IngestService:
         """Whether the batch that was just applied added a row for this entity."""
         if batch not in self.warehouse.version(OUTCOMES).batches:
             return False
+        passing = journal.passing_entities(self.warehouse, batch)
+        # Of the requests that pass validation, only links can still be rejected.
+        if passing is not None and (entity not in passing or ENTITIES[entity].serial):
+            return entity in passing
         outcomes = self.warehouse.read(OUTCOMES, [batch])
         return not accepted(outcomes).where(is_entity(entity)).isEmpty()
 
@@ -95,13 +99,13 @@ class IngestService:
 
     def _not_yet_decided(self, requests: DataFrame) -> DataFrame:
         """Only the end of the journal that overlaps the batch is read, and usually none does."""
-        highest = journal.highest_seq(self.warehouse)
+        dealt, highest = spread(requests, "seq"), journal.highest_seq(self.warehouse)
         if highest is None:
-            return requests
+            return dealt
         lowest = requests.agg(F.min("seq")).first()[0]
         if lowest is None or lowest > highest:
-            return requests
-        return requests.join(self.outcomes().where(F.col("seq") >= lowest), "seq", "left_anti")
+            return dealt
+        return dealt.join(self.outcomes().where(F.col("seq") >= lowest), "seq", "left_anti")
 
 
 def _journal_rows(outcomes: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from castlake.session import is_local
 from castlake.sources.files import Folder
 
+_PART = "_part"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -50,6 +53,19 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def materialize_parts(
+        self, rows: DataFrame, part: Column, names: Collection[str]
+    ) -> dict[str, DataFrame]:
+        """:meth:`materialize` in one pass as a few frames, each of which reads only its own rows.
+
+        ``part`` tells to which of the ``names`` a row belongs.
+        """
+        path, labelled = f"{self.path}/{uuid.uuid4().hex}", rows.withColumn(_PART, part)
+        with _unsorted_writes(rows.sparkSession, len(names)):
+            labelled.write.partitionBy(_PART).parquet(path)
+        stored = self.spark.read.schema(labelled.schema).parquet(path)
+        return {name: stored.where(stored[_PART] == name).drop(_PART) for name in names}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a :class:`Scratch` folder that lasts as long as the application."""
@@ -66,3 +82,15 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:meth:`Scratch.materialize` for rows that are needed only for the length of a block."""
     with Scratch(rows.sparkSession) as scratch:
         yield scratch.materialize(rows)
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let a task write to this many folders at once, instead of sorting its rows by folder."""
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark starts to sort as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)

@@ -140,6 +140,46 @@ def test_services_for_different_entities_share_one_log(spark, service):
     assert state_of(service) == ([1, 3, 4], [2, 3], [(1, 2)], [])
 
 
+def test_each_step_reads_only_its_own_part_of_a_batch(spark, service, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    with planned_writes() as plans:
+        service.apply(log_of(spark, random_log(100)))
+    scans = re.findall(r"FileScan .*castlake-steps.*", "\n".join(plans))
+    parts = {part for scan in scans for part in re.findall(r"\(_part#\d+ = (\w+)\)", scan)}
+    assert parts == {"film", "actor", "link", "invalid"}
+    assert not any("EqualTo(entity" in scan for scan in scans)
+
+
+def test_whether_the_last_batch_added_a_film_is_known_without_a_read(spark, service, monkeypatch):
+    service.apply(log_of(spark, [(1, "actor", '{"actor_name": "Bo"}')]), "first")
+    service.apply(log_of(spark, [(2, "film", film_body()), (3, "link", link_body(1, 2))]), "last")
+    assert service.accepted_any("actor", "first") and not service.accepted_any("film", "first")
+    assert not service.accepted_any("link", "last")
+    monkeypatch.delattr(Warehouse, "read")
+    assert service.accepted_any("film", "last") and not service.accepted_any("actor", "last")
+
+
+def test_empty_batches_nulls_and_a_shared_seq_leave_the_keys_consecutive(spark, service):
+    service.apply(log_of(spark, []))
+    assert service.outcomes().isEmpty()
+
+    # The broken requests are made up for this test.
+    broken = [(1, None, film_body()), (2, "film", None), (3, "invalid", "{}"), (None, "link", "")]
+    service.apply(log_of(spark, broken * 2))
+    actor = '{"actor_name": "Bo"}'
+    service.apply(log_of(spark, [(4, "film", film_body()), (4, "actor", actor)]))
+    service.apply(log_of(spark, [(5, "film", film_body()), (6, "actor", actor)] * 2))
+    films, actors, links, reasons = state_of(service)
+    assert (films, actors) in [([1, 3, 4, 5], [2, 3]), ([1, 3, 4], [2, 3, 4])]
+    assert links == [(1, 2)]
+    assert reasons == [
+        (None, "malformed_json"),
+        (1, "unknown_entity"),
+        (2, "malformed_json"),
+        (3, "unknown_entity"),
+    ]
+
+
 def test_no_exchange_is_keyed_by_a_payload(spark, odd_folder):
     reading = queries.parse_records, queries.caller_fault_summary, queries.payload_key_drift
     with planned_writes() as plans:
