Compute each step of a resync only once

Symptom: resync_destination read 34.4 million rows and shuffled 437 MB for a result of 3.1 million rows.
Evidence: All three change logs were applied once to test the local links and again to write the tables, and the source's rows were shuffled once more when read back. Source keys were scanned separately for the highest and the contested ones, and all local rows were rewritten three times.
Fix: The source's rows are written once, as their own batch of the new table, which the link test reads and the read-back no longer joins. One pass finds the highest and the contested keys, and local rows move in one write. Each table still changes in a single step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 1000 s, shuffle 4.38 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.71 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 4147 -> 3472 s, shuffle 27.65 -> 19.94 GB, spill 0.38 -> 1.37 GB, read 24.96 -> 16.14 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 1309 -> 874 MB; with hot keys, at 1 GB of input CPU 1093 -> 1004 s, shuffle 4.36 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.75 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -67,6 +67,14 @@ class Version:
         return replace(self, number=self.number + 1, **changes)
 
 
+@dataclass(frozen=True)
+class StagedBatch:
+    """Rows that are written to a table's folder, but are not yet part of the table."""
+
+    name: str
+    rows: DataFrame
+
+
 def counter_notes(counter: KeyCounter | None, appends: int | None = None) -> Notes:
     """Notes that store a key counter, which is known to cover the table's first ``appends``."""
     if counter is None:
@@ -155,6 +163,19 @@ class Warehouse:
         """Replace several independent tables side by side."""
         concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
+    def stage(self, table: str, rows: DataFrame) -> StagedBatch:
+        """Write rows for :meth:`replace_staged`. Until then, only the caller can read them."""
+        folder = self._write(table, rows)
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{table}/{folder}")
+        return StagedBatch(folder, written)
+
+    def replace_staged(
+        self, table: str, batches: Sequence[StagedBatch], notes: Notes | None = None
+    ) -> None:
+        """Make staged batches, which share one schema, the whole content of the table."""
+        schema, folders = batches[0].rows.schema, {batch.name: batch.name for batch in batches}
+        self._publish(table, _new_origin(self._current(table), schema, folders, notes))
+
     def append(
         self,
         table: str,
