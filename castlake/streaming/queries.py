Read back only the batches that a stream has added

Symptom: stream_ingest read and shuffled all three tables, 3.0 million rows, to return the 565,000 that it had added.
Evidence: The last join shuffled 59 MB and held the query's largest task. An accepted key or pair is new to its table, so no row of the first load can match.
Fix: The accepted requests are joined only to the batches that followed each table's first load, so the read-back grows with the requests rather than with the catalogue.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 953 s, shuffle 2.69 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3168 -> 3132 s, shuffle 16.48 -> 14.26 GB, spill 0.00 -> 0.10 GB, read 20.66 -> 13.35 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1409 -> 906 MB; with hot keys, at 1 GB of input CPU 1028 -> 978 s, shuffle 2.69 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.30 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,11 +29,17 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the streamed requests add to the three tables, each with its request."""
     service = _ingest_service(spark, folder)
     replay(_requests(spark, folder), partial(start_ingest, service=service))
+
+    def appended(table: str) -> DataFrame:
+        # An accepted key is new to its table, so the first load holds none of them.
+        _first_load, *later = service.warehouse.version(table).batches
+        return service.warehouse.read(table, later)
+
     added = {
         spec.name: accepted(service.outcomes())
         .where(is_entity(entity))
         .select("seq", *spec.primary_key)
-        .join(service.warehouse.read(spec.name), list(spec.primary_key))
+        .join(appended(spec.name), list(spec.primary_key))
         for entity, spec in ENTITIES.items()
     }
     return stack_tables(added).selectExpr("seq", "* EXCEPT (seq)")

@@ -9,10 +9,19 @@ from castlake.ingest.screening import ENTITIES, tables_needed
 from castlake.ingest.service import IngestService
 from castlake.replication.changes import FilmReplica
 from castlake.sources.parquet import read_named, read_table, read_tables
-from castlake.streaming import duckdb_sql, ingestion, scores, traffic
+from castlake.streaming import duckdb_sql, ingestion, queries, scores, traffic
 from castlake.streaming.runner import read_inbox, replay
-from tests.odd_catalogue import film_body
-from tests.support import assert_matches_sql, at, data_folder, duck, rows_of, stopped_at, table
+from tests.odd_catalogue import film_body, link_body, write_catalogue
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_folder,
+    duck,
+    film,
+    rows_of,
+    stopped_at,
+    table,
+)
 
 
 @pytest.fixture
@@ -152,3 +161,32 @@ def test_a_long_stream_keeps_few_folders_and_restarts_once(spark, warehouse, mon
     _, merged_batch = applied[1]
     apply(requests(99), merged_batch)
     assert [warehouse.version(name) for name in ("actors", OUTCOMES, REJECTS)] == versions
+
+
+def test_added_rows_are_read_back_without_the_first_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("castlake.sources.warehouse.MERGE_FAN_IN", 2)
+    # The null keys, repeated rows and missing body are made up for this test.
+    requests = [
+        ("film", film_body()),
+        ("link", link_body(1, 1)),
+        ("film", film_body()),
+        ("link", link_body(2, 1)),
+        ("film", film_body()),
+        ("actor", None),
+    ]
+    folder = write_catalogue(
+        tmp_path,
+        films=[film(1), film(1), film(None)],
+        actors=[(1, "Ada")],
+        film_actors=[(1, 1), (1, 1), (2, None)],
+        api_requests=[(seq, at("01-01"), "app", *each) for seq, each in enumerate(requests)] * 2,
+    )
+    added = queries.stream_ingest(spark, folder)
+    assert rows_of(added, "seq", "table_name", "film_id", "actor_id") == [
+        (0, "films", 2, None),
+        (2, "films", 3, None),
+        (3, "film_actors", 2, 1),
+        (4, "films", 4, None),
+    ]
+    table_files = [path for path in added.inputFiles() if f"/{OUTCOMES}/" not in path]
+    assert spark.read.parquet(*table_files).count() == 4
